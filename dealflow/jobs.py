@@ -443,3 +443,69 @@ def upsert_deal_records(spark: SparkSession, base_dir: str, run_id: str | None =
     incoming = records.ingest_deals(pages.where(F.col("run_id") == run_id)).drop("run_id", "page_no", "record_no")
     current = coerce_timestamps(_t(spark, base_dir, "deals"), list(ENTITY_TIME_COLUMNS["deals"]))
     return versions.upsert_latest(current, incoming)
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the landed pages as a stream until caught up; returns every record written."""
+    from dealflow.streaming import pages as page_stream
+
+    root = session.fresh_dir(spark, "stream_ingest_pages")
+    _run_to_end(page_stream.start_page_stream(spark, _table_path(base_dir, "api_pages"), f"{root}/state", f"{root}/checkpoint"))
+    return page_stream.ingested_records(spark, f"{root}/state")
+
+
+def stream_extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep extraction status current from the page stream; returns the latest status per chain."""
+    from dealflow.streaming import pages as page_stream
+
+    root = session.fresh_dir(spark, "stream_extraction_status")
+    _run_to_end(page_stream.start_page_stream(spark, _table_path(base_dir, "api_pages"), f"{root}/state", f"{root}/checkpoint"))
+    return page_stream.current_status(spark, f"{root}/state")
+
+
+def stream_latest_deal_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain current deal versions from the deal stream; returns the current table."""
+    from dealflow.streaming import deals as deal_stream
+
+    root = session.fresh_dir(spark, "stream_latest_deal_versions")
+    schema = _t(spark, base_dir, "deals").schema
+    _run_to_end(
+        deal_stream.start_latest_deal_stream(
+            spark, _table_path(base_dir, "deals"), schema, f"{root}/table", f"{root}/checkpoint"
+        )
+    )
+    return deal_stream.current_deals(spark, f"{root}/table")
+
+
+def stream_monthly_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep scorecard counts current from the activity and deal streams; returns the named scorecard."""
+    from dealflow.streaming import scorecard as scorecard_stream
+
+    root = session.fresh_dir(spark, "stream_monthly_scorecard")
+    _run_to_end(
+        scorecard_stream.start_scorecard_stream(
+            spark,
+            _table_path(base_dir, "activities"),
+            _t(spark, base_dir, "activities").schema,
+            _table_path(base_dir, "deals"),
+            _t(spark, base_dir, "deals").schema,
+            f"{root}/table",
+            f"{root}/checkpoint",
+        )
+    )
+    return scorecard_stream.current_scorecard(
+        spark, f"{root}/table", _t(spark, base_dir, "organizations"), _t(spark, base_dir, "crm_users")
+    )

@@ -35,3 +35,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options to stream the table at ``path``.
+
+    A table stored as a folder of part files streams from that folder; a table
+    stored as a single Parquet file streams from its parent folder, filtered to
+    that file name.
+    """
+    path = path.rstrip("/")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path):
+        parent, name = path.rsplit("/", 1)
+        return parent, {"pathGlobFilter": name}
+    return path, {}
