@@ -129,3 +129,37 @@ def current_month(as_of: str | Column | None = None) -> Column:
 def render_timestamp(ts: Column | str) -> Column:
     """Render a ``timestamp_ntz`` as ``YYYY-MM-DD HH:MM:SS`` (empty when null)."""
     return F.coalesce(F.date_format(_as_column(ts), "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+
+
+def utc_time_sql(c: str) -> str:
+    """The same parse rule written as DuckDB SQL over text column ``c``, for cross-checking."""
+    rest = f"substr({c}, 20)"
+    zone = f"regexp_extract({rest}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1)"
+    has_time = f"length({c}) > 10"
+
+    def part(start: int) -> str:
+        return f"(CASE WHEN {has_time} THEN CAST(substr({c}, {start}, 2) AS INTEGER) ELSE 0 END)"
+
+    hour, minute, second = part(12), part(15), part(18)
+    micros = f"CAST(rpad(substr(regexp_extract({rest}, '^[.]([0-9]+)', 1), 1, 6), 6, '0') AS INTEGER)"
+    zh = f"TRY_CAST(substr({zone}, 2, 2) AS INTEGER)"
+    zm = f"TRY_CAST(substr({zone}, 5, 2) AS INTEGER)"
+    offset = (
+        f"(CASE WHEN {zone} IN ('', 'Z') THEN 0 WHEN substr({zone}, 1, 1) = '-' "
+        f"THEN -({zh} * 60 + {zm}) ELSE {zh} * 60 + {zm} END)"
+    )
+    zone_ok = f"({zone} IN ('', 'Z') OR ({zh} < 24 AND {zm} < 60))"
+    pattern = (
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?'"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({c}, {pattern}) AND {hour} < 24 AND {minute} < 60 AND {second} < 60 "
+        f"AND {zone_ok} THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d') "
+        f"+ to_hours({hour}) + to_minutes({minute}) + to_seconds({second}) + to_microseconds({micros}) "
+        f"- to_minutes({offset}) END)"
+    )
+
+
+def month_sql(c: str) -> str:
+    """DuckDB SQL of the month start of text column ``c`` under the parse rule."""
+    return f"date_trunc('month', {utc_time_sql(c)})"

@@ -22,7 +22,7 @@ from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
 from dealflow.operators import dimensions, filters, metrics, versions
 from dealflow.plans import activities as activity_plans
 from dealflow.plans import deals as deal_plans
-from dealflow.plans import estimates, leads_notes, quality, refresh, scorecard, scoring
+from dealflow.plans import coercion, estimates, leads_notes, quality, refresh, scorecard, scoring
 from dealflow.sinks.snapshots import CSV_OPTIONS, export_text_table
 from dealflow.sources import pages as page_source
 from dealflow.sources import records
@@ -174,32 +174,24 @@ def enrich_activities_with_names(spark: SparkSession, base_dir: str) -> DataFram
 # Time coercion ---------------------------------------------------------------
 
 
-def _coerced(spark: SparkSession, base_dir: str, table: str, entity: str, keep: list[str], times: list[str]):
-    df = _t(spark, base_dir, table)
-    return coerce_timestamps(df, times).select(*keep, *times)
-
-
 def coerce_deal_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _coerced(spark, base_dir, "deals", "deals", ["id", "status"], list(ENTITY_TIME_COLUMNS["deals"]))
+    return coercion.coerce_deal_timestamps(_t(spark, base_dir, "deals"))
 
 
 def coerce_activity_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _coerced(
-        spark, base_dir, "activities", "activities", ["id", "done", "deal_id"], list(ENTITY_TIME_COLUMNS["activities"])
-    )
+    return coercion.coerce_activity_timestamps(_t(spark, base_dir, "activities"))
 
 
 def coerce_organization_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _coerced(spark, base_dir, "organizations", "organizations", ["id", "name"], ["add_time", "update_time"])
+    return coercion.coerce_organization_timestamps(_t(spark, base_dir, "organizations"))
 
 
 def coerce_lead_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _coerced(spark, base_dir, "leads", "leads", ["id", "expected_close_date"], ["add_time", "update_time"])
-    return df.select("id", "add_time", "update_time", "expected_close_date")
+    return coercion.coerce_lead_timestamps(_t(spark, base_dir, "leads"))
 
 
 def coerce_note_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _coerced(spark, base_dir, "notes", "notes", ["id"], ["add_time", "update_time"])
+    return coercion.coerce_note_timestamps(_t(spark, base_dir, "notes"))
 
 
 # Deals -----------------------------------------------------------------------

@@ -62,3 +62,16 @@ def dimension_name_conflicts(organizations: DataFrame, users: DataFrame) -> Data
         )
 
     return conflicts(organizations, "organization").unionByName(conflicts(users, "user"))
+
+
+# DuckDB SQL stating what the queries above return, used to check the Spark plans.
+DISTINCT_ORGANIZATIONS_SQL = "SELECT DISTINCT id AS organization_id, name AS organization_name FROM organizations"
+DISTINCT_USERS_SQL = "SELECT DISTINCT id AS user_id, name AS user_name FROM crm_users"
+
+DIMENSION_NAME_CONFLICTS_SQL = """
+SELECT dimension, id, CAST(count(*) AS BIGINT) AS name_count,
+       coalesce(list_sort(list(name) FILTER (WHERE name IS NOT NULL)), []) AS names
+FROM (SELECT DISTINCT 'organization' AS dimension, id, name FROM organizations
+      UNION ALL SELECT DISTINCT 'user', id, name FROM crm_users) p
+GROUP BY dimension, id HAVING count(*) >= 2
+"""

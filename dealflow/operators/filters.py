@@ -47,3 +47,12 @@ def row_total(metrics: list[str]) -> Column:
 def filter_nonzero(df: DataFrame, metrics: list[str]) -> DataFrame:
     """Rows whose metrics add up to more than 0."""
     return df.where(row_total(metrics) > 0)
+
+
+# DuckDB SQL stating what the filters return (over the raw tables), used to check them.
+FILTER_DONE_SQL = "SELECT id, org_id, owner_id, deal_id, due_date FROM activities WHERE done"
+FILTER_DONE_WITH_DEAL_SQL = (
+    "SELECT id, org_id, owner_id, deal_id, due_date FROM activities WHERE done AND deal_id IS NOT NULL"
+)
+FILTER_WON_DEALS_SQL = "SELECT id, org_id, owner_id, status, close_time FROM deals WHERE status = 'won'"
+FILTER_LOST_DEALS_SQL = "SELECT id, org_id, owner_id, status, close_time FROM deals WHERE status = 'lost'"

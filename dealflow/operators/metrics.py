@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import coerce_timestamps, current_month, month_start
+from dealflow.functions.timestamps import coerce_timestamps, current_month, month_sql, month_start, utc_time_sql
 from dealflow.operators.filters import is_done, status_is
 from dealflow.operators.schemas import ACTIVITY_FACT_COLUMNS, DEAL_FACT_COLUMNS, conform_input
 
@@ -205,3 +205,83 @@ def month_spine(activities: DataFrame, deals: DataFrame, as_of: str | Column) ->
         F.sequence(F.col("lo"), hi, F.expr("INTERVAL 1 MONTH")),
     )
     return lo.select(F.explode(months.cast("array<timestamp_ntz>")).alias("month"))
+
+
+# DuckDB SQL stating what the queries above return, over tables registered as
+# views under their names; used to check the Spark plans.
+_T = utc_time_sql
+_M = month_sql
+
+FACT_ROWS_SQL = f"""
+SELECT {_M('due_date')} AS month, org_id, owner_id,
+       1 AS activities_done, CASE WHEN deal_id IS NOT NULL THEN 1 ELSE 0 END AS deal_activities_done,
+       0 AS deals_created, 0 AS deals_won, 0 AS deals_lost
+FROM activities WHERE done
+UNION ALL
+SELECT {_M('add_time')}, org_id, owner_id, 0, 0, 1, 0, 0 FROM deals
+UNION ALL
+SELECT {_M('close_time')}, org_id, owner_id, 0, 0, 0,
+       CASE WHEN status = 'won' THEN 1 ELSE 0 END, CASE WHEN status = 'lost' THEN 1 ELSE 0 END
+FROM deals WHERE status IN ('won', 'lost')
+"""
+
+SCORECARD_BY_FACT_KEYS_SQL = f"""
+SELECT month, org_id, owner_id,
+       CAST(sum(activities_done) AS BIGINT) AS activities_done,
+       CAST(sum(deal_activities_done) AS BIGINT) AS deal_activities_done,
+       CAST(sum(deals_created) AS BIGINT) AS deals_created,
+       CAST(sum(deals_won) AS BIGINT) AS deals_won,
+       CAST(sum(deals_lost) AS BIGINT) AS deals_lost
+FROM ({FACT_ROWS_SQL}) f
+WHERE month IS NOT NULL AND org_id IS NOT NULL AND owner_id IS NOT NULL
+GROUP BY month, org_id, owner_id
+"""
+
+
+def _count_sql(table: str, time_col: str, where: str, name: str) -> str:
+    return f"""
+SELECT month, org_id, owner_id, count(*) AS {name}
+FROM (SELECT {_M(time_col)} AS month, org_id, owner_id FROM {table} WHERE {where}) t
+WHERE month IS NOT NULL AND org_id IS NOT NULL AND owner_id IS NOT NULL
+GROUP BY month, org_id, owner_id
+"""
+
+
+COUNT_ACTIVITIES_DONE_SQL = _count_sql("activities", "due_date", "done", "activities_done")
+COUNT_DEAL_ACTIVITIES_DONE_SQL = _count_sql(
+    "activities", "due_date", "done AND deal_id IS NOT NULL", "deal_activities_done"
+)
+COUNT_DEALS_CREATED_SQL = _count_sql("deals", "add_time", "true", "deals_created")
+COUNT_DEALS_WON_SQL = _count_sql("deals", "close_time", "status = 'won'", "deals_won")
+COUNT_DEALS_LOST_SQL = _count_sql("deals", "close_time", "status = 'lost'", "deals_lost")
+
+SCORECARD_LONG_SQL = f"""
+SELECT metric, month, org_id, owner_id, CAST(n AS BIGINT) AS n
+FROM (UNPIVOT ({SCORECARD_BY_FACT_KEYS_SQL}) ON activities_done, deal_activities_done, deals_created,
+      deals_won, deals_lost INTO NAME metric VALUE n)
+WHERE n > 0
+"""
+
+UNION_DATES_SQL = f"""
+SELECT 'activities.due_date' AS source, {_T('due_date')} AS date FROM activities WHERE {_T('due_date')} IS NOT NULL
+UNION ALL
+SELECT 'deals.add_time', {_T('add_time')} FROM deals WHERE {_T('add_time')} IS NOT NULL
+UNION ALL
+SELECT 'deals.close_time', {_T('close_time')} FROM deals WHERE {_T('close_time')} IS NOT NULL
+"""
+
+EARLIEST_MONTH_SQL = f"SELECT date_trunc('month', min(date)) AS earliest_month FROM ({UNION_DATES_SQL}) d"
+
+# The extraction date: the day of the latest parsed update time of deals and activities.
+EXTRACTION_DATE_SQL = f"""
+(SELECT CAST(max({_T('update_time')}) AS DATE)
+ FROM (SELECT update_time FROM deals UNION ALL SELECT update_time FROM activities) u)
+"""
+
+MONTH_SPINE_SQL = f"""
+SELECT CAST(m AS TIMESTAMP) AS month
+FROM (SELECT unnest(generate_series(CAST(lo AS DATE), CAST(date_trunc('month', {EXTRACTION_DATE_SQL}) AS DATE),
+                                    INTERVAL 1 MONTH)) AS m
+      FROM ({EARLIEST_MONTH_SQL.replace('earliest_month', 'lo')}) e
+      WHERE lo IS NOT NULL AND lo <= date_trunc('month', {EXTRACTION_DATE_SQL}))
+"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import midnight, month_start, parse_utc_timestamp
+from dealflow.functions.timestamps import midnight, month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 from dealflow.operators.dimensions import join_organizations, join_users
 from dealflow.operators.filters import is_done, status_is
-from dealflow.operators.versions import latest_deal_versions
+from dealflow.operators.versions import LATEST_DEALS_FULL_SQL, latest_deal_versions
 
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
@@ -98,3 +99,58 @@ def owner_open_workload(deals: DataFrame, activities: DataFrame, as_of: str | Co
         F.sum("open_deals").cast("bigint").alias("open_deals"),
         F.count_distinct("activity_id").alias("upcoming"),
     )
+
+
+# DuckDB SQL stating what the reports above return, used to check the Spark plans.
+_T = utc_time_sql
+_AS_OF = f"CAST({EXTRACTION_DATE_SQL} AS TIMESTAMP)"
+
+OVERDUE_ACTIVITIES_SQL = f"""
+SELECT owner_id, count(DISTINCT id) AS overdue, min(due) AS oldest_due
+FROM (SELECT id, owner_id, {_T('due_date')} AS due FROM activities WHERE NOT coalesce(done, false)) t
+WHERE due < {_AS_OF} GROUP BY owner_id
+"""
+
+ACTIVITY_COMPLETION_LAG_SQL = f"""
+SELECT date_trunc('month', done_at) AS month, owner_id, count(*) AS n, avg(lag) AS avg_lag_hours,
+       count(*) FILTER (WHERE lag > 24) AS late, max(lag) AS max_lag_hours
+FROM (SELECT owner_id, {_T('marked_as_done_time')} AS done_at,
+             (epoch_us({_T('marked_as_done_time')}) - epoch_us({_T('due_date')})) / 3600000000.0 AS lag
+      FROM activities WHERE done AND owner_id IS NOT NULL) t
+WHERE lag IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_ACTIVITY_ROWS_SQL = f"""
+SELECT date_trunc('month', due) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE delay_days > 30) AS late_30, count(*) FILTER (WHERE delay_days > 90) AS late_90,
+       max(delay_days) AS max_delay_days
+FROM (SELECT {_T('due_date')} AS due,
+             CAST(floor((epoch_us({_T('add_time')}) - epoch_us({_T('due_date')})) / 86400000000.0) AS BIGINT)
+               AS delay_days
+      FROM activities) t
+WHERE due IS NOT NULL AND delay_days IS NOT NULL GROUP BY 1
+"""
+
+ACTIVITY_TYPE_MIX_BY_MONTH_SQL = f"""
+SELECT date_trunc('month', {_T('due_date')}) AS month, type, count(DISTINCT id) AS planned,
+       count(DISTINCT id) FILTER (WHERE done) AS done
+FROM activities WHERE {_T('due_date')} IS NOT NULL GROUP BY 1, 2
+"""
+
+ENRICH_ACTIVITIES_WITH_NAMES_SQL = """
+SELECT a.id AS activity_id, o.organization_id, o.organization_name, u.user_id, u.user_name
+FROM activities a
+LEFT JOIN (SELECT DISTINCT id AS organization_id, name AS organization_name FROM organizations) o
+       ON a.org_id = o.organization_id
+LEFT JOIN (SELECT DISTINCT id AS user_id, name AS user_name FROM crm_users) u ON a.owner_id = u.user_id
+"""
+
+OWNER_OPEN_WORKLOAD_SQL = f"""
+SELECT owner_id, CAST(sum(open_deals) AS BIGINT) AS open_deals, count(DISTINCT activity_id) AS upcoming
+FROM (SELECT owner_id, 1 AS open_deals, NULL::BIGINT AS activity_id FROM {LATEST_DEALS_FULL_SQL} l
+      WHERE status = 'open'
+      UNION ALL
+      SELECT owner_id, 0, id FROM activities
+      WHERE NOT coalesce(done, false) AND {_T('due_date')} >= {_AS_OF}) t
+GROUP BY owner_id
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import midnight, month_start, parse_utc_timestamp
+from dealflow.functions.timestamps import midnight, month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 from dealflow.operators.filters import status_is
-from dealflow.operators.versions import LATEST_DEAL_COLUMNS, latest_deal_versions, latest_versions
+from dealflow.operators.versions import LATEST_DEAL_COLUMNS, LATEST_DEALS_FULL_SQL, latest_deal_versions, latest_versions
 
 _DAY_MICROS = 86_400_000_000
 
@@ -143,3 +144,73 @@ def deal_snapshot_changes(deals: DataFrame, published: DataFrame) -> DataFrame:
         .when(~F.col("old_status").eqNullSafe(F.col("new_status")), F.lit("status_changed"))
     )
     return both.select("id", change.alias("change"), "old_status", "new_status").where(F.col("change").isNotNull())
+
+
+# DuckDB SQL stating what the reports above return, used to check the Spark plans.
+_T = utc_time_sql
+_LATEST = LATEST_DEALS_FULL_SQL
+
+DEAL_CYCLE_DAYS_SQL = f"""
+SELECT date_trunc('month', closed) AS month, count(*) AS won_deals,
+       avg((epoch_us(closed) - epoch_us(added)) / 86400000000.0) AS avg_days,
+       max((epoch_us(closed) - epoch_us(added)) / 86400000000.0) AS max_days
+FROM (SELECT {_T('add_time')} AS added, {_T('close_time')} AS closed FROM deals WHERE status = 'won') t
+WHERE added IS NOT NULL AND closed IS NOT NULL GROUP BY 1
+"""
+
+STALE_OPEN_DEALS_SQL = f"""
+SELECT id, owner_id, org_id, ecd AS expected_close_date,
+       CAST(floor((epoch_us(CAST({EXTRACTION_DATE_SQL} AS TIMESTAMP)) - epoch_us(ecd)) / 86400000000.0) AS BIGINT)
+         AS days_late
+FROM (SELECT id, owner_id, org_id, {_T('expected_close_date')} AS ecd FROM {_LATEST} l WHERE status = 'open') t
+WHERE ecd < CAST({EXTRACTION_DATE_SQL} AS TIMESTAMP)
+"""
+
+ORGANIZATION_DEAL_FUNNEL_SQL = """
+SELECT org_id, count(*) AS created, count(*) FILTER (WHERE status = 'open') AS open,
+       count(*) FILTER (WHERE status = 'won') AS won, count(*) FILTER (WHERE status = 'lost') AS lost,
+       CASE WHEN count(*) FILTER (WHERE status IN ('won', 'lost')) > 0
+            THEN (count(*) FILTER (WHERE status = 'won')) / (count(*) FILTER (WHERE status IN ('won', 'lost')))
+       END AS win_rate
+FROM deals WHERE org_id IS NOT NULL GROUP BY org_id
+"""
+
+LOST_REASON_SUMMARY_SQL = f"""
+SELECT lower(regexp_replace(lost_reason, '^\\s+|\\s+$', '', 'g')) AS reason, count(DISTINCT id) AS deals
+FROM {_LATEST} l WHERE status = 'lost' GROUP BY 1
+"""
+
+STAGE_OPEN_VALUE_SUMMARY_SQL = f"""
+SELECT pipeline_id, stage_id, currency, count(*) AS deals, sum(value) AS total_value
+FROM {_LATEST} l WHERE status = 'open' GROUP BY ALL
+"""
+
+WON_VALUE_BY_MONTH_CURRENCY_SQL = f"""
+SELECT date_trunc('month', {_T('close_time')}) AS month, currency, count(*) AS won_deals, sum(value) AS won_value
+FROM {_LATEST} l WHERE status = 'won' AND {_T('close_time')} IS NOT NULL GROUP BY ALL
+"""
+
+WEIGHTED_OPEN_DEAL_VALUE_SQL = f"""
+SELECT date_trunc('month', {_T('expected_close_date')}) AS month, currency, count(*) AS open_deals,
+       sum(value) AS open_value, sum(value * probability / 100.0) AS weighted_value
+FROM {_LATEST} l WHERE status = 'open' GROUP BY ALL
+"""
+
+ACTIVITY_COUNT_RECONCILIATION_SQL = """
+WITH r AS (SELECT id AS deal_id, max(activities_count) AS reported, max(done_activities_count) AS reported_done
+           FROM deals GROUP BY id),
+     a AS (SELECT deal_id, id, bool_or(coalesce(done, false)) AS done FROM activities
+           WHERE deal_id IS NOT NULL GROUP BY deal_id, id),
+     l AS (SELECT deal_id, count(*) AS linked, count(*) FILTER (WHERE done) AS linked_done FROM a GROUP BY deal_id)
+SELECT r.deal_id, reported, reported_done, coalesce(linked, 0) AS linked, coalesce(linked_done, 0) AS linked_done,
+       coalesce(reported = coalesce(linked, 0) AND reported_done = coalesce(linked_done, 0), false) AS matches
+FROM r LEFT JOIN l USING (deal_id)
+"""
+
+DEAL_SNAPSHOT_CHANGES_SQL = f"""
+SELECT coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'status_changed' END AS change,
+       o.status AS old_status, n.status AS new_status
+FROM deals_published o FULL JOIN {_LATEST} n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.status IS DISTINCT FROM n.status
+"""

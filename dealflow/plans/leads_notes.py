@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import month_start, parse_utc_timestamp
+from dealflow.functions.timestamps import month_start, parse_utc_timestamp, utc_time_sql
 
 
 def leads_by_source_month(leads: DataFrame) -> DataFrame:
@@ -42,3 +42,24 @@ def notes_per_deal(notes: DataFrame) -> DataFrame:
             F.max(parse_utc_timestamp("add_time")).alias("last_note"),
         )
     )
+
+
+# DuckDB SQL stating what the reports above return, used to check the Spark plans.
+LEADS_BY_SOURCE_MONTH_SQL = f"""
+SELECT date_trunc('month', {utc_time_sql('add_time')}) AS month, source_name, count(DISTINCT id) AS leads,
+       count(DISTINCT id) FILTER (WHERE is_archived) AS archived
+FROM leads WHERE {utc_time_sql('add_time')} IS NOT NULL GROUP BY 1, 2
+"""
+
+LEAD_VALUE_BY_CURRENCY_SQL = """
+SELECT value.currency AS currency, count(*) AS leads, count(value.amount) AS valued_leads,
+       sum(value.amount) AS total_amount
+FROM (SELECT * FROM leads QUALIFY row_number() OVER (PARTITION BY id) = 1) l
+WHERE is_archived = false AND value IS NOT NULL GROUP BY 1
+"""
+
+NOTES_PER_DEAL_SQL = f"""
+SELECT deal_id, count(*) AS notes, CAST(sum(length(coalesce(content, ''))) AS BIGINT) AS total_chars,
+       max({utc_time_sql('add_time')}) AS last_note
+FROM notes WHERE deal_id IS NOT NULL GROUP BY deal_id
+"""

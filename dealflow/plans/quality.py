@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealflow.functions.timestamps import parse_utc_timestamp
+from dealflow.functions.timestamps import parse_utc_timestamp, utc_time_sql
 
 # Text time columns checked per entity table.
 TIME_COLUMNS_CHECKED = {
@@ -128,3 +128,28 @@ def organization_name_duplicates(organizations: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("id")).alias("org_ids"))
         .where(F.col("n_ids") >= 2)
     )
+
+
+# DuckDB SQL stating what the reports above return, used to check the Spark plans.
+QUARANTINE_BAD_TIMESTAMPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(id AS VARCHAR) AS row_id, {c} AS value "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {utc_time_sql(c)} IS NULL"
+    for t, cols in TIME_COLUMNS_CHECKED.items()
+    for c in cols
+)
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows,
+       (SELECT count(DISTINCT id) FROM {t}) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NOT NULL
+                              GROUP BY id HAVING count(*) >= 2)) AS conflicting_ids"""
+    for t in ["activities", "deals", "organizations", "crm_users", "leads", "notes"]
+)
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS orphan_rows, count(DISTINCT {c}) AS orphan_ids
+FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {tc} FROM {tt} WHERE {tc} IS NOT NULL)"""
+    for t, c, tt, tc in REFERENCES
+)

@@ -16,7 +16,7 @@ from dealflow.sinks.snapshots import overwrite_snapshot, publish_text, stringify
 from dealflow.sources.pages import extraction_status
 from dealflow.sources.records import ingest_entity
 from dealflow.sources.tables import ENTITY_TABLES, ENTITY_TIME_COLUMNS
-from dealflow.operators.versions import latest_versions
+from dealflow.operators.versions import latest_version_any
 
 # Columns of the published deal snapshot kept by hand in the spreadsheet.
 HAND_KEPT_COLUMNS = ["comment", "forecast_category", "reviewed_by"]
@@ -56,8 +56,13 @@ def overwrite_entity_snapshots(tables: dict[str, DataFrame], target_dir: str) ->
 
 
 def refresh_deal_snapshot(deals: DataFrame, published: DataFrame, as_of: str) -> DataFrame:
-    """The new deal snapshot: managed columns from the current deals, hand-kept ones carried by id."""
-    current = latest_versions(deals, "id", "update_time").select(
+    """The new deal snapshot: managed columns from the current deals, hand-kept ones carried by id.
+
+    The current deal is the row with the latest update time; when different
+    rows tie, the largest row is taken, so the result is repeatable. Ids only
+    in the published snapshot are dropped.
+    """
+    current = latest_version_any(deals, "id", "update_time").select(
         "id",
         "title",
         "status",

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.timestamps import current_month
 from dealflow.operators.dimensions import join_organizations, join_users
-from dealflow.operators.metrics import KEY, METRICS, earliest_month, scorecard_by_fact_keys
+from dealflow.operators.metrics import (
+    EXTRACTION_DATE_SQL,
+    KEY,
+    METRICS,
+    MONTH_SPINE_SQL,
+    SCORECARD_BY_FACT_KEYS_SQL,
+    earliest_month,
+    scorecard_by_fact_keys,
+)
 
 SCORECARD_COLUMNS = [
     "month",
@@ -147,3 +155,64 @@ def top_owners_by_wins(activities: DataFrame, deals: DataFrame, k: int = 5) -> D
     w = Window.partitionBy("month").orderBy(F.col("deals_won").desc(), F.col("owner_id").asc())
     ranked = wins.where(F.col("deals_won") > 0).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("month", "rank", "owner_id", "deals_won")
+
+
+# DuckDB SQL stating what the queries above return (see dealflow.operators.metrics).
+MONTHLY_SCORECARD_SQL = f"""
+SELECT k.month, o.organization_id, o.organization_name, u.user_id, u.user_name,
+       k.activities_done, k.deal_activities_done, k.deals_created, k.deals_won, k.deals_lost
+FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k
+LEFT JOIN (SELECT DISTINCT id AS organization_id, name AS organization_name FROM organizations) o
+       ON k.org_id = o.organization_id
+LEFT JOIN (SELECT DISTINCT id AS user_id, name AS user_name FROM crm_users) u
+       ON k.owner_id = u.user_id
+ORDER BY k.month, o.organization_id NULLS LAST, u.user_id NULLS LAST, k.org_id, k.owner_id
+"""
+
+OWNER_MONTHLY_TOTALS_SQL = f"""
+SELECT month, owner_id, {', '.join(f'CAST(sum({m}) AS BIGINT) AS {m}' for m in METRICS)}
+FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k GROUP BY month, owner_id
+"""
+
+ORGANIZATION_MONTHLY_TOTALS_SQL = f"""
+SELECT month, org_id, {', '.join(f'CAST(sum({m}) AS BIGINT) AS {m}' for m in METRICS)}
+FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k GROUP BY month, org_id
+"""
+
+SCORECARD_RUNNING_TOTALS_SQL = f"""
+SELECT month, org_id, owner_id,
+       CAST(sum(deals_created) OVER w AS BIGINT) AS cum_deals_created,
+       CAST(sum(deals_won) OVER w AS BIGINT) AS cum_deals_won,
+       CAST(sum(activities_done) OVER w AS BIGINT) AS cum_activities_done
+FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k
+WINDOW w AS (PARTITION BY org_id, owner_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+WIN_RATE_BY_OWNER_MONTH_SQL = f"""
+SELECT month, owner_id, won, lost, won / (won + lost) AS win_rate
+FROM (SELECT month, owner_id, CAST(sum(deals_won) AS BIGINT) AS won, CAST(sum(deals_lost) AS BIGINT) AS lost
+      FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k GROUP BY month, owner_id) t
+WHERE won + lost > 0
+"""
+
+TOP_OWNERS_BY_WINS_SQL = f"""
+SELECT month, rank, owner_id, deals_won FROM (
+  SELECT month, owner_id, deals_won,
+         row_number() OVER (PARTITION BY month ORDER BY deals_won DESC, owner_id) AS rank
+  FROM (SELECT month, owner_id, CAST(sum(deals_won) AS BIGINT) AS deals_won
+        FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k GROUP BY month, owner_id) t
+  WHERE deals_won > 0) r
+WHERE rank <= 5
+"""
+
+DENSE_MONTHLY_SCORECARD_SQL = f"""
+WITH k AS ({SCORECARD_BY_FACT_KEYS_SQL}),
+     pairs AS (SELECT DISTINCT org_id, owner_id FROM k),
+     spine AS ({MONTH_SPINE_SQL}),
+     grid AS (SELECT s.month, p.org_id, p.owner_id FROM pairs p, spine s)
+SELECT g.month, g.org_id, g.owner_id,
+       {', '.join(f'coalesce(k.{m}, 0) AS {m}' for m in METRICS)}
+FROM grid g LEFT JOIN k USING (month, org_id, owner_id)
+UNION ALL
+SELECT * FROM k WHERE month > date_trunc('month', {EXTRACTION_DATE_SQL})
+"""

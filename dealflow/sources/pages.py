@@ -62,7 +62,7 @@ def _envelope(parsed: DataFrame) -> DataFrame:
 
 def page_envelope_fields(pages: DataFrame) -> DataFrame:
     """Envelope fields of every landed page, with defaults for absent fields and non-JSON bodies."""
-    return _envelope(_parsed(pages))
+    return _envelope(_parsed(pages)).drop("request_token")
 
 
 def _next_token(style: Column) -> Column:
@@ -85,7 +85,7 @@ def paging_style(entity: Column) -> Column:
 
 def page_meta(pages: DataFrame) -> DataFrame:
     """Envelope metadata of each page of a paged entity, with its paging style and next token."""
-    env = page_envelope_fields(pages).withColumn("style", paging_style(F.col("entity")))
+    env = _envelope(_parsed(pages)).withColumn("style", paging_style(F.col("entity")))
     return env.where(F.col("style").isNotNull()).withColumn("expected_next", _next_token(F.col("style")))
 
 
@@ -212,3 +212,97 @@ def run_diff(pages: DataFrame, run_a: str, run_b: str, entity: str) -> DataFrame
     return both.where(F.col("in_a").isNull() | F.col("in_b").isNull()).select(
         "record_id", F.when(F.col("in_a").isNull(), F.lit("added")).otherwise(F.lit("removed")).alias("change")
     )
+
+
+# DuckDB SQL stating what the page scans return, used to check the Spark plans.
+# The chain is followed with a recursive CTE, page by page, which is the
+# plain reading of the reach rule.
+def _in(entities: tuple[str, ...]) -> str:
+    return "(" + ", ".join(f"'{e}'" for e in entities) + ")"
+
+
+_PAGE_META_SQL = f"""
+env AS (
+  SELECT run_id, entity, page_no, request_token,
+         CASE WHEN json_valid(body) THEN (CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END) END AS j
+  FROM api_pages),
+meta AS (
+  SELECT run_id, entity, page_no, request_token, j,
+         j IS NOT NULL AS is_json,
+         coalesce(json_type(j, '$.success') = 'BOOLEAN' AND CAST(json_extract(j, '$.success') AS BOOLEAN), false)
+           AS success,
+         CASE WHEN json_type(j, '$.error') = 'VARCHAR' THEN json_extract_string(j, '$.error') END AS error,
+         CAST(CASE WHEN json_type(j, '$.data') = 'ARRAY' THEN json_array_length(j, '$.data') ELSE 0 END AS BIGINT)
+           AS record_count,
+         CASE WHEN json_type(j, '$.additional_data.next_cursor') = 'VARCHAR'
+              THEN json_extract_string(j, '$.additional_data.next_cursor') END AS next_cursor,
+         coalesce(json_type(j, '$.additional_data.pagination.more_items_in_collection') = 'BOOLEAN'
+                  AND CAST(json_extract(j, '$.additional_data.pagination.more_items_in_collection') AS BOOLEAN),
+                  false) AS more_items,
+         CASE WHEN json_type(j, '$.additional_data.pagination.next_start') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(j, '$.additional_data.pagination.next_start') AS BIGINT) END AS next_start
+  FROM env),
+linked AS (
+  SELECT *,
+         CASE WHEN entity IN {_in(CURSOR_ENTITIES)} THEN
+                CASE WHEN is_json AND success AND record_count > 0 AND length(next_cursor) > 0 THEN next_cursor END
+              WHEN entity IN {_in(OFFSET_ENTITIES)} THEN
+                CASE WHEN is_json AND success AND record_count > 0 AND more_items
+                     THEN CAST(coalesce(next_start, TRY_CAST(request_token AS BIGINT) + {PAGE_SIZE}) AS VARCHAR) END
+         END AS next_token
+  FROM meta),
+chain AS (
+  SELECT run_id, entity, page_no FROM linked WHERE page_no = 0
+  UNION ALL
+  SELECT n.run_id, n.entity, n.page_no
+  FROM chain c
+  JOIN linked p ON p.run_id = c.run_id AND p.entity = c.entity AND p.page_no = c.page_no
+  JOIN linked n ON n.run_id = p.run_id AND n.entity = p.entity AND n.page_no = p.page_no + 1
+  WHERE p.next_token = n.request_token)
+"""
+
+PAGE_ENVELOPE_FIELDS_SQL = f"""
+WITH {_PAGE_META_SQL}
+SELECT run_id, entity, page_no, is_json, success, error, record_count, next_cursor, more_items, next_start FROM meta
+"""
+
+
+def _scan_sql(entities: tuple[str, ...]) -> str:
+    return f"""
+WITH RECURSIVE {_PAGE_META_SQL},
+recs AS (
+  SELECT m.run_id, m.entity, m.page_no, CAST(json_extract(m.j, '$.data') AS JSON[]) AS data
+  FROM chain c JOIN linked m USING (run_id, entity, page_no)
+  WHERE m.is_json AND m.success AND m.entity IN {_in(entities)})
+SELECT run_id, entity, page_no, CAST(i - 1 AS BIGINT) AS record_no,
+       json_extract_string(data[i], '$.id') AS record_id, CAST(data[i] AS VARCHAR) AS record
+FROM (SELECT *, generate_subscripts(data, 1) AS i FROM recs) r
+"""
+
+
+SCAN_CURSOR_PAGES_SQL = _scan_sql(CURSOR_ENTITIES)
+SCAN_OFFSET_PAGES_SQL = _scan_sql(OFFSET_ENTITIES)
+SCAN_ALL_PAGES_SQL = _scan_sql(CURSOR_ENTITIES + OFFSET_ENTITIES)
+
+EXTRACTION_STATUS_SQL = f"""
+WITH RECURSIVE {_PAGE_META_SQL},
+reached AS (SELECT m.* FROM chain c JOIN linked m USING (run_id, entity, page_no)),
+agg AS (SELECT run_id, entity, count(*) AS pages_reached,
+               sum(CASE WHEN is_json AND success THEN record_count ELSE 0 END) AS records,
+               max(page_no) AS last_page
+        FROM reached GROUP BY run_id, entity),
+pairs AS (SELECT DISTINCT run_id, entity FROM api_pages
+          WHERE entity IN {_in(CURSOR_ENTITIES + OFFSET_ENTITIES)})
+SELECT p.run_id, p.entity,
+       CASE WHEN a.pages_reached IS NULL THEN 'incomplete'
+            WHEN NOT (l.is_json AND l.success) THEN 'failed'
+            WHEN l.record_count = 0 THEN 'complete'
+            WHEN (p.entity IN {_in(CURSOR_ENTITIES)} AND coalesce(length(l.next_cursor), 0) > 0)
+              OR (p.entity IN {_in(OFFSET_ENTITIES)} AND l.more_items) THEN 'incomplete'
+            ELSE 'complete' END AS status,
+       CAST(coalesce(a.pages_reached, 0) AS BIGINT) AS pages_reached,
+       CAST(coalesce(a.records, 0) AS BIGINT) AS records,
+       CASE WHEN a.pages_reached IS NOT NULL AND NOT (l.is_json AND l.success) THEN l.error END AS error
+FROM pairs p LEFT JOIN agg a USING (run_id, entity)
+LEFT JOIN linked l ON l.run_id = p.run_id AND l.entity = p.entity AND l.page_no = a.last_page
+"""
