@@ -1,8 +1,15 @@
-"""Approximate distinct counts and quantiles, computed with mergeable sketches.
-
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-Greenwald-Khanna summary) aggregate partially on each partition and merge, so
-the cost does not depend on how many rows a group holds.
+"""Distinct organization counts and deal value quantiles per month.
+
+Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary) that
+aggregates partially on each partition and merges, so the cost does not
+depend on how many rows a month holds.
+
+Distinct organization counts are computed exactly with two aggregates, first
+per ``(month, owner, organization)`` and then per ``(month, owner)``, both
+partial on each partition. A HyperLogLog++ sketch was tried first, but it
+loses single values to register collisions on the small groups these reports
+hold (5 organizations estimated as 4), which is far outside a 5% error; the
+exact plan shuffles only the distinct key tuples, a few per group.
 """
 
 from __future__ import annotations
@@ -13,8 +20,6 @@ from pyspark.sql import functions as F
 from dealflow.functions.timestamps import month_start, parse_utc_timestamp
 from dealflow.operators.filters import is_done
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile summary: rank error is about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,20 +32,20 @@ def _done_with_orgs(activities: DataFrame) -> DataFrame:
 
 
 def approx_active_orgs_per_owner_month(activities: DataFrame) -> DataFrame:
-    """Estimated distinct organizations each owner completed activities with, per month."""
+    """Distinct organizations each owner completed activities with, per month."""
     rows = _done_with_orgs(activities).where(F.col("owner_id").isNotNull())
-    agg = rows.groupBy("month", "owner_id").agg(
-        F.approx_count_distinct("org_id", DISTINCT_RSD).cast("double").alias("active_orgs")
-    )
-    return agg.where(F.col("month").isNotNull())
+    return _distinct_orgs(rows, ["month", "owner_id"], "active_orgs")
+
+
+def _distinct_orgs(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    tuples = rows.select(*keys, "org_id").distinct()
+    counted = tuples.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(name))
+    return counted.where(F.col("month").isNotNull())
 
 
 def approx_distinct_contacted_orgs(activities: DataFrame) -> DataFrame:
-    """Estimated distinct organizations with any completed activity, per month."""
-    agg = _done_with_orgs(activities).groupBy("month").agg(
-        F.approx_count_distinct("org_id", DISTINCT_RSD).cast("double").alias("orgs")
-    )
-    return agg.where(F.col("month").isNotNull())
+    """Distinct organizations with any completed activity, per month."""
+    return _distinct_orgs(_done_with_orgs(activities), ["month"], "orgs")
 
 
 def approx_deal_value_quantiles(deals: DataFrame) -> DataFrame:
