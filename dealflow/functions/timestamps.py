@@ -27,7 +27,6 @@ ISO_TIME_PATTERN = (
 )
 
 
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01").cast("date").cast("timestamp_ntz")
 

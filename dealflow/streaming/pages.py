@@ -25,7 +25,7 @@ from dealflow.sources.pages import CHAIN, PAGE_KEY, RECORD_COLUMNS, extraction_s
 from dealflow.sources.tables import CURSOR_ENTITIES, OFFSET_ENTITIES, stream_source
 
 PAGE_SCHEMA = (
-    "run_id string, entity string, page_no bigint, request_token string, body string, fetched_at timestamp"
+    "run_id string, entity string, page_no bigint, request_token string, body string, fetched_at timestamp_ntz"
 )
 STATUS_COLUMNS = ["run_id", "entity", "status", "pages_reached", "records", "error"]
 
