@@ -30,7 +30,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dealflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dealflow-ckpt-"))
     yield session
 
 
