@@ -51,13 +51,13 @@ SCORECARD_LABELS = {
 # nulls last, ties broken by the raw fact keys and then by the names.
 def scorecard_order() -> list[Column]:
     return [
-    F.col("month").asc_nulls_last(),
-    F.col("organization_id").asc_nulls_last(),
-    F.col("user_id").asc_nulls_last(),
-    F.col("org_id").asc_nulls_last(),
-    F.col("owner_id").asc_nulls_last(),
-    F.col("organization_name").asc_nulls_last(),
-    F.col("user_name").asc_nulls_last(),
+        F.col("month").asc_nulls_last(),
+        F.col("organization_id").asc_nulls_last(),
+        F.col("user_id").asc_nulls_last(),
+        F.col("org_id").asc_nulls_last(),
+        F.col("owner_id").asc_nulls_last(),
+        F.col("organization_name").asc_nulls_last(),
+        F.col("user_name").asc_nulls_last(),
     ]
 
 
@@ -104,23 +104,35 @@ def organization_monthly_totals(activities: DataFrame, deals: DataFrame) -> Data
 def dense_monthly_scorecard(activities: DataFrame, deals: DataFrame, as_of: str | Column) -> DataFrame:
     """Counts for every spine month and every organization-owner pair, zero where idle.
 
-    Each pair expands its own run of spine months with ``sequence``, whose
-    bounds come in as scalar subqueries; later months that have counts are
-    added as they are. The grid is exactly the requested output, so its size is
-    the size of the result, and it is joined to the counts on the full key.
+    The counts are computed once; a second aggregate gathers each pair's rows
+    (at most one per calendar month, however many facts the pair has). Each
+    pair then adds a zero row for every spine month, from the earliest month
+    (a scalar subquery) to ``as_of``, that it has no row for. The pair's own
+    rows after ``as_of`` are kept as they are. The facts are scanned and
+    shuffled once for the counts, and the grid never meets a join.
     """
     by_key = scorecard_by_fact_keys(activities, deals)
-    pairs = by_key.select("org_id", "owner_id").distinct()
-    bounds = earliest_month(activities, deals).select(F.col("earliest_month").cast("date").alias("lo"))
-    lo = bounds.select("lo").scalar()
-    hi = current_month(as_of)
-    months = F.when(lo.isNotNull() & (lo <= hi), F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
-    grid = pairs.select("org_id", "owner_id", F.explode(months.cast("array<timestamp_ntz>")).alias("month"))
-    dense = grid.join(by_key, KEY, "left").select(
-        *KEY, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in METRICS]
+    entry = F.struct(F.col("month"), *[F.col(m).cast("bigint").alias(m) for m in METRICS])
+    # The grid is far larger than the counts it grows from, so the pairs keep
+    # the full shuffle width instead of being coalesced by their small input size.
+    width = int(by_key.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_pair = (
+        by_key.repartition(width, "org_id", "owner_id")
+        .groupBy("org_id", "owner_id")
+        .agg(F.collect_list(entry).alias("rows"))
     )
-    later = by_key.where(F.col("month") > hi.cast("timestamp_ntz")).select(*KEY, *METRICS)
-    return dense.unionByName(later)
+    lo = earliest_month(activities, deals).select(F.col("earliest_month").cast("date").alias("lo")).scalar()
+    # Each bound is a column of its own so that its subquery runs once.
+    bounded = per_pair.withColumns({"lo": lo, "hi": current_month(as_of)})
+    lo, hi = F.col("lo"), F.col("hi")
+    spine = F.when(lo.isNotNull() & (lo <= hi), F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).cast(
+        "array<timestamp_ntz>"
+    )
+    with_spine = bounded.withColumn("spine", F.coalesce(spine, F.array().cast("array<timestamp_ntz>")))
+    idle = F.array_except(F.col("spine"), F.col("rows.month"))
+    zeros = F.transform(idle, lambda m: F.struct(m.alias("month"), *[F.lit(0).cast("bigint").alias(k) for k in METRICS]))
+    cells = with_spine.select("org_id", "owner_id", F.inline(F.concat(F.col("rows"), zeros)))
+    return cells.select(*KEY, *METRICS)
 
 
 def scorecard_running_totals(activities: DataFrame, deals: DataFrame) -> DataFrame:
