@@ -412,9 +412,9 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of every table a refresh publishes: the six entities and the scorecard."""
     from dealflow.sinks.snapshots import table_row_counts as counts
 
-    tables = _entity_tables(spark, base_dir)
+    tables = {entity: _t(spark, base_dir, table) for entity, table in ENTITY_TABLES.items()}
     tables["scorecard"] = scorecard.named_scorecard(
-        tables["organizations"], tables["activities"], tables["deals"], tables["crm_users"]
+        tables["organizations"], tables["activities"], tables["deals"], tables["users"]
     )
     return counts(tables)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
-from dealflow.plans.scorecard import SCORECARD_COLUMNS, named_scorecard, sort_scorecard
+from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_COLUMNS, named_scorecard, sort_scorecard
 from dealflow.sinks.snapshots import overwrite_snapshot, publish_text, stringify, table_row_counts
 from dealflow.sources.pages import extraction_status
 from dealflow.sources.records import ingest_entity
@@ -121,3 +121,20 @@ def full_refresh(pages: DataFrame, run_id: str, target_dir: str) -> DataFrame:
         manifest, "run_id string, table_name string, status string, published boolean, row_count bigint"
     )
     return overwrite_snapshot(out, f"{target_dir}/manifest/{run_id}")
+
+
+# DuckDB SQL of the refresh manifest's row counts, used to check the Spark plan.
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {table}"
+        for name, table in [
+            ("activities", "activities"),
+            ("deals", "deals"),
+            ("organizations", "organizations"),
+            ("users", "crm_users"),
+            ("leads", "leads"),
+            ("notes", "notes"),
+        ]
+    ]
+    + [f"SELECT 'scorecard' AS table_name, count(*) AS row_count FROM ({MONTHLY_SCORECARD_SQL}) s"]
+)

@@ -306,3 +306,23 @@ SELECT p.run_id, p.entity,
 FROM pairs p LEFT JOIN agg a USING (run_id, entity)
 LEFT JOIN linked l ON l.run_id = p.run_id AND l.entity = p.entity AND l.page_no = a.last_page
 """
+
+# Record ids that appeared or disappeared between the two latest deal runs
+# (by first fetch time), as run_diff returns by default.
+RUN_DIFF_SQL = f"""
+WITH runs AS (
+  SELECT run_id, row_number() OVER (ORDER BY min(fetched_at) DESC, run_id DESC) AS rn
+  FROM api_pages WHERE entity = 'deals' GROUP BY run_id),
+picked AS (
+  SELECT coalesce(max(CASE WHEN rn = 2 THEN run_id END), max(CASE WHEN rn = 1 THEN run_id END)) AS run_a,
+         max(CASE WHEN rn = 1 THEN run_id END) AS run_b
+  FROM runs),
+ids AS (
+  SELECT DISTINCT run_id, record_id FROM ({SCAN_CURSOR_PAGES_SQL}) s
+  WHERE entity = 'deals' AND record_id IS NOT NULL),
+a AS (SELECT record_id FROM ids JOIN picked ON ids.run_id = picked.run_a),
+b AS (SELECT record_id FROM ids JOIN picked ON ids.run_id = picked.run_b)
+SELECT record_id, 'added' AS change FROM (SELECT record_id FROM b EXCEPT SELECT record_id FROM a) x
+UNION ALL
+SELECT record_id, 'removed' AS change FROM (SELECT record_id FROM a EXCEPT SELECT record_id FROM b) y
+"""
