@@ -52,12 +52,26 @@ def cell_text(c: Column, data_type: T.DataType) -> Column:
 
 
 def double_text(c: Column) -> Column:
-    """Shortest decimal text that reads back as the same double, never in exponent form."""
+    """Shortest decimal text that reads back as the same double, never in exponent form.
+
+    Spark renders a double by its shortest round-trip digits, switching to
+    ``d.dddEn`` outside ``[1e-3, 1e7)``; those digits are moved across the
+    decimal point by string operations, so no digit is lost or rounded.
+    """
     plain = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), "[.]$", ".0"
+    parts = r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(plain, parts, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(plain, parts, 2), F.regexp_extract(plain, parts, 3)), "0+$", "")
+    exp = F.regexp_extract(plain, parts, 4).cast("int")
+    n = F.length(digits)
+    whole = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
+        F.substr(digits, F.lit(1), exp + 1)
     )
-    return F.when(plain.contains("E"), expanded).otherwise(plain)
+    frac = F.when(n > exp + 1, F.substr(digits, exp + 2, n)).otherwise(F.lit("0"))
+    large = F.concat(sign, whole, F.lit("."), frac)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    expanded = F.when(exp >= 0, large).otherwise(small)
+    return F.when(plain.rlike(parts), expanded).otherwise(plain)
 
 
 def stringify(df: DataFrame) -> DataFrame:

@@ -118,3 +118,21 @@ def test_export_deals_text(spark):
     assert row["id"] == "1" and row["owner_id"] == "" and row["value"] == "0.30000000000000004"
     assert row["add_time"] == "2024-02-01 02:30:00" and row["update_time"] == "" and row["expected_close_date"] == ""
     assert row["first_won_time"] == "2024-01-31 00:00:00" and F is not None
+
+
+def test_double_text_never_uses_exponents_and_reads_back(spark):
+    import random
+
+    import numpy as np
+
+    random.seed(3)
+    values = [0.0, 1.0, 3.0, 0.1, 1e-3, 9.99e-4, 1.234567890123456e-5, 1e7, 1.5e7, 12345678.9, 1e21, -2.5e10]
+    values += [random.uniform(-1e9, 1e9) for _ in range(500)] + [round(random.uniform(0, 1e6), 2) for _ in range(500)]
+    values += [10.0 ** random.randint(-30, 30) * random.random() for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in df.select(K.double_text(F.col("v"))).collect()]
+    for v, t in zip(values, texts):
+        assert "E" not in t and float(t) == v, (v, t)
+        if 1e-3 <= abs(v) < 1e7:
+            shortest = np.format_float_positional(v, unique=True, trim="-")
+            assert t.removesuffix(".0") == shortest, (v, t, shortest)
