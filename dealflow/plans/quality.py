@@ -89,15 +89,23 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Per reference: rows and distinct values pointing at ids that do not exist (nulls are not orphans)."""
     parts = []
     for table, column, target, target_col in REFERENCES:
-        refs = tables[table].select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+        # Rows are counted per value before the join (partial aggregation
+        # collapses a hot value in each task), so the join sees each value once.
+        refs = (
+            tables[table]
+            .select(F.col(column).alias("v"))
+            .where(F.col("v").isNotNull())
+            .groupBy("v")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
         ids = tables[target].select(F.col(target_col).alias("v")).distinct()
         orphans = refs.join(ids, "v", "left_anti")
         parts.append(
             orphans.agg(
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
-                F.count(F.lit(1)).alias("orphan_rows"),
-                F.count_distinct("v").alias("orphan_ids"),
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count(F.lit(1)).alias("orphan_ids"),
             )
         )
     out = parts[0]
