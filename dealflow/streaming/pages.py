@@ -3,11 +3,14 @@
 Pages arrive as files in a landing folder, late and out of page order. Each
 micro-batch (``foreachBatch``):
 
-1. stores its pages under ``pages/batch_id=N`` of the state folder;
-2. recomputes the chains it touched over every page stored so far (a page
-   whose predecessor has not arrived is simply not reached yet, so it waits);
+1. stores its pages under ``pages/batch_id=N/run_id=R/entity=E`` of the
+   state folder;
+2. recomputes the chains it touched over every page stored so far for those
+   chains only, read by partition (a page whose predecessor has not arrived
+   is simply not reached yet, so it waits);
 3. writes what changed under ``records/batch_id=N`` (records of pages newly
-   reached) and ``status/batch_id=N`` (the touched chains' status).
+   reached, again by chain) and ``status/batch_id=N`` (the touched chains'
+   status).
 
 A batch overwrites only its own ``batch_id`` partitions and compares against
 earlier batches only, so replaying a batch after a failure writes the same
@@ -30,13 +33,31 @@ PAGE_SCHEMA = (
 STATUS_COLUMNS = ["run_id", "entity", "status", "pages_reached", "records", "error"]
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the ``batch_id``-partitioned table at ``path`` written by batches before ``batch_id``."""
+# Stored tables: written under ``batch_id=N`` and, inside it, by chain
+# (``run_id=R/entity=E``), so a batch reads only the chains it touched.
+STORED_PAGES = f"{PAGE_SCHEMA}, batch_id bigint"
+STORED_RECORDS = (
+    "run_id string, entity string, page_no bigint, record_no bigint, record_id string, record string, batch_id bigint"
+)
+
+
+def _read_chains(spark: SparkSession, path: str, schema: str, chains: list[tuple[str, str]], batch_id: int) -> DataFrame:
+    """Rows of ``chains`` in the stored table at ``path`` written by batches up to ``batch_id``.
+
+    The chain and batch filters are on partition columns, so only those
+    folders are listed and read.
+    """
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    runs_by_entity: dict[str, list[str]] = {}
+    for run_id, entity in chains:
+        runs_by_entity.setdefault(entity, []).append(run_id)
+    in_chains = F.lit(False)
+    for entity, runs in sorted(runs_by_entity.items()):
+        in_chains = in_chains | ((F.col("entity") == entity) & F.col("run_id").isin(*sorted(runs)))
+    return df.where((F.col("batch_id") <= batch_id) & in_chains)
 
 
 class PageBatchWriter:
@@ -48,21 +69,24 @@ class PageBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         root = self.state_dir
-        batch.select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")]).write.mode("overwrite").parquet(
-            f"{root}/pages/batch_id={batch_id}"
-        )
-        here = spark.read.parquet(f"{root}/pages/batch_id={batch_id}")
-        stored = _read_before(spark, f"{root}/pages", batch_id, PAGE_SCHEMA).unionByName(here)
-        touched = here.select(*CHAIN).distinct()
-        pages = stored.join(touched, CHAIN, "left_semi")
+        batch.select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")]).write.mode("overwrite").partitionBy(
+            *CHAIN
+        ).parquet(f"{root}/pages/batch_id={batch_id}")
+        # The chains of one micro-batch: at most one per run and entity landed in it.
+        written = spark.read.schema(PAGE_SCHEMA).parquet(f"{root}/pages/batch_id={batch_id}")
+        chains = [(r["run_id"], r["entity"]) for r in written.select(*CHAIN).distinct().collect()]
+        if not chains:
+            return
+        pages = _read_chains(spark, f"{root}/pages", STORED_PAGES, chains, batch_id).drop("batch_id")
 
         reached = scan_records(pages, CURSOR_ENTITIES + OFFSET_ENTITIES)
-        done_before = _read_before(
-            spark, f"{root}/records", batch_id, "run_id string, entity string, page_no bigint, record_no bigint, "
-            "record_id string, record string",
-        ).select(*PAGE_KEY).distinct()
+        done_before = (
+            _read_chains(spark, f"{root}/records", STORED_RECORDS, chains, batch_id - 1)
+            .select(*PAGE_KEY)
+            .distinct()
+        )
         fresh = reached.join(done_before, PAGE_KEY, "left_anti").select(*RECORD_COLUMNS)
-        fresh.write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
+        fresh.write.mode("overwrite").partitionBy(*CHAIN).parquet(f"{root}/records/batch_id={batch_id}")
 
         extraction_status(pages).select(*STATUS_COLUMNS).write.mode("overwrite").parquet(
             f"{root}/status/batch_id={batch_id}"
@@ -90,7 +114,7 @@ def start_page_stream(
 
 def ingested_records(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every record written so far by the page stream."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/records").select(*RECORD_COLUMNS)
+    return spark.read.schema(STORED_RECORDS).parquet(f"{state_dir.rstrip('/')}/records").select(*RECORD_COLUMNS)
 
 
 def current_status(spark: SparkSession, state_dir: str) -> DataFrame:
