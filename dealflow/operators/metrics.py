@@ -104,10 +104,13 @@ def sum_metrics(rows: DataFrame, keys: list[str], metrics: list[str] = METRICS)
 
     Groups with a null key are dropped, so a null month never forms a row.
     """
-    summed = rows.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in metrics]
-    )
-    return summed.dropna(subset=keys)
+    summed = rows.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
+    return fill_zero(summed, metrics).dropna(subset=keys)
+
+
+def fill_zero(df: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
+    """Null metrics replaced by 0."""
+    return df.fillna(0, subset=[m for m in metrics if m in df.columns])
 
 
 def scorecard_by_fact_keys(activities: DataFrame, deals: DataFrame) -> DataFrame:

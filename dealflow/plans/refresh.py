@@ -14,7 +14,7 @@ from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
 from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_COLUMNS, named_scorecard, sort_scorecard
 from dealflow.sinks.snapshots import overwrite_snapshot, publish_text, stringify, table_row_counts
 from dealflow.sources.pages import extraction_status
-from dealflow.sources.records import ingest_entity
+from dealflow.sources.records import load_entities
 from dealflow.sources.tables import ENTITY_TABLES, ENTITY_TIME_COLUMNS
 from dealflow.operators.versions import latest_version_any
 
@@ -97,12 +97,13 @@ def full_refresh(pages: DataFrame, run_id: str, target_dir: str) -> DataFrame:
     status = {r["entity"]: r["status"] for r in extraction_status(run_pages).collect()}
     manifest = []
     typed = {}
+    loaded = load_entities(run_pages, tuple(ENTITY_TABLES))
     for entity in ENTITY_TABLES:
         st = status.get(entity, "incomplete")
         published = st == "complete"
         count = 0
         if published:
-            table = overwrite_snapshot(ingest_entity(run_pages, entity), f"{target_dir}/snapshots/{entity}")
+            table = overwrite_snapshot(loaded[entity], f"{target_dir}/snapshots/{entity}")
             typed[entity] = table
             count = table.count()
             publish_text(table, f"{target_dir}/text/{entity}")
@@ -114,7 +115,8 @@ def full_refresh(pages: DataFrame, run_id: str, target_dir: str) -> DataFrame:
         named = named_scorecard(typed["organizations"], typed["activities"], typed["deals"], typed["users"])
         scorecard = overwrite_snapshot(named, f"{target_dir}/snapshots/scorecard")
         sc_count = scorecard.count()
-        publish_text(sort_scorecard(scorecard).select(*SCORECARD_COLUMNS).coalesce(1), f"{target_dir}/text/scorecard")
+        # Sorted by range partitions: part files in name order hold the rows in published order.
+        publish_text(sort_scorecard(scorecard).select(*SCORECARD_COLUMNS), f"{target_dir}/text/scorecard")
     manifest.append((run_id, "scorecard", sc_status, sc_status == "complete", sc_count))
     spark = pages.sparkSession
     out = spark.createDataFrame(

@@ -138,6 +138,11 @@ def ingest_entity(pages: DataFrame, entity: str) -> DataFrame:
     return _entity_records(pages, entity).select(*POSITION, *entity_fields(entity))
 
 
+def load_entities(pages: DataFrame, entities: tuple[str, ...] = CURSOR_ENTITIES + OFFSET_ENTITIES) -> dict[str, DataFrame]:
+    """Typed tables of ``entities`` by name, each with its own paging style and time columns."""
+    return {entity: ingest_entity(pages, entity) for entity in entities}
+
+
 def ingest_deals(pages: DataFrame) -> DataFrame:
     return ingest_entity(pages, "deals")
 
