@@ -32,12 +32,17 @@ def start_scorecard_stream(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ):
     a_dir, a_opts = stream_source(spark, activities_dir)
     d_dir, d_opts = stream_source(spark, deals_dir)
-    a = spark.readStream.schema(activities_schema).options(**a_opts).parquet(a_dir)
-    d = spark.readStream.schema(deals_schema).options(**d_opts).parquet(d_dir)
-    return start_update_query(scorecard_counts_stream(a, d), table_dir, checkpoint_dir, available_now)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    a = spark.readStream.schema(activities_schema).options(**a_opts, **limit).parquet(a_dir)
+    d = spark.readStream.schema(deals_schema).options(**d_opts, **limit).parquet(d_dir)
+    return start_update_query(
+        scorecard_counts_stream(a, d), table_dir, checkpoint_dir, available_now, key=KEY, compact_every=compact_every
+    )
 
 
 def current_scorecard(spark: SparkSession, table_dir: str, organizations: DataFrame, users: DataFrame) -> DataFrame:

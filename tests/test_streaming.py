@@ -7,6 +7,8 @@ query stops, the rest lands and a new query on the same checkpoint resumes.
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,9 @@ def test_deal_stream_equals_latest_versions(spark, data_dir, scratch):
     ranked.where("_part = 1").drop("_part").write.mode("append").parquet(landing)
     _run(deal_stream.start_latest_deal_stream(spark, landing, deals.schema, table, ckpt))
     ranked.where("_part > 1").drop("_part").repartition(2).write.mode("append").parquet(landing)
-    _run(deal_stream.start_latest_deal_stream(spark, landing, deals.schema, table, ckpt, max_files_per_trigger=1))
+    _run(deal_stream.start_latest_deal_stream(
+        spark, landing, deals.schema, table, ckpt, max_files_per_trigger=1, compact_every=2))
+    assert glob.glob(f"{table}/compacted/upto=*")
     got = deal_stream.current_deals(spark, table)
     expected = latest_deal_versions(deals)
     assert got.count() == expected.count()
@@ -79,7 +83,9 @@ def test_scorecard_stream_equals_batch(spark, data_dir, scratch):
     deals.repartition(2).write.parquet(f"{scratch}/deals")
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
     _run(scorecard_stream.start_scorecard_stream(
-        spark, f"{scratch}/acts", acts.schema, f"{scratch}/deals", deals.schema, table, ckpt))
+        spark, f"{scratch}/acts", acts.schema, f"{scratch}/deals", deals.schema, table, ckpt,
+        max_files_per_trigger=1, compact_every=2))
+    assert glob.glob(f"{table}/compacted/upto=*")
     got = scorecard_stream.current_scorecard(spark, table, orgs, users)
     expected = scorecard.monthly_scorecard(orgs, acts, deals, users)
     assert got.count() == expected.count()
