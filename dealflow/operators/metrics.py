@@ -51,8 +51,10 @@ def _keyed(df: DataFrame) -> DataFrame:
 def activity_fact_rows(activities: DataFrame) -> DataFrame:
     """One row per completed activity with a full key, with the two activity indicators."""
     a = coerce_timestamps(conform_input(activities, ACTIVITY_FACT_COLUMNS), ["due_date"])
+    # The month comes out of a generator, as the deal rows' months do, so the
+    # later null-key filter tests the parsed month instead of parsing again.
     rows = a.where(is_done()).select(
-        month_start("due_date").alias("month"),
+        F.inline(F.array(F.struct(month_start("due_date").alias("month")))),
         F.col("org_id").cast("bigint").alias("org_id"),
         F.col("owner_id").cast("bigint").alias("owner_id"),
         F.lit(1).cast("bigint").alias("activities_done"),
