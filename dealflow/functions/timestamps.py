@@ -111,6 +111,17 @@ def as_date(day: str | Column) -> Column:
     return F.lit(day).cast("date") if isinstance(day, str) else day.cast("date")
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with ``columns`` added, each evaluated once per row.
+
+    Catalyst inlines a projected expression into every filter placed above it,
+    so filtering on a parsed time would parse the text a second time. Adding
+    the columns through a one-element generator makes them values that later
+    filters and aggregates read instead of recompute.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def midnight(day: str | Column) -> Column:
     """Midnight of a date, as ``timestamp_ntz``."""
     return as_date(day).cast("timestamp_ntz")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import coerce_timestamps, current_month, month_sql, month_start, utc_time_sql
+from dealflow.functions.timestamps import computed_once, coerce_timestamps, current_month, month_sql, month_start, utc_time_sql
 from dealflow.operators.filters import is_done, status_is
 from dealflow.operators.schemas import ACTIVITY_FACT_COLUMNS, DEAL_FACT_COLUMNS, conform_input
 
@@ -51,10 +51,10 @@ def _keyed(df: DataFrame) -> DataFrame:
 def activity_fact_rows(activities: DataFrame) -> DataFrame:
     """One row per completed activity with a full key, with the two activity indicators."""
     a = coerce_timestamps(conform_input(activities, ACTIVITY_FACT_COLUMNS), ["due_date"])
-    # The month comes out of a generator, as the deal rows' months do, so the
-    # later null-key filter tests the parsed month instead of parsing again.
-    rows = a.where(is_done()).select(
-        F.inline(F.array(F.struct(month_start("due_date").alias("month")))),
+    # The month is computed once, as the deal rows' months are, so the later
+    # null-key filter reads the parsed month instead of parsing again.
+    rows = computed_once(a.where(is_done()), {"month": month_start("due_date")}).select(
+        "month",
         F.col("org_id").cast("bigint").alias("org_id"),
         F.col("owner_id").cast("bigint").alias("owner_id"),
         F.lit(1).cast("bigint").alias("activities_done"),

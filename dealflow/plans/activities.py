@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import midnight, month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.functions.timestamps import computed_once, midnight, month_start, parse_utc_timestamp, utc_time_sql
 from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 from dealflow.operators.dimensions import join_organizations, join_users
 from dealflow.operators.filters import is_done, status_is
@@ -17,8 +17,8 @@ _HOUR_MICROS = 3_600_000_000
 
 def overdue_activities(activities: DataFrame, as_of: str | Column) -> DataFrame:
     """Per owner, activities not done whose due date lies before ``as_of``, each id once."""
-    due = parse_utc_timestamp("due_date")
-    open_late = activities.where(~is_done()).select("id", "owner_id", due.alias("due")).where(
+    open_rows = activities.where(~is_done()).select("id", "owner_id", "due_date")
+    open_late = computed_once(open_rows, {"due": parse_utc_timestamp("due_date")}).where(
         F.col("due") < midnight(as_of)
     )
     return open_late.groupBy("owner_id").agg(
@@ -28,10 +28,9 @@ def overdue_activities(activities: DataFrame, as_of: str | Column) -> DataFrame:
 
 def activity_completion_lag(activities: DataFrame) -> DataFrame:
     """Hours from due date to marking done, per owner and month of completion."""
-    rows = activities.where(is_done() & F.col("owner_id").isNotNull()).select(
-        "owner_id",
-        parse_utc_timestamp("due_date").alias("due"),
-        parse_utc_timestamp("marked_as_done_time").alias("done_at"),
+    rows = computed_once(
+        activities.where(is_done() & F.col("owner_id").isNotNull()).select("owner_id", "due_date", "marked_as_done_time"),
+        {"due": parse_utc_timestamp("due_date"), "done_at": parse_utc_timestamp("marked_as_done_time")},
     )
     rows = rows.where(F.col("due").isNotNull() & F.col("done_at").isNotNull())
     lag = F.timestamp_diff("MICROSECOND", F.col("due"), F.col("done_at")) / F.lit(_HOUR_MICROS)
@@ -49,8 +48,9 @@ def activity_completion_lag(activities: DataFrame) -> DataFrame:
 
 def late_activity_rows(activities: DataFrame) -> DataFrame:
     """Per month of due date, how many rows were added more than 30 and 90 days after it."""
-    rows = activities.select(
-        parse_utc_timestamp("due_date").alias("due"), parse_utc_timestamp("add_time").alias("added")
+    rows = computed_once(
+        activities.select("due_date", "add_time"),
+        {"due": parse_utc_timestamp("due_date"), "added": parse_utc_timestamp("add_time")},
     ).where(F.col("due").isNotNull() & F.col("added").isNotNull())
     delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("due"), F.col("added")) / F.lit(_DAY_MICROS))
     return (
@@ -68,7 +68,7 @@ def late_activity_rows(activities: DataFrame) -> DataFrame:
 def activity_type_mix_by_month(activities: DataFrame) -> DataFrame:
     """Activities planned and completed per month of due date and type, each id once."""
     month = month_start(parse_utc_timestamp("due_date"))
-    rows = activities.select("id", "type", month.alias("month"), is_done().alias("done")).where(
+    rows = computed_once(activities.select("id", "type", "due_date", is_done().alias("done")), {"month": month}).where(
         F.col("month").isNotNull()
     )
     return rows.groupBy("month", "type").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import midnight, month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.functions.timestamps import computed_once, midnight, month_start, parse_utc_timestamp, utc_time_sql
 from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 from dealflow.operators.filters import status_is
 from dealflow.operators.versions import LATEST_DEAL_COLUMNS, LATEST_DEALS_FULL_SQL, latest_deal_versions, latest_versions
@@ -19,8 +19,9 @@ def _days_between(start, end):
 
 def deal_cycle_days(deals: DataFrame) -> DataFrame:
     """Won deals per month of closing: how many, and the mean and largest days from creation to closing."""
-    won = deals.where(status_is("won")).select(
-        parse_utc_timestamp("add_time").alias("added"), parse_utc_timestamp("close_time").alias("closed")
+    won = computed_once(
+        deals.where(status_is("won")).select("add_time", "close_time"),
+        {"added": parse_utc_timestamp("add_time"), "closed": parse_utc_timestamp("close_time")},
     )
     won = won.where(F.col("added").isNotNull() & F.col("closed").isNotNull())
     days = _days_between(F.col("added"), F.col("closed"))
@@ -39,7 +40,10 @@ def stale_open_deals(deals: DataFrame, as_of: str | Column) -> DataFrame:
     """Current open deals whose expected close date lies before ``as_of``, with whole days late."""
     day = midnight(as_of)
     current = latest_deal_versions(deals).where(status_is("open"))
-    due = current.select("id", "owner_id", "org_id", parse_utc_timestamp("expected_close_date").alias("expected_close_date"))
+    due = computed_once(
+        current.select("id", "owner_id", "org_id", F.col("expected_close_date").alias("expected_text")),
+        {"expected_close_date": parse_utc_timestamp("expected_text")},
+    ).drop("expected_text")
     late = due.where(F.col("expected_close_date") < day)
     return late.withColumn("days_late", F.floor(_days_between(F.col("expected_close_date"), day)).cast("bigint"))
 
@@ -84,8 +88,9 @@ def won_value_by_month_currency(deals: DataFrame) -> DataFrame:
     won = latest_deal_versions(deals).where(status_is("won"))
     month = month_start(parse_utc_timestamp("close_time"))
     return (
-        won.where(month.isNotNull())
-        .groupBy(month.alias("month"), "currency")
+        computed_once(won.select("close_time", "currency", "value"), {"month": month})
+        .where(F.col("month").isNotNull())
+        .groupBy("month", "currency")
         .agg(F.count(F.lit(1)).alias("won_deals"), F.sum("value").alias("won_value"))
     )
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import month_start, parse_utc_timestamp
+from dealflow.functions.timestamps import computed_once, month_start, parse_utc_timestamp
 from dealflow.operators.filters import is_done
 
 # Accuracy of the quantile summary: rank error is about n / accuracy.
@@ -26,9 +26,8 @@ QUANTILE_ACCURACY = 10_000
 
 def _done_with_orgs(activities: DataFrame) -> DataFrame:
     month = month_start(parse_utc_timestamp("due_date"))
-    return activities.where(is_done() & F.col("org_id").isNotNull()).select(
-        month.alias("month"), "org_id", "owner_id"
-    )
+    done = activities.where(is_done() & F.col("org_id").isNotNull()).select("due_date", "org_id", "owner_id")
+    return computed_once(done, {"month": month}).select("month", "org_id", "owner_id")
 
 
 def approx_active_orgs_per_owner_month(activities: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def approx_distinct_contacted_orgs(activities: DataFrame) -> DataFrame:
 def approx_deal_value_quantiles(deals: DataFrame) -> DataFrame:
     """Estimated median and 90th percentile deal value per month of creation; the row count is exact."""
     month = month_start(parse_utc_timestamp("add_time"))
-    rows = deals.where(F.col("value").isNotNull()).select(month.alias("month"), "value")
+    rows = computed_once(deals.where(F.col("value").isNotNull()).select("add_time", "value"), {"month": month})
     agg = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median"),

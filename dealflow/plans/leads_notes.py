@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.functions.timestamps import computed_once, month_start, parse_utc_timestamp, utc_time_sql
 
 
 def leads_by_source_month(leads: DataFrame) -> DataFrame:
     """New leads per month of creation and source, each lead id once."""
     month = month_start(parse_utc_timestamp("add_time"))
-    rows = leads.select("id", "source_name", "is_archived", month.alias("month")).where(F.col("month").isNotNull())
+    rows = computed_once(leads.select("id", "source_name", "is_archived", "add_time"), {"month": month}).where(
+        F.col("month").isNotNull()
+    )
     return rows.groupBy("month", "source_name").agg(
         F.count_distinct("id").alias("leads"),
         F.count_distinct(F.when(F.col("is_archived") == F.lit(True), F.col("id"))).alias("archived"),
