@@ -111,6 +111,11 @@ def dense_monthly_scorecard(spark: SparkSession, base_dir: str, as_of: str | Non
     return scorecard.dense_monthly_scorecard(a, d, as_of or extraction_date(spark, base_dir))
 
 
+def scorecard_month_over_month(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    a, d = _facts(spark, base_dir)
+    return scorecard.scorecard_month_over_month(a, d, as_of or extraction_date(spark, base_dir))
+
+
 def owner_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return scorecard.owner_monthly_totals(*_facts(spark, base_dir))
 

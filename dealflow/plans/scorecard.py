@@ -135,6 +135,26 @@ def dense_monthly_scorecard(activities: DataFrame, deals: DataFrame, as_of: str
     return cells.select(*KEY, *METRICS)
 
 
+def scorecard_month_over_month(activities: DataFrame, deals: DataFrame, as_of: str | Column) -> DataFrame:
+    """Each count of the dense scorecard beside the previous calendar month's count and the change.
+
+    The previous month's row is read with ``lag`` over each organization-owner
+    pair ordered by month; a pair holds one row per month of its spine, so the
+    window partitions are bounded by the calendar, not by the facts. Where the
+    row before is not the calendar month before (the first spine month, or a
+    gap among the months after ``as_of``), that month had no counts and the
+    previous value is 0.
+    """
+    dense = dense_monthly_scorecard(activities, deals, as_of)
+    w = Window.partitionBy("org_id", "owner_id").orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months(F.col("month"), -1).cast("timestamp_ntz")
+    cols = []
+    for m in METRICS:
+        prev = F.when(adjacent, F.lag(m).over(w)).otherwise(F.lit(0)).cast("bigint")
+        cols += [F.col(m), prev.alias(f"{m}_prev"), (F.col(m) - prev).alias(f"{m}_change")]
+    return dense.select(*KEY, *cols)
+
+
 def scorecard_running_totals(activities: DataFrame, deals: DataFrame) -> DataFrame:
     """Cumulative deals created and won and activities done per organization-owner pair over months."""
     by_key = scorecard_by_fact_keys(activities, deals)
@@ -228,3 +248,11 @@ FROM grid g LEFT JOIN k USING (month, org_id, owner_id)
 UNION ALL
 SELECT * FROM k WHERE month > date_trunc('month', {EXTRACTION_DATE_SQL})
 """
+
+SCORECARD_MONTH_OVER_MONTH_SQL = f"""
+WITH d AS ({DENSE_MONTHLY_SCORECARD_SQL})
+SELECT d.month, d.org_id, d.owner_id,
+       {', '.join(f'd.{m}, coalesce(p.{m}, 0) AS {m}_prev, d.{m} - coalesce(p.{m}, 0) AS {m}_change' for m in METRICS)}
+FROM d LEFT JOIN d p
+  ON p.org_id = d.org_id AND p.owner_id = d.owner_id AND p.month = d.month - INTERVAL 1 MONTH
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealflow.operators.metrics import scorecard_by_fact_keys
 from dealflow.operators.versions import latest_versions
-from dealflow.plans.scorecard import dense_monthly_scorecard
+from dealflow.plans.scorecard import dense_monthly_scorecard, scorecard_month_over_month
 from dealflow.sources import pages as P
 
 METRICS = ["activities_done", "deal_activities_done", "deals_created", "deals_won", "deals_lost"]
@@ -163,3 +163,20 @@ def test_hot_pair_dense_scorecard(spark):
     assert len(rows) == len(want)
     assert {(r["month"], r["org_id"], r["owner_id"]): {m: r[m] for m in METRICS} for r in rows} == want
     assert "CartesianProduct" not in _plan(got) and "BroadcastNestedLoopJoin" not in _plan(got)
+
+
+def test_month_over_month_reads_the_calendar_month_before(spark):
+    acts, deals, a, d = _facts(spark)
+    got = scorecard_month_over_month(a, d, "2024-03-15").collect()
+    counts = _brute_counts(acts, deals)
+
+    def before(m):
+        return dt.datetime(m.year - 1, 12, 1) if m.month == 1 else dt.datetime(m.year, m.month - 1, 1)
+
+    zero = dict.fromkeys(METRICS, 0)
+    assert got
+    for r in got:
+        now = counts.get((r["month"], r["org_id"], r["owner_id"]), zero)
+        prev = counts.get((before(r["month"]), r["org_id"], r["owner_id"]), zero)
+        for m in METRICS:
+            assert (r[m], r[f"{m}_prev"], r[f"{m}_change"]) == (now[m], prev[m], now[m] - prev[m]), (r, m)
