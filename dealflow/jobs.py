@@ -265,6 +265,11 @@ def activity_type_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity_plans.activity_type_mix_by_month(_t(spark, base_dir, "activities"))
 
 
+def owner_activity_streaks(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    a = _t(spark, base_dir, "activities")
+    return activity_plans.owner_activity_streaks(a, as_of or extraction_date(spark, base_dir))
+
+
 def owner_open_workload(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     a, d = _facts(spark, base_dir)
     return activity_plans.owner_open_workload(d, a, as_of or extraction_date(spark, base_dir))

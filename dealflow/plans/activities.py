@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import computed_once, midnight, month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.functions.timestamps import (
+    computed_once,
+    current_month,
+    midnight,
+    month_sql,
+    month_start,
+    parse_utc_timestamp,
+    utc_time_sql,
+)
 from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 from dealflow.operators.dimensions import join_organizations, join_users
 from dealflow.operators.filters import is_done, status_is
@@ -101,6 +109,37 @@ def owner_open_workload(deals: DataFrame, activities: DataFrame, as_of: str | Co
     )
 
 
+def owner_activity_streaks(activities: DataFrame, as_of: str | Column) -> DataFrame:
+    """Per owner: months with a completed activity up to ``as_of``, the longest run of consecutive
+    such months (its first month, the latest on ties) and the run that ends in the month of ``as_of``.
+
+    Each owner's active months are distinct calendar months, so the window
+    that numbers them is bounded by the calendar, not by the facts. Months in
+    one run share ``month_index - row_number``.
+    """
+    done = activities.where(is_done() & F.col("owner_id").isNotNull()).select("owner_id", "due_date")
+    months = (
+        computed_once(done, {"month": month_start(parse_utc_timestamp("due_date"))})
+        .where(F.col("month").isNotNull() & (F.col("month") <= current_month(as_of).cast("timestamp_ntz")))
+        .select("owner_id", "month")
+        .distinct()
+    )
+    index = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy("owner_id").orderBy("month")
+    runs = (
+        months.withColumn("run", index - F.row_number().over(w))
+        .groupBy("owner_id", "run")
+        .agg(F.count(F.lit(1)).alias("length"), F.min("month").alias("first"), F.max("month").alias("last"))
+    )
+    ends_now = F.col("last") == current_month(as_of).cast("timestamp_ntz")
+    return runs.groupBy("owner_id").agg(
+        F.sum("length").cast("bigint").alias("active_months"),
+        F.max("length").cast("bigint").alias("longest_streak"),
+        F.max_by("first", F.struct("length", "first")).alias("longest_streak_start"),
+        F.coalesce(F.max(F.when(ends_now, F.col("length"))), F.lit(0)).cast("bigint").alias("current_streak"),
+    )
+
+
 # DuckDB SQL stating what the reports above return, used to check the Spark plans.
 _T = utc_time_sql
 _AS_OF = f"CAST({EXTRACTION_DATE_SQL} AS TIMESTAMP)"
@@ -154,3 +193,25 @@ FROM (SELECT owner_id, 1 AS open_deals, NULL::BIGINT AS activity_id FROM {LATEST
       WHERE NOT coalesce(done, false) AND {_T('due_date')} >= {_AS_OF}) t
 GROUP BY owner_id
 """
+
+OWNER_ACTIVITY_STREAKS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT owner_id, {month_sql('due_date')} AS month FROM activities
+  WHERE done AND owner_id IS NOT NULL),
+cut AS (SELECT * FROM m WHERE month IS NOT NULL AND month <= date_trunc('month', {EXTRACTION_DATE_SQL})),
+starts AS (
+  SELECT c.owner_id, c.month FROM cut c
+  WHERE NOT EXISTS (SELECT 1 FROM cut p WHERE p.owner_id = c.owner_id AND p.month = c.month - INTERVAL 1 MONTH)),
+runs AS (
+  SELECT s.owner_id, s.month AS first,
+         (SELECT count(*) FROM cut c WHERE c.owner_id = s.owner_id AND c.month >= s.month
+            AND NOT EXISTS (SELECT 1 FROM starts s2 WHERE s2.owner_id = s.owner_id
+                            AND s2.month > s.month AND s2.month <= c.month)) AS length
+  FROM starts s)
+SELECT owner_id, CAST(sum(length) AS BIGINT) AS active_months, CAST(max(length) AS BIGINT) AS longest_streak,
+       arg_max(first, (length, first)) AS longest_streak_start,
+       CAST(coalesce(max(CASE WHEN first + to_months(CAST(length AS INTEGER) - 1)
+                                   = date_trunc('month', {EXTRACTION_DATE_SQL}) THEN length END), 0) AS BIGINT)
+         AS current_streak
+FROM runs GROUP BY owner_id
+"""

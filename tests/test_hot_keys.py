@@ -1,4 +1,4 @@
-"""Hot keys: one chain, one deal id and one organization-owner pair hold most rows.
+"""Hot keys: one chain, one deal id, one organization-owner pair or one owner hold most rows.
 
 Each result is compared with a brute-force computation in plain Python, and
 the plans are checked to have no window over the hot key. All rows here are
@@ -14,6 +14,7 @@ import random
 from pyspark.sql import functions as F
 
 from dealflow.operators.metrics import scorecard_by_fact_keys
+from dealflow.plans.activities import owner_activity_streaks
 from dealflow.operators.versions import latest_versions
 from dealflow.plans.scorecard import dense_monthly_scorecard, scorecard_month_over_month
 from dealflow.sources import pages as P
@@ -180,3 +181,33 @@ def test_month_over_month_reads_the_calendar_month_before(spark):
         prev = counts.get((before(r["month"]), r["org_id"], r["owner_id"]), zero)
         for m in METRICS:
             assert (r[m], r[f"{m}_prev"], r[f"{m}_change"]) == (now[m], prev[m], now[m] - prev[m]), (r, m)
+
+
+def test_owner_activity_streaks_by_brute_force(spark):
+    rnd = random.Random(21)
+    rows = []
+    for i in range(4000):
+        owner = 1 if i % 2 else rnd.choice([2, 3, 4, None])
+        month = rnd.choice([1, 2, 3, 5, 6, 7, 8, 11, 12]) if owner != 3 else rnd.choice([4, 9])
+        rows.append((i, owner, f"2024-{month:02d}-{rnd.randint(1, 28):02d}", rnd.choice([True, False, None])))
+    rows += [(9000, 2, "not a date", True), (9001, 4, "2025-02-01", True)]  # bad text; a month after as_of
+    acts = spark.createDataFrame(rows, "id bigint, owner_id bigint, due_date string, done boolean")
+    got = {r["owner_id"]: r for r in owner_activity_streaks(acts, "2024-12-20").collect()}
+    active = {}
+    for _, owner, due, done in rows:
+        if done is True and owner is not None and due[:4] == "2024":
+            active.setdefault(owner, set()).add(int(due[5:7]))
+    for owner, ms in active.items():
+        runs, start = [], None
+        for m in range(1, 14):
+            if m in ms and start is None:
+                start = m
+            if m not in ms and start is not None:
+                runs.append((m - start, start))
+                start = None
+        r = got[owner]
+        best = max(runs)
+        assert r["active_months"] == len(ms)
+        assert (r["longest_streak"], r["longest_streak_start"]) == (best[0], dt.datetime(2024, best[1], 1))
+        assert r["current_streak"] == next((n for n, s in runs if s + n - 1 == 12), 0)
+    assert set(got) == set(active)
