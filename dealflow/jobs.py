@@ -339,6 +339,10 @@ def extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_source.extraction_status(_t(spark, base_dir, "api_pages"))
 
 
+def page_fetch_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_source.page_fetch_timeline(_t(spark, base_dir, "api_pages"))
+
+
 def records_to_table(spark: SparkSession, base_dir: str, entity: str = "deals") -> DataFrame:
     return records.entity_records_table(_t(spark, base_dir, "api_pages"), entity)
 

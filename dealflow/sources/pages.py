@@ -197,6 +197,39 @@ def extraction_status(pages: DataFrame) -> DataFrame:
     return per_chain.select(*CHAIN, status.alias("status"), "pages_reached", "records", error.alias("error"))
 
 
+def page_fetch_timeline(pages: DataFrame) -> DataFrame:
+    """Per run and entity, over the reached pages: how many, first and last fetch time, the
+    fetch rate and the longest wait between one page and the next.
+
+    The wait is read by joining each reached page to its predecessor on
+    ``(run_id, entity, page_no - 1)`` rather than by a window over the chain,
+    so a long chain is spread over many tasks.
+    """
+    cut = chain_cutoffs(page_meta(pages))
+    timed = pages.select(*PAGE_KEY, "fetched_at").join(cut, CHAIN, "inner").where(reached_condition())
+    timed = timed.select(*PAGE_KEY, "fetched_at")
+    prev = timed.select(*CHAIN, (F.col("page_no") + 1).alias("page_no"), F.col("fetched_at").alias("prev_fetched_at"))
+    gaps = timed.join(prev, PAGE_KEY, "left").withColumn(
+        "gap", F.timestamp_diff("MICROSECOND", F.col("prev_fetched_at"), F.col("fetched_at")) / F.lit(1_000_000.0)
+    )
+    per_chain = gaps.groupBy(*CHAIN).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        F.max("gap").alias("max_gap_seconds"),
+    )
+    span = F.timestamp_diff("MICROSECOND", F.col("first_fetch"), F.col("last_fetch")) / F.lit(1_000_000.0)
+    return per_chain.select(
+        *CHAIN,
+        "pages",
+        "first_fetch",
+        "last_fetch",
+        span.alias("span_seconds"),
+        F.when(span > 0, F.col("pages") / (span / F.lit(60.0))).alias("pages_per_minute"),
+        "max_gap_seconds",
+    )
+
+
 def run_record_ids(pages: DataFrame, run_id: str, entity: str) -> DataFrame:
     """Distinct non-null record ids reached in one run of one entity."""
     entities = CURSOR_ENTITIES if entity in CURSOR_ENTITIES else OFFSET_ENTITIES
@@ -326,3 +359,23 @@ SELECT record_id, 'added' AS change FROM (SELECT record_id FROM b EXCEPT SELECT
 UNION ALL
 SELECT record_id, 'removed' AS change FROM (SELECT record_id FROM a EXCEPT SELECT record_id FROM b) y
 """
+
+# Fetch timeline of the reached pages; the wait between pages uses a window
+# over each chain here, independent of the join the Spark plan uses.
+PAGE_FETCH_TIMELINE_SQL = f"""
+WITH RECURSIVE {_PAGE_META_SQL},
+r AS (SELECT c.run_id, c.entity, c.page_no, a.fetched_at
+      FROM chain c JOIN api_pages a USING (run_id, entity, page_no)),
+g AS (SELECT *, CASE WHEN lag(page_no) OVER w = page_no - 1
+                     THEN epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w) END / 1000000.0 AS gap
+      FROM r WINDOW w AS (PARTITION BY run_id, entity ORDER BY page_no)),
+a AS (SELECT run_id, entity, count(*) AS pages, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+             max(gap) AS max_gap_seconds
+      FROM g GROUP BY run_id, entity)
+SELECT run_id, entity, pages, first_fetch, last_fetch,
+       (epoch_us(last_fetch) - epoch_us(first_fetch)) / 1000000.0 AS span_seconds,
+       CASE WHEN last_fetch > first_fetch
+            THEN pages / ((epoch_us(last_fetch) - epoch_us(first_fetch)) / 1000000.0 / 60.0) END AS pages_per_minute,
+       max_gap_seconds
+FROM a
+"""

@@ -14,8 +14,8 @@ import random
 from pyspark.sql import functions as F
 
 from dealflow.operators.metrics import scorecard_by_fact_keys
-from dealflow.plans.activities import owner_activity_streaks
 from dealflow.operators.versions import latest_versions
+from dealflow.plans.activities import owner_activity_streaks
 from dealflow.plans.scorecard import dense_monthly_scorecard, scorecard_month_over_month
 from dealflow.sources import pages as P
 
@@ -211,3 +211,25 @@ def test_owner_activity_streaks_by_brute_force(spark):
         assert (r["longest_streak"], r["longest_streak_start"]) == (best[0], dt.datetime(2024, best[1], 1))
         assert r["current_streak"] == next((n for n, s in runs if s + n - 1 == 12), 0)
     assert set(got) == set(active)
+
+
+def test_page_fetch_timeline_on_a_long_chain(spark):
+    base = dt.datetime(2024, 5, 1, 8, 0, 0)
+    rows = _chain_pages(hot_pages=300, break_at=200)
+    # Page k of the long chain is fetched 2 s after page k-1, except one 90 s wait before page 120.
+    offsets, t = {}, 0.0
+    for k in range(300):
+        t += 0 if k == 0 else (90.0 if k == 120 else 2.0)
+        offsets[k] = t
+    timed = [(run, ent, k, tok, body, base + dt.timedelta(seconds=offsets[k] if run == "hot" else 0))
+             for run, ent, k, tok, body in rows]
+    pages = spark.createDataFrame(
+        timed, "run_id string, entity string, page_no bigint, request_token string, body string, fetched_at timestamp_ntz"
+    )
+    got = {r["run_id"]: r for r in P.page_fetch_timeline(pages.repartition(5)).collect()}
+    hot = got["hot"]
+    span = offsets[199]
+    assert (hot["pages"], hot["first_fetch"], hot["last_fetch"]) == (200, base, base + dt.timedelta(seconds=span))
+    assert hot["span_seconds"] == span and hot["max_gap_seconds"] == 90.0
+    assert abs(hot["pages_per_minute"] - 200 / (span / 60)) < 1e-9
+    assert got["a"]["pages"] == 1 and got["a"]["max_gap_seconds"] is None and got["a"]["pages_per_minute"] is None
