@@ -61,7 +61,8 @@ def monthly_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "crm_users"),
     )
     out = session.fresh_dir(spark, "monthly_scorecard")
-    written = session.write_and_read(scorecard.sort_scorecard_keyed(named), out)
+    # The table is written unordered; the one sort happens on the read-back rows.
+    written = session.write_and_read(named, out)
     return scorecard.sort_scorecard(written)
 
 

@@ -79,11 +79,6 @@ def monthly_scorecard(
     )
 
 
-def sort_scorecard_keyed(named: DataFrame) -> DataFrame:
-    """Rows of :func:`named_scorecard` in published order, raw keys kept for later tie-breaks."""
-    return named.orderBy(*scorecard_order())
-
-
 def sort_scorecard(named: DataFrame) -> DataFrame:
     """Order rows of :func:`named_scorecard` (or a table read back from it) for publishing."""
     return named.orderBy(*scorecard_order()).select(*SCORECARD_COLUMNS)
