@@ -2,11 +2,14 @@
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``,
 each run under a fresh sub-folder, so a job never overwrites what it reads and
-an executor loss only re-runs the tasks of the stage that lost it.
+an executor loss only re-runs the tasks of the stage that lost it. Only a local session,
+whose tasks all run on this machine, gets a temporary folder where none is named.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dealflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
