@@ -156,7 +156,8 @@ def _repetitions(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     groups = same.groupBy("hash", "check").agg(F.min(F.struct(*_KEY)).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = same.join(groups, ["hash", "check"]).where(F.struct(*_KEY) != F.col("first")).select(*_KEY).distinct()
 
-    own = texts.join(copies, _KEY, "left_anti")
+    # An anti join would be planned before the dealing of the texts, which then could not be shared.
+    own = texts.join(copies.withColumn("copied", F.lit(True)), _KEY, "left").where("copied IS NULL")
     seeds = own.select(*_KEY, "text").mapInArrow(_seed_rows, "hash long, place long, tie int, many boolean")
     again = seeds.repartition("hash").sortWithinPartitions("hash").mapInArrow(_repeated_seeds, "hash long, place long, tie int")
     led = own.join(again.groupBy(*_KEY).agg(F.collect_list("hash").alias("seeds")), _KEY)
