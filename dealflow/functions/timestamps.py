@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 # The accepted text forms (see the module docstring).
 ISO_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
@@ -40,21 +40,21 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     s = _as_column(text)
     ok = s.rlike(ISO_TIME_PATTERN)
     has_time = F.length(s) > 10
-    year = F.substring(s, 1, 4).cast("int")
-    month = F.substring(s, 6, 2).cast("int")
-    day = F.substring(s, 9, 2).cast("int")
-    hour = F.when(has_time, F.substring(s, 12, 2).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, F.substring(s, 15, 2).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, F.substring(s, 18, 2).cast("int")).otherwise(F.lit(0))
+    year = F.substring(s, 1, 4).try_cast("int")
+    month = F.substring(s, 6, 2).try_cast("int")
+    day = F.substring(s, 9, 2).try_cast("int")
+    hour = F.when(has_time, F.substring(s, 12, 2).try_cast("int")).otherwise(F.lit(0))
+    minute = F.when(has_time, F.substring(s, 15, 2).try_cast("int")).otherwise(F.lit(0))
+    second = F.when(has_time, F.substring(s, 18, 2).try_cast("int")).otherwise(F.lit(0))
     rest = F.substring(s, 20, 32)
     fraction = F.regexp_extract(rest, r"^[.]([0-9]+)", 1)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("int")
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("int")
     seconds = (second.cast("decimal(8,0)") + micros.cast("decimal(8,0)") / F.lit(1000000)).cast(
         "decimal(8,6)"
     )
-    zone = F.regexp_extract(rest, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
-    zone_hours = F.substring(zone, 2, 2).cast("int")
-    zone_minutes = F.substring(zone, 5, 2).cast("int")
+    zone = F.regexp_extract(rest, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", 1)
+    zone_hours = F.substring(zone, 2, 2).try_cast("int")
+    zone_minutes = F.substring(zone, 5, 2).try_cast("int")
     offset_minutes = (
         F.when(zone.isin("", "Z"), F.lit(0))
         .when(F.substring(zone, 1, 1) == "-", -(zone_hours * 60 + zone_minutes))

@@ -60,10 +60,10 @@ def monthly_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "deals"),
         _t(spark, base_dir, "crm_users"),
     )
-    out = session.fresh_dir(spark, "monthly_scorecard")
-    # The table is written unordered; the one sort happens on the read-back rows.
-    written = session.write_and_read(named, out)
-    return scorecard.sort_scorecard(written)
+    counted = session.write_and_read(named, session.fresh_dir(spark, "named_scorecard"))
+    published = scorecard.sort_scorecard(counted)
+    published.write.parquet(session.fresh_dir(spark, "monthly_scorecard"))
+    return published
 
 
 def scorecard_by_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,11 +130,11 @@ def scorecard_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def win_rate_by_owner_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scorecard.win_rate_by_owner_month(*_facts(spark, base_dir))
+    return scorecard.win_rate_by_owner_month(_t(spark, base_dir, "deals"))
 
 
 def top_owners_by_wins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scorecard.top_owners_by_wins(*_facts(spark, base_dir))
+    return scorecard.top_owners_by_wins(_t(spark, base_dir, "deals"))
 
 
 # Filters and dimensions ------------------------------------------------------
@@ -449,7 +449,8 @@ def upsert_deal_records(spark: SparkSession, base_dir: str, run_id: str | None =
         run_id = _runs_by_time(pages.where(F.col("entity") == "deals"))[-1]
     incoming = records.ingest_deals(pages.where(F.col("run_id") == run_id)).drop("run_id", "page_no", "record_no")
     current = coerce_timestamps(_t(spark, base_dir, "deals"), list(ENTITY_TIME_COLUMNS["deals"]))
-    return versions.upsert_latest(current, incoming)
+    merged = versions.upsert_latest(current, incoming, versions.UPSERT_COLUMNS)
+    return session.write_and_read(merged, session.fresh_dir(spark, "merged_deals"))
 
 
 # Streaming -------------------------------------------------------------------

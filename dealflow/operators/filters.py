@@ -13,12 +13,12 @@ def is_done() -> Column:
 
 def filter_done(activities: DataFrame) -> DataFrame:
     """Completed activities; repeated rows stay repeated."""
-    return activities.where(is_done())
+    return activities.where(F.col("done"))
 
 
 def filter_done_with_deal(activities: DataFrame) -> DataFrame:
     """Completed activities tied to a deal, whether or not the deal exists."""
-    return activities.where(is_done() & F.col("deal_id").isNotNull())
+    return activities.where(F.col("done") & F.col("deal_id").isNotNull())
 
 
 def status_is(status: str) -> Column:
@@ -28,25 +28,7 @@ def status_is(status: str) -> Column:
 
 def filter_status(deals: DataFrame, status: str) -> DataFrame:
     """Deals whose status is exactly ``status`` (``won`` or ``lost``)."""
-    return deals.where(status_is(status))
-
-
-def drop_nulls(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose listed columns are all non-null."""
-    return df.dropna(subset=cols)
-
-
-def row_total(metrics: list[str]) -> Column:
-    """Sum of the metrics across a row, nulls counting as 0."""
-    total = F.lit(0)
-    for m in metrics:
-        total = total + F.coalesce(F.col(m), F.lit(0))
-    return total
-
-
-def filter_nonzero(df: DataFrame, metrics: list[str]) -> DataFrame:
-    """Rows whose metrics add up to more than 0."""
-    return df.where(row_total(metrics) > 0)
+    return deals.where(F.col("status") == status)
 
 
 # DuckDB SQL stating what the filters return (over the raw tables), used to check them.

@@ -125,6 +125,18 @@ def _count_one(rows: DataFrame, metric: str) -> DataFrame:
     return counted.dropna(subset=KEY)
 
 
+def closed_deal_rows(deals: DataFrame, *statuses: str) -> DataFrame:
+    """Month of closing, organization, owner and status of the deals closed with one of the statuses."""
+    closed = conform_input(deals, DEAL_FACT_COLUMNS).where(F.col("status").isin(*statuses))
+    rows = computed_once(coerce_timestamps(closed, ["close_time"]), {"month": month_start("close_time")})
+    keys = [F.col(k).cast("bigint").alias(k) for k in ("org_id", "owner_id")]
+    return rows.select("month", *keys, "status").dropna(subset=KEY)
+
+
+def _count_closed(deals: DataFrame, status: str) -> DataFrame:
+    return closed_deal_rows(deals, status).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+
+
 def count_activities_done(activities: DataFrame) -> DataFrame:
     """Completed activities per month of due date, organization and owner."""
     return _count_one(activity_fact_rows(activities), "activities_done")
@@ -142,12 +154,12 @@ def count_deals_created(deals: DataFrame) -> DataFrame:
 
 def count_deals_won(deals: DataFrame) -> DataFrame:
     """Deals whose status is exactly ``won`` per month of closing, organization and owner."""
-    return _count_one(deal_fact_rows(deals), "deals_won")
+    return _count_closed(deals, "won").withColumnRenamed("n", "deals_won")
 
 
 def count_deals_lost(deals: DataFrame) -> DataFrame:
     """Deals whose status is exactly ``lost`` per month of closing, organization and owner."""
-    return _count_one(deal_fact_rows(deals), "deals_lost")
+    return _count_closed(deals, "lost").withColumnRenamed("n", "deals_lost")
 
 
 def union_metrics(*frames: DataFrame) -> DataFrame:
@@ -183,22 +195,22 @@ def union_dates(activities: DataFrame, deals: DataFrame) -> DataFrame:
     """Activity due dates and deal creation and closing times in one column, duplicates kept."""
     a = coerce_timestamps(conform_input(activities, ACTIVITY_FACT_COLUMNS), ["due_date"])
     d = coerce_timestamps(conform_input(deals, DEAL_FACT_COLUMNS), ["add_time", "close_time"])
-    dates = a.select(F.lit("activities.due_date").alias("source"), F.col("due_date").alias("date")).unionByName(
+    dates = a.select(F.lit("activity_due").alias("source"), F.col("due_date").alias("ts")).unionByName(
         d.select(
             F.inline(
                 F.array(
-                    F.struct(F.lit("deals.add_time").alias("source"), F.col("add_time").alias("date")),
-                    F.struct(F.lit("deals.close_time").alias("source"), F.col("close_time").alias("date")),
+                    F.struct(F.lit("deal_add").alias("source"), F.col("add_time").alias("ts")),
+                    F.struct(F.lit("deal_close").alias("source"), F.col("close_time").alias("ts")),
                 )
             )
         )
     )
-    return dates.where(F.col("date").isNotNull())
+    return dates.where(F.col("ts").isNotNull())
 
 
 def earliest_month(activities: DataFrame, deals: DataFrame) -> DataFrame:
     """The first month among all due dates and deal creation and closing times (null when none)."""
-    return union_dates(activities, deals).agg(month_start(F.min("date")).alias("earliest_month"))
+    return union_dates(activities, deals).agg(month_start(F.min("ts")).alias("earliest_month"))
 
 
 def month_spine(activities: DataFrame, deals: DataFrame, as_of: str | Column) -> DataFrame:
@@ -268,14 +280,14 @@ WHERE n > 0
 """
 
 UNION_DATES_SQL = f"""
-SELECT 'activities.due_date' AS source, {_T('due_date')} AS date FROM activities WHERE {_T('due_date')} IS NOT NULL
+SELECT 'activity_due' AS source, {_T('due_date')} AS ts FROM activities WHERE {_T('due_date')} IS NOT NULL
 UNION ALL
-SELECT 'deals.add_time', {_T('add_time')} FROM deals WHERE {_T('add_time')} IS NOT NULL
+SELECT 'deal_add', {_T('add_time')} FROM deals WHERE {_T('add_time')} IS NOT NULL
 UNION ALL
-SELECT 'deals.close_time', {_T('close_time')} FROM deals WHERE {_T('close_time')} IS NOT NULL
+SELECT 'deal_close', {_T('close_time')} FROM deals WHERE {_T('close_time')} IS NOT NULL
 """
 
-EARLIEST_MONTH_SQL = f"SELECT date_trunc('month', min(date)) AS earliest_month FROM ({UNION_DATES_SQL}) d"
+EARLIEST_MONTH_SQL = f"SELECT date_trunc('month', min(ts)) AS earliest_month FROM ({UNION_DATES_SQL}) d"
 
 # The extraction date: the day of the latest parsed update time of deals and activities.
 EXTRACTION_DATE_SQL = f"""

@@ -84,29 +84,35 @@ def stage_open_value_summary(deals: DataFrame) -> DataFrame:
 
 
 def won_value_by_month_currency(deals: DataFrame) -> DataFrame:
-    """Current won deals per month of closing and currency: count and total value."""
-    won = latest_deal_versions(deals).where(status_is("won"))
+    """Won deals per month of closing and currency as stored: rows, rows with a value and their total."""
+    won = deals.where(F.col("status") == "won").select("close_time", "currency", "value")
     month = month_start(parse_utc_timestamp("close_time"))
     return (
-        computed_once(won.select("close_time", "currency", "value"), {"month": month})
+        computed_once(won, {"month": month})
         .where(F.col("month").isNotNull())
         .groupBy("month", "currency")
-        .agg(F.count(F.lit(1)).alias("won_deals"), F.sum("value").alias("won_value"))
+        .agg(F.count(F.lit(1)).alias("deals"), F.count("value").alias("valued"), _total(F.col("value")).alias("total_value"))
     )
 
 
 def weighted_open_deal_value(deals: DataFrame) -> DataFrame:
-    """Current open deal value per expected close month and currency, plain and weighted by probability."""
-    current = latest_versions_with(deals, ["probability"]).where(status_is("open"))
+    """Open deals per expected month of closing and currency: their value, plain and weighted by probability.
+
+    ``unweighted`` counts the deals without a probability, which add nothing to the weighted value.
+    """
     month = month_start(parse_utc_timestamp("expected_close_date"))
-    weighted = F.col("value") * F.col("probability") / F.lit(100.0)
-    return current.groupBy(month.alias("month"), "currency").agg(
-        F.count(F.lit(1)).alias("open_deals"),
-        F.sum("value").alias("open_value"),
-        F.sum(weighted).alias("weighted_value"),
+    return deals.where(F.col("status") == "open").groupBy(month.alias("month"), "currency").agg(
+        F.count(F.lit(1)).alias("deals"),
+        _total(F.col("value")).alias("total_value"),
+        _total(F.col("value") * F.col("probability") / F.lit(100.0)).alias("weighted_value"),
+        F.count_if(F.col("probability").isNull()).alias("unweighted"),
     )
 
 
+def _total(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0.0))
+
+
 def latest_versions_with(deals: DataFrame, extra: list[str]) -> DataFrame:
     """Current deals with extra columns of the same winning row."""
     return latest_versions(deals, "id", "update_time").select(*LATEST_DEAL_COLUMNS, *extra)
@@ -191,14 +197,16 @@ FROM {_LATEST} l WHERE status = 'open' GROUP BY ALL
 """
 
 WON_VALUE_BY_MONTH_CURRENCY_SQL = f"""
-SELECT date_trunc('month', {_T('close_time')}) AS month, currency, count(*) AS won_deals, sum(value) AS won_value
-FROM {_LATEST} l WHERE status = 'won' AND {_T('close_time')} IS NOT NULL GROUP BY ALL
+SELECT date_trunc('month', {_T('close_time')}) AS month, currency, count(*) AS deals, count(value) AS valued,
+       coalesce(sum(value), 0) AS total_value
+FROM deals WHERE status = 'won' AND {_T('close_time')} IS NOT NULL GROUP BY ALL
 """
 
 WEIGHTED_OPEN_DEAL_VALUE_SQL = f"""
-SELECT date_trunc('month', {_T('expected_close_date')}) AS month, currency, count(*) AS open_deals,
-       sum(value) AS open_value, sum(value * probability / 100.0) AS weighted_value
-FROM {_LATEST} l WHERE status = 'open' GROUP BY ALL
+SELECT date_trunc('month', {_T('expected_close_date')}) AS month, currency, count(*) AS deals,
+       coalesce(sum(value), 0) AS total_value, coalesce(sum(value * probability / 100.0), 0) AS weighted_value,
+       count(*) FILTER (WHERE probability IS NULL) AS unweighted
+FROM deals WHERE status = 'open' GROUP BY ALL
 """
 
 ACTIVITY_COUNT_RECONCILIATION_SQL = """

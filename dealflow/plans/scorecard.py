@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.timestamps import current_month
 from dealflow.operators.dimensions import join_organizations, join_users
 from dealflow.operators.metrics import (
+    closed_deal_rows,
     EXTRACTION_DATE_SQL,
     KEY,
     METRICS,
@@ -162,25 +163,19 @@ def scorecard_running_totals(activities: DataFrame, deals: DataFrame) -> DataFra
     )
 
 
-def win_rate_by_owner_month(activities: DataFrame, deals: DataFrame) -> DataFrame:
+def win_rate_by_owner_month(deals: DataFrame) -> DataFrame:
     """Share of closed (won or lost) deals that were won, per owner and month of closing."""
-    by_key = scorecard_by_fact_keys(activities, deals)
-    totals = by_key.groupBy("month", "owner_id").agg(
-        F.sum("deals_won").cast("bigint").alias("won"),
-        F.sum("deals_lost").cast("bigint").alias("lost"),
-    )
-    closed = F.col("won") + F.col("lost")
-    return totals.where(closed > 0).select(
-        "month", "owner_id", "won", "lost", (F.col("won") / closed).alias("win_rate")
+    totals = closed_deal_rows(deals, "won", "lost").groupBy("month", "owner_id").agg(
+        F.count_if(F.col("status") == "won").alias("deals_won"), F.count_if(F.col("status") == "lost").alias("deals_lost")
     )
+    return totals.withColumn("win_rate", F.col("deals_won") / (F.col("deals_won") + F.col("deals_lost")))
 
 
-def top_owners_by_wins(activities: DataFrame, deals: DataFrame, k: int = 5) -> DataFrame:
+def top_owners_by_wins(deals: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` owners with the most won deals in each month of closing (ties by owner id)."""
-    by_key = scorecard_by_fact_keys(activities, deals)
-    wins = by_key.groupBy("month", "owner_id").agg(F.sum("deals_won").cast("bigint").alias("deals_won"))
+    wins = closed_deal_rows(deals, "won").groupBy("month", "owner_id").agg(F.count(F.lit(1)).alias("deals_won"))
     w = Window.partitionBy("month").orderBy(F.col("deals_won").desc(), F.col("owner_id").asc())
-    ranked = wins.where(F.col("deals_won") > 0).withColumn("rank", F.row_number().over(w))
+    ranked = wins.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("month", "rank", "owner_id", "deals_won")
 
 
@@ -216,7 +211,7 @@ WINDOW w AS (PARTITION BY org_id, owner_id ORDER BY month ROWS BETWEEN UNBOUNDED
 """
 
 WIN_RATE_BY_OWNER_MONTH_SQL = f"""
-SELECT month, owner_id, won, lost, won / (won + lost) AS win_rate
+SELECT month, owner_id, won AS deals_won, lost AS deals_lost, won / (won + lost) AS win_rate
 FROM (SELECT month, owner_id, CAST(sum(deals_won) AS BIGINT) AS won, CAST(sum(deals_lost) AS BIGINT) AS lost
       FROM ({SCORECARD_BY_FACT_KEYS_SQL}) k GROUP BY month, owner_id) t
 WHERE won + lost > 0

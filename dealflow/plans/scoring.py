@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators.filters import is_done, status_is
-from dealflow.operators.versions import latest_versions
+from dealflow.operators.versions import latest_version_any
 
 NUMERIC_FEATURES = [
     "log_value",
@@ -32,7 +32,7 @@ CATEGORICAL_FEATURES = ["currency", "pipeline", "stage"]
 
 def deal_features(deals: DataFrame, activities: DataFrame) -> DataFrame:
     """Current deals with the model's input columns and a label for closed ones."""
-    current = latest_versions(deals, "id", "update_time")
+    current = latest_version_any(deals, "id", "update_time")
     linked = activities.where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
         F.count_distinct("id").alias("linked_activities"),
         F.count_distinct(F.when(is_done(), F.col("id"))).alias("linked_done"),

@@ -43,4 +43,5 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given, so that the values of partition folders keep their type.
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -83,11 +83,23 @@ def rows_of_duck(con, sql: str, json_cols=()) -> tuple[list[str], list[tuple]]:
     return names, rows
 
 
+def _aligned(rows: list[tuple]) -> list[tuple]:
+    """Rows in an order that small differences in floats do not change, unless nothing else tells rows apart."""
+    return sorted(rows, key=lambda r: (repr([v for v in r if not isinstance(v, float)]), [v for v in r if isinstance(v, float)]))
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    """Equal but for the last digits of floats, which depend on the order of a sum."""
+    return all(math.isclose(x, y, rel_tol=1e-8) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b, strict=True))
+
+
 def assert_same(df: DataFrame, con, sql: str, json_cols=()) -> int:
     """Assert the Spark result and the SQL result hold the same rows (as multisets) and columns."""
     names, expected = rows_of_duck(con, sql, json_cols)
     assert df.columns == names, (df.columns, names)
     got = rows_of_spark(df, json_cols)
+    if len(got) == len(expected) and all(_close(a, b) for a, b in zip(_aligned(got), _aligned(expected), strict=True)):
+        return len(got)
     if got != expected:
         missing = [r for r in expected if r not in set(got)][:5]
         extra = [r for r in got if r not in set(expected)][:5]

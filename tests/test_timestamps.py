@@ -63,3 +63,10 @@ def test_coercion_is_idempotent_and_skips_absent_columns(spark):
     twice = coerce_timestamps(once, ["add_time"])
     assert once.collect() == twice.collect() and once.columns == ["add_time"]
     assert twice.select(month_start("add_time")).first()[0] == dt.datetime(2024, 2, 1)
+
+
+def test_texts_that_end_in_a_line_break_are_null(spark):
+    # Made-up cells with stray characters; none may stop a job.
+    cells = ["2024-01-31\n", "2024-01-31T10:00:00Z\n", "\n2024-01-31", "2024-01-3x", "20x4-01-31", "2024-01-31T1x:00:00Z"]
+    df = spark.createDataFrame([(c,) for c in cells], "t string")
+    assert [r[0] for r in df.select(parse_utc_timestamp("t")).collect()] == [None] * len(cells)

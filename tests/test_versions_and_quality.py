@@ -42,10 +42,17 @@ def test_latest_version_survives_repartitioning(spark):
 def test_upsert_newest_wins(spark):
     cur = spark.createDataFrame([(1, "v1", "2024-01-01T00:00:00Z"), (2, "keep", "2024-01-01T00:00:00Z")], COLS)
     new = spark.createDataFrame([(1, "v2", "2024-05-01T00:00:00Z"), (3, "add", "2024-01-01T00:00:00Z")], COLS)
-    got = {r["id"]: r["title"] for r in versions.upsert_latest(cur, new).collect()}
+    got = {r["id"]: r["title"] for r in versions.upsert_latest(cur, new, cur.columns).collect()}
     assert got == {1: "v2", 2: "keep", 3: "add"}
 
 
+def test_upsert_keeps_every_id_and_prefers_incoming_ties(spark):
+    cur = spark.createDataFrame([(1, "a", "2024-01-01"), (1, "b", "2024-01-01"), (2, "old", "2024-01-01"), (3, "x", None)], COLS)
+    new = spark.createDataFrame([(2, "new", "2024-01-01"), (3, "y", None)], COLS)
+    rows = {r["id"]: (r["title"], r["from_run"]) for r in versions.upsert_latest(cur, new, cur.columns).collect()}
+    assert rows[2] == ("new", True) and rows[3] == ("y", True) and rows[1][0] in "ab" and len(rows) == 3
+
+
 def test_name_key_laws(spark):
     # Made-up organization names: case, NFD accents and spaces collapse; punctuation does not.
     df = spark.createDataFrame(
