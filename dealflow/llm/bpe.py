@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from functools import lru_cache
 from hashlib import sha256
 from struct import pack
@@ -21,11 +20,9 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from dealflow.llm.tokens import PieceEncoder
+from dealflow.llm.tokens import KEPT_WORDS, PieceEncoder, Recent, words_of
 from dealflow.llm.texts import default_vocabulary, id_and_text, map_batches, read_documents
 
-#: Distinct words whose ids a Python worker keeps at a time, besides those used before.
-KEPT_WORDS = 250_000
 END = "</w>"
 
 def byte_letters() -> dict[int, str]:
@@ -35,22 +32,6 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-class Recent(dict):
-    """A memory of computed values that keeps those used of late and stays bounded."""
-
-    def __init__(self, size: int):
-        self.size, self.older = size, {}
-
-    def __missing__(self, key):
-        return self.older.get(key)
-
-    def keep(self, key, value) -> None:
-        if len(self) >= self.size:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-
-
 class WordBpe:
     """Encoder and decoder of a vocabulary file whose tokens mark the ends of words."""
 
@@ -154,9 +135,8 @@ class WordBpe:
         return pack(f"<{len(ids)}I", *ids)
 
     def _plain_ids(self, text: str) -> bytes:
-        lowered = text.lower() if text.isascii() else "".join([c.lower() for c in unicodedata.normalize("NFC", text)])
         ids = b""
-        for word in self.word.findall(lowered):
+        for word in words_of(text, self.word):
             known = self.words[word]
             if known is None:
                 known = self._word_ids(word)

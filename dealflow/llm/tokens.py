@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from struct import pack
 
+import regex
+
 #: What separates pieces of text for the tokenizer, as Unicode's White_Space property has it.
 WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
 #: Distinct pieces whose ids a Python worker keeps; when full, it starts anew from those in use.
 KEPT_PIECES = 700_000
+#: Distinct words whose ids a Python worker keeps at a time, besides those used before.
+KEPT_WORDS = 250_000
 #: Longer pieces hardly repeat and are not kept.
 LONG_PIECE = 60
 
@@ -24,6 +30,29 @@ def pieces_of(text: str) -> list[str]:
     return _gap.split(text) if _separators.search(text) else text.split()
 
 
+class Recent(dict):
+    """A memory of computed values that keeps those used of late and stays bounded."""
+
+    def __init__(self, size: int):
+        self.size, self.older = size, {}
+
+    def __missing__(self, key):
+        return self.older.get(key)
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+
+def words_of(piece: str, pattern: regex.Pattern) -> list[str]:
+    """The words the vocabulary encodes one by one, in lower case and composed form."""
+    if not piece.isascii():
+        return pattern.findall("".join([c.lower() for c in unicodedata.normalize("NFC", piece)]))
+    return pattern.findall(piece.lower())
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers what it has encoded."""
 
@@ -54,10 +83,24 @@ def library_encoder(path: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        found = (e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+    words = regex.compile(json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"])
+    known = Recent(KEPT_WORDS)
+
+    def ids_of(texts: list[str]) -> list[bytes]:
+        found = (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         return [pack(f"<{len(ids)}I", *ids) for ids in found]
 
+    def encode(pieces: list[str]) -> list[bytes]:
+        # New pieces are mostly known words beside other marks, so only new words reach the library.
+        split = [[p] if "<|" in p else words_of(p, words) for p in pieces]
+        ids = {w: known[w] for found in split for w in found}
+        new = [w for w, i in ids.items() if i is None]
+        for word, value in zip(new, ids_of(new), strict=True):
+            ids[word] = value
+            if len(word) <= LONG_PIECE:
+                known.keep(word, value)
+        return [b"".join([ids[w] for w in found]) for found in split]
+
     return PieceEncoder(encode)
 
 
