@@ -8,11 +8,12 @@ points at page ``k+1``'s request token: by ``next_cursor`` for cursor-paged
 entities, by ``pagination.next_start`` (or the offset plus the page size) for
 offset-paged ones.
 
-Reachability is computed without holding a chain in one task: each page is
-joined to its predecessor on ``(run_id, entity, page_no - 1)`` (metadata only),
-the first unlinked page of each chain is found by an aggregate, and that
-per-chain cutoff (one small row per chain) is joined back to the pages, so the
-bodies are never shuffled.
+Reachability is worked out on page metadata alone, without holding a chain in
+one task: each page is joined to its predecessor on ``(run_id, entity,
+page_no - 1)``, the first unlinked page of each chain is found by an aggregate,
+and that per-chain cutoff is joined back to the page keys. Bodies meet the
+reached keys on ``(run_id, entity, page_no)``, so a long chain's bodies are
+spread over all tasks, and only reached ones are taken apart.
 """
 
 from __future__ import annotations
@@ -113,29 +114,33 @@ def reached_condition() -> Column:
     return F.col("has_first_page") & (F.col("first_break").isNull() | (F.col("page_no") < F.col("first_break")))
 
 
+def has_records() -> Column:
+    """Whether a page's metadata tells of records to read."""
+    return F.col("is_json") & F.col("success") & (F.col("record_count") > 0)
+
+
 def reached_pages(meta: DataFrame) -> DataFrame:
     """Metadata of the reached pages of every chain."""
     cut = chain_cutoffs(meta)
     return meta.join(cut, CHAIN, "inner").where(reached_condition()).drop("has_first_page", "first_break")
 
 
-def _reached_record_variants(pages: DataFrame, entities: tuple[str, ...]) -> DataFrame:
-    """One row per data element of each reached usable page, the element kept as a variant."""
-    pages = pages.where(F.col("entity").isin(*entities))
-    meta = page_meta(pages)
-    cut = chain_cutoffs(meta)
-    parsed = _parsed(pages).join(cut, CHAIN, "inner").where(reached_condition())
+def _page_record_variants(pages: DataFrame) -> DataFrame:
+    """One row per data element of each usable page, the element kept as a variant."""
     v = F.col("v")
     usable = v.isNotNull() & F.coalesce(json_boolean(v, "$.success"), F.lit(False))
     data = F.try_variant_get(v, "$.data", "array<variant>")
-    return parsed.where(usable).select(
+    return _parsed(pages).where(usable).select(
         *PAGE_KEY, F.posexplode(data).alias("record_no", "rec")
     ).withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
 def record_variants(pages: DataFrame, entities: tuple[str, ...]) -> DataFrame:
     """Reached records of ``entities`` as variants, with their page position."""
-    return _reached_record_variants(pages, entities)
+    pages = pages.where(F.col("entity").isin(*entities))
+    # Only pages with records are looked up, so the keys are those of usable pages.
+    reached = reached_pages(page_meta(pages)).where(has_records()).select(*PAGE_KEY)
+    return _page_record_variants(pages.join(reached, PAGE_KEY, "left_semi"))
 
 
 def _record_id(rec: Column) -> Column:
@@ -143,10 +148,8 @@ def _record_id(rec: Column) -> Column:
     return F.when(json_type(sub) != "VOID", F.try_variant_get(sub, "$", "string"))
 
 
-def scan_records(pages: DataFrame, entities: tuple[str, ...]) -> DataFrame:
-    """Reached records of ``entities``: position, id as text and the record as JSON text."""
-    recs = _reached_record_variants(pages, entities)
-    return recs.select(
+def _as_text(records: DataFrame) -> DataFrame:
+    return records.select(
         *PAGE_KEY,
         "record_no",
         _record_id(F.col("rec")).alias("record_id"),
@@ -154,6 +157,16 @@ def scan_records(pages: DataFrame, entities: tuple[str, ...]) -> DataFrame:
     )
 
 
+def page_records(pages: DataFrame) -> DataFrame:
+    """Records of the given pages, reached or not: position, id as text and the record as JSON text."""
+    return _as_text(_page_record_variants(pages))
+
+
+def scan_records(pages: DataFrame, entities: tuple[str, ...]) -> DataFrame:
+    """Reached records of ``entities``: position, id as text and the record as JSON text."""
+    return _as_text(record_variants(pages, entities))
+
+
 def scan_cursor_pages(pages: DataFrame) -> DataFrame:
     """Records reached along each cursor-paged chain (deals, organizations, activities)."""
     return scan_records(pages, CURSOR_ENTITIES)
@@ -166,7 +179,11 @@ def scan_offset_pages(pages: DataFrame) -> DataFrame:
 
 def extraction_status(pages: DataFrame) -> DataFrame:
     """Per run and entity: ``complete``, ``incomplete`` or ``failed``, with reach counts and error text."""
-    meta = page_meta(pages)
+    return chain_status(page_meta(pages))
+
+
+def chain_status(meta: DataFrame) -> DataFrame:
+    """The extraction status of every chain in page metadata."""
     cut = chain_cutoffs(meta)
     marked = meta.join(cut, CHAIN, "inner").withColumn("reached", reached_condition())
     usable = F.col("is_json") & F.col("success")

@@ -3,16 +3,17 @@
 Pages arrive as files in a landing folder, late and out of page order. Each
 micro-batch (``foreachBatch``):
 
-1. stores its pages under ``pages/batch_id=N/run_id=R/entity=E`` of the
-   state folder;
-2. recomputes the chains it touched over every page stored so far for those
-   chains only, read by partition (a page whose predecessor has not arrived
-   is simply not reached yet, so it waits);
-3. writes what changed under ``records/batch_id=N`` (records of pages newly
-   reached, again by chain) and ``status/batch_id=N`` (the touched chains'
-   status).
-
-A batch overwrites only its own ``batch_id`` partitions and compares against
+1. stores its pages under ``pages/batch_id=N`` of the state folder, and what
+   their envelopes say under ``meta/batch_id=N``;
+2. follows the chains it touched over the stored metadata (a page whose
+   predecessor has not arrived is simply not reached yet, so it waits) and
+   writes the keys of pages newly reached under ``reached/batch_id=N``;
+3. reads the bodies of those pages only, from the oldest batch that holds one
+   of them, and writes their records under ``records/batch_id=N`` and the
+   touched chains' status under ``status/batch_id=N``.
+
+Each body is thus taken apart twice, however many batches its chain is spread
+over. A batch overwrites only its own ``batch_id`` partitions and compares against
 earlier batches only, so replaying a batch after a failure writes the same
 rows again: each record lands exactly once. Source progress lives in the
 query's checkpoint, so a restarted query resumes after the last committed batch.
@@ -24,40 +25,38 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.sources.pages import CHAIN, PAGE_KEY, RECORD_COLUMNS, extraction_status, scan_records
-from dealflow.sources.tables import CURSOR_ENTITIES, OFFSET_ENTITIES, stream_source
+from dealflow.sources.pages import (
+    CHAIN,
+    PAGE_KEY,
+    RECORD_COLUMNS,
+    chain_status,
+    has_records,
+    page_meta,
+    page_records,
+    reached_pages,
+)
+from dealflow.sources.tables import stream_source
 
 PAGE_SCHEMA = (
     "run_id string, entity string, page_no bigint, request_token string, body string, fetched_at timestamp_ntz"
 )
 STATUS_COLUMNS = ["run_id", "entity", "status", "pages_reached", "records", "error"]
-
-
-# Stored tables: written under ``batch_id=N`` and, inside it, by chain
-# (``run_id=R/entity=E``), so a batch reads only the chains it touched.
-STORED_PAGES = f"{PAGE_SCHEMA}, batch_id bigint"
 STORED_RECORDS = (
     "run_id string, entity string, page_no bigint, record_no bigint, record_id string, record string, batch_id bigint"
 )
+REACHED_SCHEMA = "run_id string, entity string, page_no bigint, landed_in bigint"
 
 
-def _read_chains(spark: SparkSession, path: str, schema: str, chains: list[tuple[str, str]], batch_id: int) -> DataFrame:
-    """Rows of ``chains`` in the stored table at ``path`` written by batches up to ``batch_id``.
+def _stored(spark: SparkSession, path: str, schema: str, since: int, upto: int) -> DataFrame:
+    """Rows that batches ``since`` to ``upto`` wrote to the stored table at ``path``, with their ``batch_id``.
 
-    The chain and batch filters are on partition columns, so only those
-    folders are listed and read.
+    Each batch has a folder of its own, so only the folders of those batches are read.
     """
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    runs_by_entity: dict[str, list[str]] = {}
-    for run_id, entity in chains:
-        runs_by_entity.setdefault(entity, []).append(run_id)
-    in_chains = F.lit(False)
-    for entity, runs in sorted(runs_by_entity.items()):
-        in_chains = in_chains | ((F.col("entity") == entity) & F.col("run_id").isin(*sorted(runs)))
-    return df.where((F.col("batch_id") <= batch_id) & in_chains)
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return df.where(F.col("batch_id").between(since, upto))
 
 
 class PageBatchWriter:
@@ -66,31 +65,28 @@ class PageBatchWriter:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
 
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = f"{self.state_dir}/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        root = self.state_dir
-        batch.select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")]).write.mode("overwrite").partitionBy(
-            *CHAIN
-        ).parquet(f"{root}/pages/batch_id={batch_id}")
-        # The chains of one micro-batch: at most one per run and entity landed in it.
-        written = spark.read.schema(PAGE_SCHEMA).parquet(f"{root}/pages/batch_id={batch_id}")
-        chains = [(r["run_id"], r["entity"]) for r in written.select(*CHAIN).distinct().collect()]
-        if not chains:
-            return
-        pages = _read_chains(spark, f"{root}/pages", STORED_PAGES, chains, batch_id).drop("batch_id")
-
-        reached = scan_records(pages, CURSOR_ENTITIES + OFFSET_ENTITIES)
-        done_before = (
-            _read_chains(spark, f"{root}/records", STORED_RECORDS, chains, batch_id - 1)
-            .select(*PAGE_KEY)
-            .distinct()
+        spark, root = batch.sparkSession, self.state_dir
+        pages = self._write(batch.select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")]), "pages", batch_id)
+        landed = self._write(page_meta(pages), "meta", batch_id)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in landed.schema)
+        meta = _stored(spark, f"{root}/meta", columns, 0, batch_id).join(
+            landed.select(*CHAIN).distinct(), CHAIN, "left_semi"
         )
-        fresh = reached.join(done_before, PAGE_KEY, "left_anti").select(*RECORD_COLUMNS)
-        fresh.write.mode("overwrite").partitionBy(*CHAIN).parquet(f"{root}/records/batch_id={batch_id}")
 
-        extraction_status(pages).select(*STATUS_COLUMNS).write.mode("overwrite").parquet(
-            f"{root}/status/batch_id={batch_id}"
-        )
+        done = _stored(spark, f"{root}/reached", REACHED_SCHEMA, 0, batch_id - 1)
+        now = reached_pages(meta).where(has_records()).select(*PAGE_KEY, F.col("batch_id").alias("landed_in"))
+        fresh = self._write(now.distinct().join(done, PAGE_KEY, "left_anti"), "reached", batch_id)
+        oldest = fresh.agg(F.min("landed_in")).first()[0]
+        since = batch_id if oldest is None else oldest
+        bodies = _stored(spark, f"{root}/pages", PAGE_SCHEMA, since, batch_id)
+        self._write(page_records(bodies.join(fresh, PAGE_KEY, "left_semi")), "records", batch_id)
+        self._write(chain_status(meta).select(*STATUS_COLUMNS), "status", batch_id)
 
 
 def start_page_stream(
