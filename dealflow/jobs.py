@@ -22,7 +22,7 @@ from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
 from dealflow.operators import dimensions, filters, metrics, versions
 from dealflow.plans import activities as activity_plans
 from dealflow.plans import deals as deal_plans
-from dealflow.plans import coercion, estimates, leads_notes, quality, refresh, scorecard, scoring
+from dealflow.plans import coercion, deal_history, estimates, leads_notes, quality, refresh, scorecard, scoring
 from dealflow.sinks.snapshots import CSV_OPTIONS, export_text_table
 from dealflow.sources import pages as page_source
 from dealflow.sources import records
@@ -243,6 +243,16 @@ def deal_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return deal_plans.deal_snapshot_changes(_t(spark, base_dir, "deals"), _t(spark, base_dir, "deals_published"))
 
 
+def deal_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history of all deal versions and return it read back."""
+    history = deal_history.deal_version_history(_t(spark, base_dir, "deals"), _t(spark, base_dir, "deal_versions"))
+    return session.write_and_read(history, session.fresh_dir(spark, "deal_version_history"))
+
+
+def deal_stage_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deal_history.deal_stage_transitions(_t(spark, base_dir, "deals"), _t(spark, base_dir, "deal_versions"))
+
+
 def deal_outcome_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring.deal_outcome_scoring(_t(spark, base_dir, "deals"), _t(spark, base_dir, "activities"))
 
@@ -379,9 +389,10 @@ def ingest_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir, "notes")
 
 
-def _runs_by_time(pages: DataFrame) -> list[str]:
-    firsts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy("t", "run_id")
-    return [r["run_id"] for r in firsts.collect()]
+def _latest_runs(pages: DataFrame, n: int) -> list[str]:
+    """The ``n`` runs that began last, the latest at the end."""
+    begun = pages.groupBy("run_id").agg(F.min("fetched_at").alias("t"))
+    return [r["run_id"] for r in begun.orderBy(F.desc("t"), F.desc("run_id")).limit(n).collect()][::-1]
 
 
 def run_diff(
@@ -390,8 +401,8 @@ def run_diff(
     """Ids added or removed between two runs; by default the two latest runs."""
     pages = _t(spark, base_dir, "api_pages")
     if run_a is None or run_b is None:
-        runs = _runs_by_time(pages.where(F.col("entity") == entity))
-        run_a, run_b = (runs[-2], runs[-1]) if len(runs) >= 2 else (runs[0], runs[0])
+        runs = _latest_runs(pages.where(F.col("entity") == entity), 2)
+        run_a, run_b = runs[0], runs[-1]
     return page_source.run_diff(pages, run_a, run_b, entity)
 
 
@@ -438,7 +449,7 @@ def full_refresh(spark: SparkSession, base_dir: str, run_id: str | None = None)
     """Refresh from one run's landed pages (by default the latest run); returns the manifest."""
     pages = _t(spark, base_dir, "api_pages")
     if run_id is None:
-        run_id = _runs_by_time(pages)[-1]
+        run_id = _latest_runs(pages, 1)[0]
     return refresh.full_refresh(pages, run_id, session.fresh_dir(spark, "full_refresh"))
 
 
@@ -446,7 +457,7 @@ def upsert_deal_records(spark: SparkSession, base_dir: str, run_id: str | None =
     """Merge the deals of the latest run's landed pages into the typed deal table."""
     pages = _t(spark, base_dir, "api_pages")
     if run_id is None:
-        run_id = _runs_by_time(pages.where(F.col("entity") == "deals"))[-1]
+        run_id = _latest_runs(pages.where(F.col("entity") == "deals"), 1)[0]
     incoming = records.ingest_deals(pages.where(F.col("run_id") == run_id)).drop("run_id", "page_no", "record_no")
     current = coerce_timestamps(_t(spark, base_dir, "deals"), list(ENTITY_TIME_COLUMNS["deals"]))
     merged = versions.upsert_latest(current, incoming, versions.UPSERT_COLUMNS)

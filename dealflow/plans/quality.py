@@ -43,9 +43,11 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, exact repeats, distinct ids and ids carrying differing rows."""
     parts = []
     for name, df in tables.items():
-        row = F.struct(*[F.col(c) for c in df.columns])
-        per_row = df.groupBy(row.alias("r")).agg(F.count(F.lit(1)).alias("n"))
-        per_id = per_row.groupBy(F.col("r.id").alias("id")).agg(
+        # Rows are told apart by a 256-bit digest, so long texts are never shuffled.
+        # As text each cell is whole, and nulls, which the text leaves out, differ from every value.
+        row = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        per_row = df.groupBy("id", row.alias("r")).agg(F.count(F.lit(1)).alias("n"))
+        per_id = per_row.groupBy("id").agg(
             F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants")
         )
         summary = per_id.agg(

@@ -18,6 +18,7 @@ TABLES = [
     "leads",
     "notes",
     "deals_published",
+    "deal_versions",
     "api_pages",
 ]
 
