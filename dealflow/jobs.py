@@ -235,6 +235,10 @@ def weighted_open_deal_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return deal_plans.weighted_open_deal_value(_t(spark, base_dir, "deals"))
 
 
+def deal_value_currency_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deal_plans.deal_value_currency_normalized(_t(spark, base_dir, "deals"), _t(spark, base_dir, "exchange_rates"))
+
+
 def activity_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return deal_plans.activity_count_reconciliation(_t(spark, base_dir, "deals"), _t(spark, base_dir, "activities"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import computed_once, midnight, month_start, parse_utc_timestamp, utc_time_sql
+from dealflow.functions.timestamps import coerce_timestamps, computed_once, midnight, month_start, parse_utc_timestamp, utc_time_sql
 from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 from dealflow.operators.filters import status_is
 from dealflow.operators.versions import LATEST_DEAL_COLUMNS, LATEST_DEALS_FULL_SQL, latest_deal_versions, latest_versions
@@ -109,6 +109,32 @@ def weighted_open_deal_value(deals: DataFrame) -> DataFrame:
     )
 
 
+def deal_value_currency_normalized(deals: DataFrame, rates: DataFrame) -> DataFrame:
+    """Won and open deals per month and status, with their value in the reporting currency.
+
+    Each deal takes its currency's latest rate up to its month. Deals are summed
+    per currency first, so rates meet a few rows per month and not the deals.
+    """
+    time = F.when(F.col("status") == "won", F.col("close_time")).otherwise(F.col("expected_close_date"))
+    sums = (
+        deals.where(F.col("status").isin("won", "open"))
+        .groupBy(month_start(parse_utc_timestamp(time)).alias("month"), "status", "currency")
+        .agg(F.count(F.lit(1)).alias("deals"), F.count("value").alias("valued"), _total(F.col("value")).alias("value"))
+    )
+    usable = (F.col("rate") > 0) & ~F.isnan("rate")
+    known = coerce_timestamps(rates, ["month"]).where(usable).groupBy("currency", F.col("month").alias("since")).agg(F.max("rate").alias("rate"))
+    s, r = sums.alias("s"), known.alias("r")
+    met = s.join(r, (F.col("s.currency") == F.col("r.currency")) & (F.col("r.since") <= F.col("s.month")), "left")
+    priced = met.groupBy(*[F.col(f"s.{c}") for c in sums.columns]).agg(F.max_by("r.rate", "r.since").alias("rate"))
+    no_rate = F.col("rate").isNull()
+    return priced.groupBy("month", "status").agg(
+        F.sum("deals").alias("deals"),
+        F.sum(F.when(no_rate, 0).otherwise(F.col("valued"))).alias("converted"),
+        _total(F.col("value") * F.col("rate")).alias("total_value"),
+        F.sum(F.when(no_rate, F.col("valued")).otherwise(0)).alias("missing_rate"),
+    )
+
+
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
@@ -227,3 +253,15 @@ SELECT coalesce(o.id, n.id) AS id,
 FROM deals_published o FULL JOIN {_LATEST} n ON o.id = n.id
 WHERE o.id IS NULL OR n.id IS NULL OR o.status IS DISTINCT FROM n.status
 """
+
+DEAL_VALUE_CURRENCY_NORMALIZED_SQL = f"""
+WITH d AS (SELECT status, currency, value,
+                  date_trunc('month', CASE WHEN status = 'won' THEN {_T('close_time')} ELSE {_T('expected_close_date')} END)
+                    AS month
+           FROM deals WHERE status IN ('won', 'open')),
+r AS (SELECT DISTINCT currency, month, rate FROM exchange_rates WHERE rate > 0 AND NOT isnan(rate)),
+j AS (SELECT d.*, r.rate FROM d ASOF LEFT JOIN r ON d.currency = r.currency AND d.month >= r.month)
+SELECT month, status, count(*) AS deals, count(value * rate) AS converted, coalesce(sum(value * rate), 0) AS total_value,
+       count(CASE WHEN rate IS NULL THEN value END) AS missing_rate
+FROM j GROUP BY month, status
+"""

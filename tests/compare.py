@@ -19,6 +19,7 @@ TABLES = [
     "notes",
     "deals_published",
     "deal_versions",
+    "exchange_rates",
     "api_pages",
 ]
 
