@@ -17,20 +17,13 @@ from struct import pack
 
 import ahocorasick
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from dealflow.llm.tokens import KEPT_WORDS, PieceEncoder, Recent, words_of
+from dealflow.llm.tokens import KEPT_WORDS, PieceEncoder, Recent, byte_letters, word_finder
 from dealflow.llm.texts import default_vocabulary, id_and_text, map_batches, read_documents
 
 END = "</w>"
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = (b for b in range(256) if b not in plain)
-    return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
-
 
 class WordBpe:
     """Encoder and decoder of a vocabulary file whose tokens mark the ends of words."""
@@ -42,7 +35,7 @@ class WordBpe:
         self.letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.marker = re.compile("|".join(map(re.escape, self.special))) if self.special else None
-        self.word = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words_of = word_finder(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.texts = {n: token for token, n in vocab.items()} | {n: t for t, n in self.special.items()}
         ids = {self._symbols(token): n for token, n in vocab.items()}
         # Ids of two neighbours, as one number, to the rank of their merge; each token to its two parts.
@@ -136,7 +129,7 @@ class WordBpe:
 
     def _plain_ids(self, text: str) -> bytes:
         ids = b""
-        for word in words_of(text, self.word):
+        for word in self.words_of(text):
             known = self.words[word]
             if known is None:
                 known = self._word_ids(word)

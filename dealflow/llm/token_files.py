@@ -57,10 +57,12 @@ class RangeCoder:
         self.share = shares.astype(np.uint64)
         self.first = (np.cumsum(shares) - shares).astype(np.uint64)
         self.at = np.repeat(np.arange(len(ids), dtype=np.uint32), shares)
+        self.symbol = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)  # by id; vocabularies number from 0
+        self.symbol[ids] = np.arange(len(ids))
 
     def encode(self, tokens: np.ndarray) -> tuple[bytes, bytes]:
         """The lanes' last states and the words they gave off, in the order a decoder reads them."""
-        symbols = np.searchsorted(self.ids, tokens)
+        symbols = self.symbol[tokens]
         states = np.full(LANES, _LOW)
         words = []
         bits, top = np.uint64(SHARE_BITS), np.uint64(63 - SHARE_BITS)

@@ -46,11 +46,27 @@ class Recent(dict):
         self[key] = value
 
 
-def words_of(piece: str, pattern: regex.Pattern) -> list[str]:
-    """The words the vocabulary encodes one by one, in lower case and composed form."""
-    if not piece.isascii():
-        return pattern.findall("".join([c.lower() for c in unicodedata.normalize("NFC", piece)]))
-    return pattern.findall(piece.lower())
+def byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+def word_finder(pattern: str) -> Callable[[str], list[str]]:
+    """Finds the words that a vocabulary encodes one by one, in lower case and composed form.
+
+    ``pattern`` is the vocabulary's own. Plain ASCII, which is most text, needs no Unicode classes.
+    """
+    full = regex.compile(pattern)
+    plain = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)
+
+    def words_of(piece: str) -> list[str]:
+        if piece.isascii():
+            return plain.findall(piece.lower())
+        return full.findall("".join([c.lower() for c in unicodedata.normalize("NFC", piece)]))
+
+    return words_of
 
 
 class PieceEncoder:
@@ -83,25 +99,31 @@ def library_encoder(path: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    words = regex.compile(json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"])
+    words_of = word_finder(json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"])
+    letters, merge = byte_letters(), tokenizer.model.tokenize
     known = Recent(KEPT_WORDS)
 
-    def ids_of(texts: list[str]) -> list[bytes]:
-        found = (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        return [pack(f"<{len(ids)}I", *ids) for ids in found]
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        # New pieces are mostly known words beside other marks, so only new words reach the library.
-        split = [[p] if "<|" in p else words_of(p, words) for p in pieces]
-        ids = {w: known[w] for found in split for w in found}
-        new = [w for w, i in ids.items() if i is None]
-        for word, value in zip(new, ids_of(new), strict=True):
-            ids[word] = value
-            if len(word) <= LONG_PIECE:
-                known.keep(word, value)
-        return [b"".join([ids[w] for w in found]) for found in split]
-
-    return PieceEncoder(encode)
+    def word_ids(word: str) -> bytes:
+        # The merges alone take half the time that the library needs for a text of one word.
+        plain = word.isascii() and word.isprintable()
+        ids = [t.id for t in merge(word if plain else word.encode().decode("latin-1").translate(letters))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def piece_ids(piece: str) -> bytes:
+        if "<|" in piece:  # may hold a special token
+            ids = tokenizer.encode(piece, add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)
+        found = b""
+        for word in words_of(piece):
+            ids = known[word]
+            if ids is None:
+                ids = word_ids(word)
+                if len(word) <= LONG_PIECE:
+                    known.keep(word, ids)
+            found += ids
+        return found
+
+    return PieceEncoder(lambda pieces: [piece_ids(p) for p in pieces])
 
 
 def ended_encoder(vocabulary: str, end_id: int) -> Callable[[str], bytes]:
