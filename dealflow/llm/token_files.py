@@ -28,8 +28,8 @@ from dealflow.llm.tokens import ended_encoder
 from dealflow.session import fresh_dir, write_and_read
 
 SHARE_BITS = 20  # the shares in the table add up to 2 ** SHARE_BITS
-LANES = 512
-BLOCK_TOKENS = 1 << 16
+LANES = 2048
+BLOCK_TOKENS = 1 << 18
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
