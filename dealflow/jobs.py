@@ -449,12 +449,26 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts(tables)
 
 
-def full_refresh(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Refresh from one run's landed pages (by default the latest run); returns the manifest."""
+def full_refresh(
+    spark: SparkSession, base_dir: str, run_id: str | None = None, target_dir: str | None = None, allow_partial: bool = False
+) -> DataFrame:
+    """Refresh from one run's landed pages (by default the latest run); returns the manifest.
+
+    Name a lasting ``target_dir`` to keep earlier tables in service where the run has gaps;
+    without one the tables go to a new folder.
+    """
     pages = _t(spark, base_dir, "api_pages")
     if run_id is None:
         run_id = _latest_runs(pages, 1)[0]
-    return refresh.full_refresh(pages, run_id, session.fresh_dir(spark, "full_refresh"))
+    return refresh.full_refresh(pages, run_id, target_dir or session.fresh_dir(spark, "full_refresh"), allow_partial)
+
+
+def refresh_all_runs(
+    spark: SparkSession, base_dir: str, target_dir: str | None = None, allow_partial: bool = False
+) -> DataFrame:
+    """Publish every landed run in turn into one target; returns the tables in service after each run."""
+    target = target_dir or session.fresh_dir(spark, "refresh_all_runs")
+    return refresh.refresh_all_runs(_t(spark, base_dir, "api_pages"), target, allow_partial)
 
 
 def upsert_deal_records(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:

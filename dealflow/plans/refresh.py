@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
 from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_COLUMNS, named_scorecard, sort_scorecard
-from dealflow.sinks.snapshots import overwrite_snapshot, publish_text, stringify, table_row_counts
+from dealflow.sinks.published import Publication, read_manifest
+from dealflow.sinks.snapshots import overwrite_snapshot, stringify, table_row_counts
 from dealflow.sources.pages import extraction_status
 from dealflow.sources.records import load_entities
 from dealflow.sources.tables import ENTITY_TABLES, ENTITY_TIME_COLUMNS
@@ -20,7 +21,6 @@ from dealflow.operators.versions import latest_version_any
 
 # Columns of the published deal snapshot kept by hand in the spreadsheet.
 HAND_KEPT_COLUMNS = ["comment", "forecast_category", "reviewed_by"]
-MANAGED_DEAL_COLUMNS = ["id", "title", "status", "value", "currency", "org_id", "owner_id", "add_time", "close_time"]
 
 # Columns of the text export of deals, in order.
 DEAL_EXPORT_COLUMNS = [
@@ -85,44 +85,57 @@ def export_deals_text(deals: DataFrame) -> DataFrame:
     return stringify(typed.select(*DEAL_EXPORT_COLUMNS))
 
 
-def full_refresh(pages: DataFrame, run_id: str, target_dir: str) -> DataFrame:
-    """Turn one run's landed pages into six entity snapshots, the scorecard, text exports and a manifest.
-
-    Only entities whose extraction is ``complete`` replace their snapshot under
-    ``target_dir``; others keep the earlier one. The scorecard is computed and
-    published only when deals, activities, organizations and users are all
-    complete. The manifest is written last, so its presence marks a finished run.
-    """
+def _publish_run(pages: DataFrame, run_id: str, target_dir: str, allow_partial: bool) -> DataFrame:
     run_pages = pages.where(F.col("run_id") == run_id)
     status = {r["entity"]: r["status"] for r in extraction_status(run_pages).collect()}
-    manifest = []
-    typed = {}
+    out = Publication(pages.sparkSession, target_dir, run_id)
     loaded = load_entities(run_pages, tuple(ENTITY_TABLES))
+    typed = {}
     for entity in ENTITY_TABLES:
-        st = status.get(entity, "incomplete")
-        published = st == "complete"
-        count = 0
-        if published:
-            table = overwrite_snapshot(loaded[entity], f"{target_dir}/snapshots/{entity}")
-            typed[entity] = table
-            count = table.count()
-            publish_text(table, f"{target_dir}/text/{entity}")
-        manifest.append((run_id, entity, st, published, count))
-    needed = ("deals", "activities", "organizations", "users")
-    sc_status = "complete" if all(status.get(e) == "complete" for e in needed) else "skipped"
-    sc_count = 0
-    if sc_status == "complete":
-        named = named_scorecard(typed["organizations"], typed["activities"], typed["deals"], typed["users"])
-        scorecard = overwrite_snapshot(named, f"{target_dir}/snapshots/scorecard")
-        sc_count = scorecard.count()
+        found = status.get(entity, "incomplete")
+        if found == "complete" or allow_partial:
+            typed[entity] = out.write(entity, found, loaded[entity])
+            out.write_text(entity, typed[entity])
+        else:
+            out.keep(entity, found)
+    needed = ("organizations", "activities", "deals", "users")
+    found = "complete" if all(status.get(e) == "complete" for e in needed) else "skipped"
+    if found == "complete" or allow_partial:
+        counted = out.write("scorecard", found, named_scorecard(*(typed[e] for e in needed)))
         # Sorted by range partitions: part files in name order hold the rows in published order.
-        publish_text(sort_scorecard(scorecard).select(*SCORECARD_COLUMNS), f"{target_dir}/text/scorecard")
-    manifest.append((run_id, "scorecard", sc_status, sc_status == "complete", sc_count))
+        out.write_text("scorecard", sort_scorecard(counted).select(*SCORECARD_COLUMNS))
+    else:
+        out.keep("scorecard", found)
+    return out.finish()
+
+
+def full_refresh(pages: DataFrame, run_id: str, target_dir: str, allow_partial: bool = False) -> DataFrame:
+    """Turn one run's landed pages into six entity snapshots, the scorecard, text exports and a manifest.
+
+    Only entities whose extraction is ``complete`` replace their snapshot under
+    ``target_dir``; others keep the earlier one. The scorecard is replaced only when
+    deals, activities, organizations and users are all complete. ``allow_partial``
+    publishes every table with whatever the run reached. New tables enter service
+    together when the manifest is written, which comes last.
+    """
+    done = _publish_run(pages, run_id, target_dir, allow_partial)
+    return done.select("run_id", "table_name", "status", "published", "row_count")
+
+
+def refresh_all_runs(pages: DataFrame, target_dir: str, allow_partial: bool = False) -> DataFrame:
+    """Publish every run in turn, oldest first, into one target; returns what was in service after each.
+
+    Runs that the target's manifest already lists are not repeated, so a stopped
+    refresh goes on where it was.
+    """
     spark = pages.sparkSession
-    out = spark.createDataFrame(
-        manifest, "run_id string, table_name string, status string, published boolean, row_count bigint"
-    )
-    return overwrite_snapshot(out, f"{target_dir}/manifest/{run_id}")
+    begun = pages.groupBy("run_id").agg(F.min("fetched_at").alias("begun"))
+    finished = read_manifest(spark, target_dir).select("run_id").distinct()
+    # Each run needs the outcome of the one before it, so only their names pass here, one by one.
+    for row in begun.join(finished, "run_id", "left_anti").orderBy("begun", "run_id").toLocalIterator():
+        _publish_run(pages, row["run_id"], target_dir, allow_partial)
+    columns = ["run_id", "table_name", "status", "published", "served_run_id", "served_rows"]
+    return read_manifest(spark, target_dir).select(*columns)
 
 
 # DuckDB SQL of the refresh manifest's row counts, used to check the Spark plan.

@@ -9,11 +9,14 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import glob
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealflow.plans import refresh
 from dealflow.sinks import snapshots as K
+from dealflow.sinks.published import served_table
 
 
 def test_shorter_snapshot_leaves_no_stale_rows(spark, scratch):
@@ -85,27 +88,64 @@ def _page(run, entity, no, token, data, extra=""):
     return (run, entity, no, token, body, dt.datetime(2026, 1, 1))
 
 
-def test_full_refresh_keeps_old_snapshot_of_failed_entity(spark, scratch):
-    rows = [
-        _page("r1", "deals", 0, None, [{"id": 1, "org_id": 5, "owner_id": 7, "status": "won",
-                                         "add_time": "2024-01-01T00:00:00Z", "close_time": "2024-02-01T00:00:00Z"}]),
-        _page("r1", "organizations", 0, None, [{"id": 5, "name": "Acme"}]),
-        _page("r1", "activities", 0, None, [{"id": 3, "org_id": 5, "owner_id": 7, "done": True, "due_date": "2024-01-05"}]),
-        _page("r1", "users", 0, "0", [{"id": 7, "name": "Ana"}]),
-        _page("r1", "leads", 0, "0", []),
-        ("r1", "notes", 0, "0", '{"success":false,"error":"boom"}', dt.datetime(2026, 1, 1)),
+PAGES = "run_id string, entity string, page_no bigint, request_token string, body string, fetched_at timestamp"
+
+
+def _run(run, notes, deals=1):
+    # Pages made up for the test.
+    deal = {"org_id": 5, "owner_id": 7, "status": "won", "add_time": "2024-01-01T00:00:00Z", "close_time": "2024-02-01T00:00:00Z"}
+    return [
+        _page(run, "deals", 0, None, [{"id": n, **deal} for n in range(deals)]),
+        _page(run, "organizations", 0, None, [{"id": 5, "name": "Acme"}]),
+        _page(run, "activities", 0, None, [{"id": 3, "org_id": 5, "owner_id": 7, "done": True, "due_date": "2024-01-05"}]),
+        _page(run, "users", 0, "0", [{"id": 7, "name": "Ana"}]),
+        _page(run, "leads", 0, "0", []),
+        _page(run, "notes", 0, "0", notes) if notes is not None else (run, "notes", 0, "0", '{"success":false,"error":"boom"}', dt.datetime(2026, 1, 1)),
     ]
-    pages = spark.createDataFrame(rows, "run_id string, entity string, page_no bigint, request_token string, body string, fetched_at timestamp")
-    target = f"{scratch}/out"
-    K.overwrite_snapshot(spark.createDataFrame([(42,)], "id bigint"), f"{target}/snapshots/notes")
-    manifest = {r["table_name"]: r for r in refresh.full_refresh(pages, "r1", target).collect()}
-    assert manifest["notes"]["status"] == "failed" and manifest["notes"]["published"] is False
-    assert [r[0] for r in spark.read.parquet(f"{target}/snapshots/notes").collect()] == [42]
-    assert manifest["leads"]["published"] is True and manifest["leads"]["row_count"] == 0
-    assert _read_csv(f"{target}/text/leads") == [[K.EMPTY_CELL]]
-    assert manifest["scorecard"]["status"] == "complete" and manifest["scorecard"]["row_count"] == 2
-    text = _read_csv(f"{target}/text/scorecard")
-    assert text[1][:5] == ["2024-01-01 00:00:00", "5", "Acme", "7", "Ana"]
+
+
+def test_full_refresh_keeps_serving_the_table_of_an_earlier_run(spark, scratch):
+    pages = spark.createDataFrame(_run("r1", [{"id": 42}]) + _run("r2", None, deals=2), PAGES)
+    target = f"{scratch}/lasting"
+    first = {r["table_name"]: r for r in refresh.full_refresh(pages, "r1", target).collect()}
+    assert all(r["published"] for r in first.values()) and first["leads"]["row_count"] == 0
+    assert first["scorecard"]["status"] == "complete" and first["scorecard"]["row_count"] == 2
+    [text] = os.listdir(f"{target}/text/scorecard")
+    assert _read_csv(f"{target}/text/scorecard/{text}")[1][:5] == ["2024-01-01 00:00:00", "5", "Acme", "7", "Ana"]
+    [text] = os.listdir(f"{target}/text/leads")
+    assert _read_csv(f"{target}/text/leads/{text}") == [[K.EMPTY_CELL]]
+
+    second = {r["table_name"]: r for r in refresh.full_refresh(pages, "r2", target).collect()}
+    assert second["notes"]["status"] == "failed" and second["notes"]["published"] is False
+    assert [r["id"] for r in served_table(spark, target, "notes").collect()] == [42]
+    assert served_table(spark, target, "deals").count() == 2
+
+
+def test_a_refresh_that_stops_halfway_loses_nothing_and_goes_on(spark, scratch, monkeypatch):
+    rows = _run("r1", [{"id": 42}]) + _run("r2", None, deals=2)
+    pages = spark.createDataFrame(rows, PAGES)
+    target = f"{scratch}/stopped"
+    refresh.refresh_all_runs(pages.where("run_id = 'r1'"), target)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(refresh, "named_scorecard", stop)
+        refresh.refresh_all_runs(pages, target)
+    assert served_table(spark, target, "deals").count() == 1
+    resumed = sorted(refresh.refresh_all_runs(pages, target).collect())
+    assert resumed == sorted(refresh.refresh_all_runs(pages, f"{scratch}/whole").collect())
+    served = {(r["run_id"], r["table_name"]): tuple(r[3:]) for r in resumed}
+    assert served["r2", "notes"] == (False, "r1", 1) and served["r2", "deals"] == (True, "r2", 2)
+
+
+def test_partial_tables_are_published_on_demand(spark, scratch):
+    pages = spark.createDataFrame(_run("r1", None)[3:], PAGES)
+    assert not served_table(spark, f"{scratch}/partial", "notes")
+    found = {r["table_name"]: tuple(r[2:]) for r in refresh.full_refresh(pages, "r1", f"{scratch}/partial", allow_partial=True).collect()}
+    assert found["notes"] == ("failed", True, 0) and found["deals"] == ("incomplete", True, 0)
+    assert found["scorecard"] == ("skipped", True, 0) and found["users"] == ("complete", True, 1)
 
 
 def test_export_deals_text(spark):
