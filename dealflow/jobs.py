@@ -257,6 +257,11 @@ def deal_stage_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return deal_history.deal_stage_transitions(_t(spark, base_dir, "deals"), _t(spark, base_dir, "deal_versions"))
 
 
+def open_pipeline_by_month_end(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    deals, earlier = _t(spark, base_dir, "deals"), _t(spark, base_dir, "deal_versions")
+    return deal_history.open_pipeline_by_month_end(deals, earlier, as_of or extraction_date(spark, base_dir))
+
+
 def deal_outcome_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring.deal_outcome_scoring(_t(spark, base_dir, "deals"), _t(spark, base_dir, "activities"))
 

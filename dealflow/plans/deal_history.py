@@ -6,18 +6,24 @@ version may stand in both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.timestamps import coerce_timestamps, utc_time_sql
+from dealflow.functions.timestamps import coerce_timestamps, midnight, month_start, utc_time_sql
+from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 
 VERSION_COLUMNS = ["pipeline_id", "stage_id", "status", "owner_id", "value", "currency"]
 
 
+def _stacked(deals: DataFrame, earlier: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of both tables: ``id``, ``update_time`` as UTC time and ``columns``."""
+    both = [coerce_timestamps(t.select("id", "update_time", *columns), ["update_time"]) for t in (deals, earlier)]
+    return both[0].unionByName(both[1])
+
+
 def _all_versions(deals: DataFrame, earlier: DataFrame, columns: list[str]) -> DataFrame:
     """The different versions in both tables, by ``id``, ``update_time`` as UTC time and ``columns``."""
-    both = [coerce_timestamps(t.select("id", "update_time", *columns), ["update_time"]) for t in (deals, earlier)]
-    return both[0].unionByName(both[1]).distinct()
+    return _stacked(deals, earlier, columns).distinct()
 
 
 def deal_version_history(deals: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -56,6 +62,26 @@ def deal_stage_transitions(deals: DataFrame, earlier: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("moves"), F.median(days).alias("median_days"))
 
 
+def open_pipeline_by_month_end(deals: DataFrame, earlier: DataFrame, as_of: str | Column) -> DataFrame:
+    """Deals open at the end of each month up to that of ``as_of``, and their value, per stage and currency.
+
+    A deal keeps the state of its last version of a month until a month with a newer one.
+    Each state is spread over its months only after this, and summed before rows are moved.
+    """
+    columns = ["status", "pipeline_id", "stage_id", "currency", "value"]
+    versions = _stacked(deals, earlier, columns).where(F.col("update_time").isNotNull())
+    last = F.max(F.struct("update_time", *columns)).alias("state")
+    states = versions.groupBy("id", month_start("update_time").alias("since")).agg(last)
+    newer = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+    month = F.expr("INTERVAL 1 MONTH")
+    until = F.least(newer - month, month_start(midnight(as_of)))
+    spans = states.withColumn("until", until).where((F.col("state.status") == "open") & (F.col("since") <= F.col("until")))
+    months = spans.select(F.explode(F.sequence("since", "until", month)).alias("month"), "state")
+    return months.groupBy("month", "state.pipeline_id", "state.stage_id", "state.currency").agg(
+        F.count(F.lit(1)).alias("deals"), F.coalesce(F.sum("state.value"), F.lit(0.0)).alias("total_value")
+    )
+
+
 # DuckDB SQL stating what the reports above return, used to check the Spark plans.
 def _versions_sql(columns: str) -> str:
     return " UNION ".join(
@@ -85,3 +111,16 @@ SELECT bp AS from_pipeline_id, bs AS from_stage_id, pipeline_id AS to_pipeline_i
        count(*) AS moves, median((epoch_us(moment) - epoch_us(since)) / 86400000000.0) AS median_days
 FROM s WHERE enters AND bn IS NOT NULL GROUP BY ALL
 """
+
+# Every month meets every version before its end; the newest of each deal counts.
+OPEN_PIPELINE_BY_MONTH_END_SQL = f"""
+WITH v AS (SELECT * FROM ({_versions_sql("status, pipeline_id, stage_id, currency, value")}) u WHERE moment IS NOT NULL),
+m AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(moment))::timestamp FROM v),
+                                    date_trunc('month', {EXTRACTION_DATE_SQL})::timestamp, INTERVAL 1 MONTH)) AS month),
+s AS (SELECT m.month, v.*, row_number() OVER (
+               PARTITION BY m.month, v.id ORDER BY moment DESC, status DESC NULLS LAST, pipeline_id DESC NULLS LAST,
+               stage_id DESC NULLS LAST, currency DESC NULLS LAST, value DESC NULLS LAST) AS n
+      FROM m JOIN v ON v.moment < m.month + INTERVAL 1 MONTH)
+SELECT month, pipeline_id, stage_id, currency, count(*) AS deals, coalesce(sum(value), 0)::double AS total_value
+FROM s WHERE n = 1 AND status = 'open' GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ repeats of a record in a run stay visible.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +55,12 @@ def _str(name: str) -> Column:
 
 def entity_fields(entity: str) -> list[Column]:
     """Typed columns of ``entity``, read from its records."""
-    return _entity_fields()[entity]
+    return _entity_fields()[entity]()
 
 
-def _entity_fields() -> dict[str, list[Column]]:
+def _entity_fields() -> dict[str, Callable[[], list[Column]]]:
     return {
-        "deals": [
+        "deals": lambda: [
             _long("id", True),
             _str("title"),
             _str("status"),
@@ -72,7 +73,7 @@ def _entity_fields() -> dict[str, list[Column]]:
             _time("close_time"),
             _long("products_count", True),
         ],
-        "activities": [
+        "activities": lambda: [
             _long("id", True),
             _str("type"),
             _str("subject"),
@@ -84,7 +85,7 @@ def _entity_fields() -> dict[str, list[Column]]:
             _time("add_time"),
             _time("update_time"),
         ],
-        "organizations": [
+        "organizations": lambda: [
             _long("id"),
             _str("name"),
             _long("owner_id", True),
@@ -96,13 +97,13 @@ def _entity_fields() -> dict[str, list[Column]]:
             _time("add_time"),
             _time("update_time"),
         ],
-        "users": [
+        "users": lambda: [
             _long("id"),
             _str("name"),
             json_boolean(_rec(), "$.active_flag").alias("active_flag"),
             _time("created"),
         ],
-        "leads": [
+        "leads": lambda: [
             _str("id"),
             _str("title"),
             _long("owner_id"),
@@ -116,7 +117,7 @@ def _entity_fields() -> dict[str, list[Column]]:
             _time("add_time"),
             _time("update_time"),
         ],
-        "notes": [
+        "notes": lambda: [
             _long("id"),
             _str("content"),
             _long("deal_id"),
