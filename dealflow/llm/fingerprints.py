@@ -9,6 +9,7 @@ bits share one 64-bit sum, and an aggregate keyed by document adds them up.
 from __future__ import annotations
 
 from itertools import combinations
+from math import acos, ceil, pi, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,23 @@ from dealflow.llm.texts import id_and_text, let, read_documents
 from dealflow.session import fresh_dir, write_and_read
 
 BITS = 128
-RADIUS = 3
-BLOCKS = 5
+#: Texts that share this much of their runs of five words (Jaccard) are to be found as near.
+LIKENESS = 0.8
+
+
+def radius_for(likeness: float) -> int:
+    """How many bits two texts as alike as ``likeness`` differ in at most, but for about one pair in fifty.
+
+    A changed word changes five runs of five words and two pairs of words. The share of
+    changed pairs gives the angle between the texts, and that the chance of each bit to differ.
+    """
+    pairs = (1 - likeness) / (1 + likeness) * 2 / 5
+    chance = acos(1 - pairs) / pi
+    return ceil(BITS * chance + 2.1 * sqrt(BITS * chance * (1 - chance)))
+
+
+RADIUS = radius_for(LIKENESS)
+BLOCKS = 7
 _LANES = 0x100000001  # bits i and i + 32 of a hash, as two counters in one long
 _FIRST = -(1 << 63)
 
@@ -69,36 +85,54 @@ def likeness(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     return 1 - _distance(a, b) / F.lit(float(BITS))
 
 
-def _tables(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """One row per fingerprint and permuted table, keyed by the blocks that lead there."""
-    binary = F.concat(*(F.lpad(F.bin(c), 64, "0") for c in ("low", "high")))
-    size = -(-BITS // blocks)
-    keys = [
-        F.struct(
-            F.lit(n).alias("table"),
-            F.xxhash64(*(F.substring("binary", b * size + 1, size) for b in chosen)).alias("key"),
-        )
-        for n, chosen in enumerate(combinations(range(blocks), blocks - radius))
-    ]
-    rows = prints.withColumn("binary", binary).withColumn("at", F.explode(F.array(*keys)))
-    return rows.select("at.table", "at.key", *prints.columns)
+def _bounds(blocks: int) -> list[tuple[int, int]]:
+    """The first bit of each block of a fingerprint and the bit after its last."""
+    return [(BITS * n // blocks, BITS * (n + 1) // blocks) for n in range(blocks)]
+
+
+def _block(halves: tuple[Column, Column], start: int, end: int) -> Column:
+    """The bits from ``start`` to ``end`` as a number; ``low`` holds the first 64."""
+    low, high = halves
+    if end <= 64:
+        bits = F.shiftrightunsigned(low, start)
+    elif start >= 64:
+        bits = F.shiftrightunsigned(high, start - 64)
+    else:
+        bits = F.shiftrightunsigned(low, start).bitwiseOR(F.shiftleft(high, 64 - start))
+    return bits.bitwiseAND(F.lit((1 << end - start) - 1).cast("long"))
+
+
+def _tables(prints: DataFrame, flips: int, blocks: int) -> DataFrame:
+    """One row per fingerprint, block and way to flip up to ``flips`` bits of that block."""
+    halves = F.col("low"), F.col("high")
+
+    def keys(start: int, end: int) -> Column:
+        masks = [sum(1 << bit for bit in chosen) for n in range(flips + 1) for chosen in combinations(range(end - start), n)]
+        return let(_block(halves, start, end), lambda block: F.transform(F.lit(masks), lambda mask: block.bitwiseXOR(mask.cast("long"))))
+
+    found = F.array(*(keys(*bounds) for bounds in _bounds(blocks)))
+    each = prints.select(*prints.columns, F.posexplode(found).alias("table", "keys"))
+    return each.select("table", F.explode("keys").alias("key"), *prints.columns)
 
 
 def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """For each distinct fingerprint of ``queries``: ``near``, the rows of ``prints`` within ``radius`` bits.
 
-    Two fingerprints that differ in at most ``radius`` bits agree on ``blocks - radius``
-    whole blocks, so they meet in one of the permuted tables; no match is missed. Equal
-    fingerprints are counted first and searched once, so copies make no pairs.
+    Two fingerprints that differ in at most ``radius`` bits differ in at most
+    ``radius // blocks`` bits of some block. Each block of a query is looked up with every
+    choice of so many bits flipped, so no match is missed. A pair counts in the first block
+    that is close enough, hence once. Equal fingerprints are counted first and searched
+    once, so copies make no pairs.
     """
-    held = _tables(prints.groupBy("low", "high").agg(F.count("*").alias("copies")), radius, blocks)
-    asked = _tables(queries.select("low", "high").distinct(), radius, blocks).select(
-        "table", "key", F.col("low").alias("q_low"), F.col("high").alias("q_high")
-    )
-    close = _distance((F.col("low"), F.col("high")), (F.col("q_low"), F.col("q_high"))) <= radius
-    found = asked.join(held, ["table", "key"]).where(close)
-    pairs = found.groupBy("q_low", "q_high", "low", "high").agg(F.first("copies").alias("copies"))
-    return pairs.groupBy(F.col("q_low").alias("low"), F.col("q_high").alias("high")).agg(F.sum("copies").alias("near"))
+    flips = radius // blocks
+    held = _tables(prints.groupBy("low", "high").agg(F.count("*").alias("copies")), 0, blocks)
+    asked = _tables(queries.select("low", "high").distinct(), flips, blocks).withColumnsRenamed({"low": "q_low", "high": "q_high"})
+    differ = F.col("low").bitwiseXOR(F.col("q_low")), F.col("high").bitwiseXOR(F.col("q_high"))
+    first = F.coalesce(*(F.when(F.bit_count(_block(differ, *bounds)) <= flips, F.lit(n)) for n, bounds in enumerate(_bounds(blocks))))
+    close = (F.bit_count(differ[0]) + F.bit_count(differ[1]) <= radius) & (first == F.col("table"))
+    # Planned from their few queries, the many rows of ``asked`` would look small enough to broadcast.
+    found = asked.hint("merge").join(held, ["table", "key"]).where(close)
+    return found.groupBy(F.col("q_low").alias("low"), F.col("q_high").alias("high")).agg(F.sum("copies").alias("near"))
 
 
 def _starts(places: DataFrame, pieces: int) -> list[int]:
@@ -160,7 +194,7 @@ def fingerprint_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint, its edited text's, and how alike it is to that and to the next document.
 
     The edited text has the last half of the code points replaced by the start of the next
-    document. ``near`` counts the documents within three bits, for every id that 20 divides.
+    document. ``near`` counts the documents within ``RADIUS`` bits, for every id that 20 divides.
     """
     chars = F.length("text")
     half = F.floor(chars / 2).cast("int")

@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import pytest
 
-from dealflow.llm.fingerprints import count_near, fingerprint_report, simhash
+from dealflow.llm.fingerprints import RADIUS, count_near, fingerprint_report, simhash
 from dealflow.llm.line_rules import apply_rules, frequent_lines, line_rules_report, measure, without_frequent_lines
 from dealflow.llm.repeated_spans import repeated_spans, repeated_spans_report, without_repeated_spans
 from dealflow.llm.sharding import assign_shards
@@ -123,17 +123,28 @@ def test_fingerprints(spark, make_docs, odd_rows, tmp_path):
     assert only["near_next"] == 1.0
 
 
-def test_near_fingerprints_match_brute_force(spark):
+@pytest.mark.parametrize("radius", [3, RADIUS])
+def test_near_fingerprints_match_brute_force(spark, radius):
     texts = [(i, " ".join(prose(i % 7, 400).split()[: 400 - i // 7])) for i in range(70)]
     prints = simhash(spark.createDataFrame(texts, "id long, text string"), ["id"])
     rows = prints.collect()
     whole = {r["id"]: (r["low"] % 2**64) | (r["high"] % 2**64) << 64 for r in rows}
-    found = {(r["low"], r["high"]): r["near"] for r in count_near(prints, prints).collect()}
+    found = {(r["low"], r["high"]): r["near"] for r in count_near(prints, prints, radius).collect()}
     for r in rows:
-        assert found[r["low"], r["high"]] == sum((whole[r["id"]] ^ w).bit_count() <= 3 for w in whole.values())
+        assert found[r["low"], r["high"]] == sum((whole[r["id"]] ^ w).bit_count() <= radius for w in whole.values())
     assert max(found.values()) > 1
 
 
+def test_edited_texts_are_near(spark):
+    # Every 50th word is replaced, which leaves four fifths of the runs of five words in common.
+    texts = [(i, prose(i, 300).split()) for i in range(200)]
+    edited = [(i, [f"new{n}" if n % 50 == 25 else w for n, w in enumerate(words)]) for i, words in texts]
+    first, second = (
+        simhash(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "id long, text string"), ["id"]) for rows in (texts, edited)
+    )
+    assert count_near(second, first).agg({"near": "sum"}).first()[0] >= 190
+
+
 @pytest.mark.parametrize("limit", [500, 20_000, 10**9])
 def test_shards_fit_and_split_only_when_needed(make_docs, odd_rows, limit):
     # A third of the rows are one repeated row.
