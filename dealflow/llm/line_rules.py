@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from dealflow.llm.texts import SPACES, let, read_documents
 from dealflow.session import fresh_dir, write_and_read
 
-#: A line is frequent on a host if at least so many of its texts hold it ...
+#: A line is frequent on a host if at least so many of its texts hold it, however many texts the host has.
 LEAST_TEXTS = 10
-#: ... and at least this share of them.
-LEAST_SHARE = 0.02
 #: A document is depleted if frequent lines leave less than this share of its characters.
 LEAST_LEFT = 0.3
 SYMBOLS = "#*$%&|<>"
@@ -87,17 +85,11 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(measured: DataFrame, least_texts: int = LEAST_TEXTS, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The hashes of lines that are frequent on their host.
-
-    A host has at most ``1 / least_share`` times the lines of an average text of them.
-    """
+def frequent_lines(measured: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
+    """The hashes of lines that at least ``least_texts`` different texts of their host hold."""
     texts = measured.select("source", "text_hash", "lines.hash").groupBy("source", "text_hash").agg(F.first("hash").alias("hashes"))
-    hosts = texts.groupBy("source").agg(F.count("*").alias("texts"))
-    held = texts.select("source", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("source", "hash").agg(F.count("*").alias("n"))
-    often = held.where(F.col("n") >= least_texts).withColumnRenamed("source", "host")
-    many = often.join(hosts, F.col("host").eqNullSafe(F.col("source"))).where(F.col("n") >= least_share * F.col("texts"))
-    return many.select("hash")
+    held = texts.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
+    return held.where(F.col("n") >= least_texts).select("hash")
 
 
 def without_frequent_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -105,6 +105,14 @@ def test_frequent_lines_deplete_documents(make_docs):
     assert left[0] == prose(0, 4) and left[200] == prose(999, 90)
 
 
+def test_lines_are_frequent_on_hosts_of_any_size(make_docs):
+    menu = "\n".join(prose(n, 12).replace("\n", " ") for n in range(900, 912))
+    rows = [(2 * i, f"{menu}\n{prose(i, 4)}") for i in range(12)] + [(2 * i, prose(i, 60)) for i in range(12, 1200)]
+    found = {r["doc_id"]: r for r in apply_rules(make_docs(rows)).collect()}
+    assert not any(found[2 * i]["base_failed"] or found[2 * i]["kept"] for i in range(12))
+    assert all(found[i]["kept"] for i, _ in rows[12:])
+
+
 def test_fingerprints(spark, make_docs, odd_rows, tmp_path):
     rows = [r for r in odd_rows if r[0] is not None and r[0] != 12] + [(100 + i, prose(i, 300)) for i in range(60)]
     make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
