@@ -363,7 +363,8 @@ def page_fetch_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_source.page_fetch_timeline(_t(spark, base_dir, "api_pages"))
 
 
-def records_to_table(spark: SparkSession, base_dir: str, entity: str = "deals") -> DataFrame:
+def records_to_table(spark: SparkSession, base_dir: str, entity: str | None = None) -> DataFrame:
+    """The reached records of all entities, or of one, as columns."""
     return records.entity_records_table(_t(spark, base_dir, "api_pages"), entity)
 
 

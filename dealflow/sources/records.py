@@ -29,6 +29,7 @@ from dealflow.functions.timestamps import parse_utc_timestamp, utc_time_sql
 from dealflow.sources.pages import (
     CURSOR_ENTITIES,
     OFFSET_ENTITIES,
+    PAGE_KEY,
     SCAN_CURSOR_PAGES_SQL,
     SCAN_OFFSET_PAGES_SQL,
     record_variants,
@@ -193,9 +194,13 @@ def records_to_table(records: DataFrame, col: str = "rec", schema: str | None =
     return typed.select(*keep, "_fields.*")
 
 
-def entity_records_table(pages: DataFrame, entity: str) -> DataFrame:
-    """Every reached record of ``entity`` as columns, keyed by run, page and position."""
-    return records_to_table(_entity_records(pages, entity).select(*POSITION, "rec"))
+def entity_records_table(pages: DataFrame, entity: str | None = None) -> DataFrame:
+    """Every reached record as columns, keyed by run, entity, page and position.
+
+    The columns are the union of the keys of all entities, or of ``entity`` alone if one is named.
+    """
+    recs = _entity_records(pages, entity) if entity else record_variants(pages, CURSOR_ENTITIES + OFFSET_ENTITIES)
+    return records_to_table(recs.select(*PAGE_KEY, "record_no", "rec"))
 
 
 # DuckDB SQL of the typed entity tables, used to check the Spark plans. Each

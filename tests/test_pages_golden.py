@@ -119,6 +119,17 @@ def test_records_to_table_unions_keys(spark):
     assert rows[2]["b"]["c"] == 1 and rows[1]["b"] is None
 
 
+def test_records_of_all_entities_share_a_table(spark):
+    # Made-up records, one page per entity.
+    bodies = {e: f'{{"success":true,"data":[{{"id":{n},"of_{e}":"x"}}]}}' for n, e in enumerate(P.CURSOR_ENTITIES + P.OFFSET_ENTITIES)}
+    rows = [("r", e, 0, "0" if e in P.OFFSET_ENTITIES else None, body) for e, body in bodies.items()]
+    pages = spark.createDataFrame(rows, "run_id string, entity string, page_no bigint, request_token string, body string")
+    table = R.entity_records_table(pages).collect()
+    assert {r["entity"]: r["id"] for r in table} == {e: n for n, e in enumerate(bodies)}
+    assert all(r[f"of_{e}"] == ("x" if r["entity"] == e else None) for r in table for e in bodies)
+    assert [r["entity"] for r in R.entity_records_table(pages, "leads").collect()] == ["leads"]
+
+
 def test_run_diff(spark):
     pages = _pages(spark)
     diff = {r["record_id"]: r["change"] for r in P.run_diff(pages, "error", "clean", "deals").collect()}
