@@ -1,11 +1,11 @@
 """Remove long passages that repeat within and across documents.
 
-Every run of 20 words is an edge of a De Bruijn graph, from its first 19 words to its last.
-An edge that starts earlier in the corpus is a repetition, and neighbouring repeated edges
-of a document compact into one path: the span to remove. Most edges occur once, so they are
-not shuffled at all. Each edge is led by its seed, the run of 10 words within it that hashes
-lowest; equal edges have equal seeds. One shuffle finds the seeds that occur again, and only
-edges led by those are compared, by two independent hashes and their coordinates.
+Every run of 20 words is called an edge. An edge that starts earlier in the corpus is a
+repetition, and the repeated edges of a document together cover the spans to remove. Most
+edges occur once, so they are not shuffled at all. Each edge is led by its seed, the run of 10
+words within it that hashes lowest; equal edges have equal seeds. One shuffle finds the seeds
+that occur again, and only edges led by those are compared, by two independent hashes and
+their coordinates.
 """
 
 from __future__ import annotations
