@@ -14,6 +14,7 @@ size of the corpus, and no table of phrases has to.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -105,7 +106,7 @@ def _by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
 
 def _scan(shard: DataFrame, reached: np.ndarray, scan: int) -> DataFrame:
     """``key`` and ``n`` of the phrases that are being counted in the ``scan``-th scan."""
-    held = shard.sparkSession.sparkContext.broadcast(reached)
+    packed = zlib.compress(reached, 1)
 
     def summed(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         found, n = np.unique(np.concatenate(keys), return_counts=True)
@@ -114,11 +115,12 @@ def _scan(shard: DataFrame, reached: np.ndarray, scan: int) -> DataFrame:
             yield pa.record_batch([pa.array(found[some].view(np.int64)), pa.array(n[some].astype(np.int64))], ["key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since_when = np.frombuffer(zlib.decompress(packed), np.uint8)
         keys, size = [], 0
         for batch in batches:
             for lang, texts in _by_language(batch).items():
                 for data in _stretches(texts):
-                    for _, found, since, _ in Phrases(data, lang, held.value).lengths():
+                    for _, found, since, _ in Phrases(data, lang, since_when).lengths():
                         found = found[since.astype(np.int16) + SHARDS >= scan]
                         keys.append(found)
                         size += len(found)
@@ -173,10 +175,11 @@ def _reached_phrases(spark: SparkSession, texts: DataFrame, threshold: int) -> n
 
 def _named(texts: DataFrame, reached: np.ndarray) -> DataFrame:
     """``lang``, ``phrase``, ``words`` (how many) and ``n`` of phrases at the places that were reached; no words: all of the language."""
-    held = texts.sparkSession.sparkContext.broadcast(reached)
+    packed = zlib.compress(reached, 1)
     names = ["lang", "phrase", "words", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since_when = np.frombuffer(zlib.decompress(packed), np.uint8)
         phrases, counts = {}, defaultdict(int)
 
         def given() -> pa.RecordBatch:
@@ -186,7 +189,7 @@ def _named(texts: DataFrame, reached: np.ndarray) -> DataFrame:
         for batch in batches:
             for lang, texts in _by_language(batch).items():
                 for data in _stretches(texts):
-                    stretch = Phrases(data, lang, held.value)
+                    stretch = Phrases(data, lang, since_when)
                     phrases[lang] = lang, None, 0
                     counts[lang] += len(stretch.words)
                     for length, (at, keys, _, own) in enumerate(stretch.lengths(), 1):
