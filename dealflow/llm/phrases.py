@@ -39,7 +39,9 @@ _NEVER = 255
 #: Texts are worked on in stretches of about so many bytes, cut where a piece ends.
 _STRETCH = 1 << 20
 #: Counted phrases that a task holds before it passes them on.
-_HELD = 1 << 22
+_HELD = 1 << 21
+#: Phrases that a task holds by name.
+_NAMED = 1 << 17
 
 _END_OF_PIECE = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 _SPACE, _END = 1, 2
@@ -48,14 +50,22 @@ _KIND[list(b" \t")] = _SPACE
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = _END
 
 
-def _stretches(texts: list[bytes]) -> Iterator[bytes]:
-    """The texts in lower case, one after another, in stretches that cut no piece."""
-    data, start = b"\n".join(texts).lower(), 0
-    while start < len(data):
-        cut = _END_OF_PIECE.search(data, start + _STRETCH)
-        end = cut.end() if cut else len(data)
-        yield data[start:end]
-        start = end
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Languages and texts in lower case, joined or cut to stretches of like size; no piece is cut."""
+    waiting, sizes = defaultdict(list), defaultdict(int)
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            lang, data, start = lang.as_py(), text.as_py().lower(), 0
+            while len(data) - start > _STRETCH and (cut := _END_OF_PIECE.search(data, start + _STRETCH)):
+                yield lang, data[start : cut.end()]
+                start = cut.end()
+            waiting[lang].append(data[start:])
+            sizes[lang] += len(data) - start
+            if sizes[lang] >= _STRETCH:
+                yield lang, b"\n".join(waiting.pop(lang))
+                del sizes[lang]
+    for lang, texts in waiting.items():
+        yield lang, b"\n".join(texts)
 
 
 class Phrases:
@@ -97,13 +107,6 @@ class Phrases:
         return b" ".join([self.data[s:e] for s, e in zip(self.starts[at : at + length].tolist(), self.ends[at : at + length].tolist(), strict=True)]).decode()
 
 
-def _by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
-    texts = defaultdict(list)
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-        texts[lang].append(text)
-    return texts
-
-
 def _scan(shard: DataFrame, reached: np.ndarray, scan: int) -> DataFrame:
     """``key`` and ``n`` of the phrases that are being counted in the ``scan``-th scan."""
     packed = zlib.compress(reached, 1)
@@ -117,16 +120,14 @@ def _scan(shard: DataFrame, reached: np.ndarray, scan: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since_when = np.frombuffer(zlib.decompress(packed), np.uint8)
         keys, size = [], 0
-        for batch in batches:
-            for lang, texts in _by_language(batch).items():
-                for data in _stretches(texts):
-                    for _, found, since, _ in Phrases(data, lang, since_when).lengths():
-                        found = found[since.astype(np.int16) + SHARDS >= scan]
-                        keys.append(found)
-                        size += len(found)
-                    if size >= _HELD:
-                        yield from summed(keys)
-                        keys, size = [], 0
+        for lang, data in _stretches(batches):
+            for _, found, since, _ in Phrases(data, lang, since_when).lengths():
+                found = found[since.astype(np.int16) + SHARDS >= scan]
+                keys.append(found)
+                size += len(found)
+            if size >= _HELD:
+                yield from summed(keys)
+                keys, size = [], 0
         if keys:
             yield from summed(keys)
 
@@ -186,22 +187,20 @@ def _named(texts: DataFrame, reached: np.ndarray) -> DataFrame:
             columns = [*zip(*(phrases[key] for key in counts), strict=True), list(counts.values())]
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)], names)
 
-        for batch in batches:
-            for lang, texts in _by_language(batch).items():
-                for data in _stretches(texts):
-                    stretch = Phrases(data, lang, since_when)
-                    phrases[lang] = lang, None, 0
-                    counts[lang] += len(stretch.words)
-                    for length, (at, keys, _, own) in enumerate(stretch.lengths(), 1):
-                        frequent = np.flatnonzero(own != _NEVER)
-                        found, first, n = np.unique(keys[frequent], return_index=True, return_counts=True)
-                        for key, where, times in zip(found.tolist(), at[frequent[first]].tolist(), n.tolist(), strict=True):
-                            if key not in phrases:
-                                phrases[key] = lang, stretch.text(where, length), length
-                            counts[key] += times
-                    if len(counts) > _HELD >> 3:
-                        yield given()
-                        phrases, counts = {}, defaultdict(int)
+        for lang, data in _stretches(batches):
+            stretch = Phrases(data, lang, since_when)
+            phrases[lang] = lang, None, 0
+            counts[lang] += len(stretch.words)
+            for length, (at, keys, _, own) in enumerate(stretch.lengths(), 1):
+                frequent = np.flatnonzero(own != _NEVER)
+                found, first, n = np.unique(keys[frequent], return_index=True, return_counts=True)
+                for key, where, times in zip(found.tolist(), at[frequent[first]].tolist(), n.tolist(), strict=True):
+                    if key not in phrases:
+                        phrases[key] = lang, stretch.text(where, length), length
+                    counts[key] += times
+            if len(counts) > _NAMED:
+                yield given()
+                phrases, counts = {}, defaultdict(int)
         if counts:
             yield given()
 
