@@ -29,7 +29,7 @@ from dealflow.session import fresh_dir, write_and_read
 
 THRESHOLD = 100
 LONGEST = 5
-SHARDS = 4
+SHARDS = 2
 MOST = 2000
 #: What a missing language is called.
 NO_LANGUAGE = "und"
@@ -41,7 +41,7 @@ _STRETCH = 1 << 20
 #: Counted phrases that a task holds before it passes them on.
 _HELD = 1 << 21
 #: Phrases that a task holds by name.
-_NAMED = 1 << 17
+_NAMED = 1 << 18
 
 _END_OF_PIECE = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 _SPACE, _END = 1, 2
@@ -177,33 +177,40 @@ def _reached_phrases(spark: SparkSession, texts: DataFrame, threshold: int) -> n
 def _named(texts: DataFrame, reached: np.ndarray) -> DataFrame:
     """``lang``, ``phrase``, ``words`` (how many) and ``n`` of phrases at the places that were reached; no words: all of the language."""
     packed = zlib.compress(reached, 1)
-    names = ["lang", "phrase", "words", "n"]
+    spark, names = texts.sparkSession, ["lang", "phrase", "words", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since_when = np.frombuffer(zlib.decompress(packed), np.uint8)
-        phrases, counts = {}, defaultdict(int)
+        sizes = defaultdict(int)
+        named, known, counts = [], np.zeros(0, np.uint64), []
 
         def given() -> pa.RecordBatch:
-            columns = [*zip(*(phrases[key] for key in counts), strict=True), list(counts.values())]
+            keys = np.array([key for key, *_ in named], np.uint64)
+            order, n = np.argsort(keys), np.zeros(len(keys), np.int64)
+            for found, times in counts:
+                n[order[np.searchsorted(keys, found, sorter=order)]] += times
+            columns = [*([row[c] for row in named] for c in (1, 2, 3)), n]
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)], names)
 
         for lang, data in _stretches(batches):
             stretch = Phrases(data, lang, since_when)
-            phrases[lang] = lang, None, 0
-            counts[lang] += len(stretch.words)
+            sizes[lang] += len(stretch.words)
             for length, (at, keys, _, own) in enumerate(stretch.lengths(), 1):
                 frequent = np.flatnonzero(own != _NEVER)
-                found, first, n = np.unique(keys[frequent], return_index=True, return_counts=True)
-                for key, where, times in zip(found.tolist(), at[frequent[first]].tolist(), n.tolist(), strict=True):
-                    if key not in phrases:
-                        phrases[key] = lang, stretch.text(where, length), length
-                    counts[key] += times
-            if len(counts) > _NAMED:
+                found, first, times = np.unique(keys[frequent], return_index=True, return_counts=True)
+                counts.append((found, times))
+                new = np.flatnonzero(~np.isin(found, known))
+                places = at[frequent[first[new]]]
+                named += [(key, lang, stretch.text(place, length), length) for key, place in zip(found[new].tolist(), places.tolist(), strict=True)]
+                known = np.union1d(known, found[new])
+            if len(known) > _NAMED:
                 yield given()
-                phrases, counts = {}, defaultdict(int)
-        if counts:
-            yield given()
+                named, known, counts = [], known[:0], []
+        yield given()
+        yield pa.record_batch([pa.array(list(sizes), pa.string()), pa.nulls(len(sizes), pa.string()), pa.array([0] * len(sizes), pa.int32()), pa.array(list(sizes.values()), pa.int64())], names)
 
+    # Each task names its phrases once, so a few long tasks per core name the fewest.
+    texts = texts.coalesce(2 * spark.sparkContext.defaultParallelism)
     rows = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, n long")
     return rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
