@@ -31,7 +31,7 @@ PAGE_KEY = ["run_id", "entity", "page_no"]
 RECORD_COLUMNS = ["run_id", "entity", "page_no", "record_no", "record_id", "record"]
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame, *more: str) -> DataFrame:
     body = F.col("body")
     v = F.try_parse_json(body)
     is_object = v.isNotNull() & body.rlike(r"^[ \t\r\n]*[{]")
@@ -39,10 +39,11 @@ def _parsed(pages: DataFrame) -> DataFrame:
         *PAGE_KEY,
         F.col("request_token").cast("string").alias("request_token"),
         F.when(is_object, v).alias("v"),
+        *more,
     )
 
 
-def _envelope(parsed: DataFrame) -> DataFrame:
+def _envelope(parsed: DataFrame, *more: str) -> DataFrame:
     v = F.col("v")
     data = field(v, "$.data")
     record_count = F.when(json_type(data).startswith("ARRAY"), F.size(F.try_variant_get(data, "$", "array<variant>")))
@@ -58,6 +59,7 @@ def _envelope(parsed: DataFrame) -> DataFrame:
             "more_items"
         ),
         json_long(v, "$.additional_data.pagination.next_start").alias("next_start"),
+        *more,
     )
 
 
@@ -84,9 +86,9 @@ def paging_style(entity: Column) -> Column:
     return F.when(entity.isin(*CURSOR_ENTITIES), F.lit("cursor")).when(entity.isin(*OFFSET_ENTITIES), F.lit("offset"))
 
 
-def page_meta(pages: DataFrame) -> DataFrame:
-    """Envelope metadata of each page of a paged entity, with its paging style and next token."""
-    env = _envelope(_parsed(pages)).withColumn("style", paging_style(F.col("entity")))
+def page_meta(pages: DataFrame, *more: str) -> DataFrame:
+    """Envelope metadata of each page of a paged entity, with its paging style, next token and ``more`` columns."""
+    env = _envelope(_parsed(pages, *more), *more).withColumn("style", paging_style(F.col("entity")))
     return env.where(F.col("style").isNotNull()).withColumn("expected_next", _next_token(F.col("style")))
 
 
@@ -182,18 +184,20 @@ def extraction_status(pages: DataFrame) -> DataFrame:
     return chain_status(page_meta(pages))
 
 
+def links_onward() -> Column:
+    """Whether a page's metadata says that another page follows."""
+    return F.when(F.col("style") == "cursor", F.coalesce(F.length("next_cursor"), F.lit(0)) > 0).otherwise(F.col("more_items"))
+
+
 def chain_status(meta: DataFrame) -> DataFrame:
     """The extraction status of every chain in page metadata."""
     cut = chain_cutoffs(meta)
     marked = meta.join(cut, CHAIN, "inner").withColumn("reached", reached_condition())
     usable = F.col("is_json") & F.col("success")
-    links_onward = F.when(
-        F.col("style") == "cursor", F.coalesce(F.length("next_cursor"), F.lit(0)) > 0
-    ).otherwise(F.col("more_items"))
     last = F.struct(
         usable.alias("usable"),
         (F.col("record_count") > 0).alias("has_data"),
-        links_onward.alias("links_onward"),
+        links_onward().alias("links_onward"),
         F.col("error").alias("error"),
     )
     per_chain = marked.groupBy(*CHAIN).agg(

@@ -1,40 +1,32 @@
 """Streaming ingest of landed API pages.
 
-Pages arrive as files in a landing folder, late and out of page order. Each
-micro-batch (``foreachBatch``):
-
-1. stores its pages under ``pages/batch_id=N`` of the state folder, and what
-   their envelopes say under ``meta/batch_id=N``;
-2. follows the chains it touched over the stored metadata (a page whose
-   predecessor has not arrived is simply not reached yet, so it waits) and
-   writes the keys of pages newly reached under ``reached/batch_id=N``;
-3. reads the bodies of those pages only, from the oldest batch that holds one
-   of them, and writes their records under ``records/batch_id=N`` and the
-   touched chains' status under ``status/batch_id=N``.
-
-Each body is thus taken apart twice, however many batches its chain is spread
-over. A batch overwrites only its own ``batch_id`` partitions and compares against
-earlier batches only, so replaying a batch after a failure writes the same
-rows again: each record lands exactly once. Source progress lives in the
-query's checkpoint, so a restarted query resumes after the last committed batch.
+Pages arrive as files in a landing folder, late and out of page order. The state store keeps
+a frontier for each chain: the number and request token of the page it waits for, what was
+reached so far, and what the envelopes of pages that landed too early say. A micro-batch
+takes up only the frontiers of the chains it has pages for, so its work does not grow with
+the number of earlier batches.
+
+Each batch writes the pages its chains now reach, and the chains' status, under
+``followed/batch_id=N`` of the state folder. It then reads the bodies of those pages from the
+landed files that hold them and writes their records under ``records/batch_id=N``. So landed
+files must stay where they are until their chains have passed them.
+
+Frontiers and source progress live in the query's checkpoint. A batch that is run again after
+a failure starts from the same frontiers and overwrites the same folders: each record lands
+exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dealflow.sources.pages import (
-    CHAIN,
-    PAGE_KEY,
-    RECORD_COLUMNS,
-    chain_status,
-    has_records,
-    page_meta,
-    page_records,
-    reached_pages,
-)
+from dealflow.sources.pages import CHAIN, PAGE_KEY, RECORD_COLUMNS, links_onward, page_meta, page_records
 from dealflow.sources.tables import stream_source
 
 PAGE_SCHEMA = (
@@ -44,49 +36,62 @@ STATUS_COLUMNS = ["run_id", "entity", "status", "pages_reached", "records", "err
 STORED_RECORDS = (
     "run_id string, entity string, page_no bigint, record_no bigint, record_id string, record string, batch_id bigint"
 )
-REACHED_SCHEMA = "run_id string, entity string, page_no bigint, landed_in bigint"
-
-
-def _stored(spark: SparkSession, path: str, schema: str, since: int, upto: int) -> DataFrame:
-    """Rows that batches ``since`` to ``upto`` wrote to the stored table at ``path``, with their ``batch_id``.
-
-    Each batch has a folder of its own, so only the folders of those batches are read.
-    """
-    try:
-        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return df.where(F.col("batch_id").between(since, upto))
-
-
-class PageBatchWriter:
-    """``foreachBatch`` handler that keeps the page store, records and chain status current."""
-
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir.rstrip("/")
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = f"{self.state_dir}/{name}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, root = batch.sparkSession, self.state_dir
-        pages = self._write(batch.select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")]), "pages", batch_id)
-        landed = self._write(page_meta(pages), "meta", batch_id)
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in landed.schema)
-        meta = _stored(spark, f"{root}/meta", columns, 0, batch_id).join(
-            landed.select(*CHAIN).distinct(), CHAIN, "left_semi"
-        )
-
-        done = _stored(spark, f"{root}/reached", REACHED_SCHEMA, 0, batch_id - 1)
-        now = reached_pages(meta).where(has_records()).select(*PAGE_KEY, F.col("batch_id").alias("landed_in"))
-        fresh = self._write(now.distinct().join(done, PAGE_KEY, "left_anti"), "reached", batch_id)
-        oldest = fresh.agg(F.min("landed_in")).first()[0]
-        since = batch_id if oldest is None else oldest
-        bodies = _stored(spark, f"{root}/pages", PAGE_SCHEMA, since, batch_id)
-        self._write(page_records(bodies.join(fresh, PAGE_KEY, "left_semi")), "records", batch_id)
-        self._write(chain_status(meta).select(*STATUS_COLUMNS), "status", batch_id)
+#: A row names a reached page with records and its file, or, without a page, the status of its chain.
+FOLLOWED = (
+    "run_id string, entity string, page_no bigint, file string, "
+    "status string, pages_reached bigint, records bigint, error string"
+)
+#: What a chain remembers of a page that has landed but is not reached yet.
+WAITING = ["request_token", "expected_next", "usable", "record_count", "links_onward", "error", "file"]
+
+
+def _status_of(last: dict | None) -> str:
+    """The status of a chain by the last page it reached."""
+    if last is None:
+        return "incomplete"
+    if not last["usable"]:
+        return "failed"
+    return "incomplete" if last["record_count"] and last["links_onward"] else "complete"
+
+
+def follow_chain(key: tuple, landed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move one chain's frontier over the pages that have landed; gives rows of ``FOLLOWED``."""
+    next_page, reached, records, last, waiting = state.get if state.exists else (0, 0, 0, "null", "{}")
+    last, waiting = json.loads(last), json.loads(waiting)
+    for pages in landed:
+        for page_no, *page in pages[["page_no", *WAITING]].astype(object).itertuples(index=False):
+            if page_no >= next_page:
+                waiting[str(page_no)] = {c: None if pd.isna(v) else v for c, v in zip(WAITING, page, strict=True)}
+    rows = []
+    while (page := waiting.get(str(next_page))) is not None:
+        if next_page and (last["expected_next"] is None or last["expected_next"] != page["request_token"]):
+            break
+        last = waiting.pop(str(next_page))
+        if last["usable"] and last["record_count"]:
+            rows.append((*key, next_page, last["file"], None, None, None, None))
+            records += last["record_count"]
+        next_page, reached = next_page + 1, reached + 1
+    state.update((next_page, reached, records, json.dumps(last), json.dumps(waiting)))
+    error = last["error"] if last and not last["usable"] else None
+    rows.append((*key, None, None, _status_of(last), reached, records, error))
+    columns = [c.split()[0] for c in FOLLOWED.split(", ")]
+    yield pd.DataFrame(rows, columns=columns).astype({c: "Int64" for c in ("page_no", "pages_reached", "records")})
+
+
+def _write_batch(state_dir: str):
+    """``foreachBatch`` handler that stores what the chains reached and the records of those pages."""
+
+    def write(followed: DataFrame, batch_id: int) -> None:
+        spark, part = followed.sparkSession, f"batch_id={batch_id}"
+        # Written first and read back, for every use of the batch itself would move the frontiers again.
+        followed.write.mode("overwrite").parquet(f"{state_dir}/followed/{part}")
+        reached = spark.read.schema(FOLLOWED).parquet(f"{state_dir}/followed/{part}").where("page_no IS NOT NULL")
+        files = [r["file"] for r in reached.select("file").distinct().collect()]
+        landed = spark.read.schema(PAGE_SCHEMA).parquet(*files) if files else spark.createDataFrame([], PAGE_SCHEMA)
+        bodies = landed.dropDuplicates(PAGE_KEY).join(reached, PAGE_KEY, "left_semi")
+        page_records(bodies).write.mode("overwrite").parquet(f"{state_dir}/records/{part}")
+
+    return write
 
 
 def start_page_stream(
@@ -102,8 +107,18 @@ def start_page_stream(
     reader = spark.readStream.schema(PAGE_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
-    writer = stream.writeStream.foreachBatch(PageBatchWriter(state_dir)).option("checkpointLocation", checkpoint_dir)
+    pages = reader.parquet(folder).withColumn("file", F.col("_metadata.file_path"))
+    usable = (F.col("is_json") & F.col("success")).alias("usable")
+    meta = page_meta(pages, "file").withColumn("links_onward", links_onward()).select(*PAGE_KEY, usable, *[c for c in WAITING if c != "usable"])
+    followed = meta.groupBy(*CHAIN).applyInPandasWithState(
+        follow_chain,
+        FOLLOWED,
+        "next_page bigint, reached bigint, records bigint, last string, waiting string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    writer = followed.writeStream.outputMode("append").foreachBatch(_write_batch(state_dir.rstrip("/")))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -115,8 +130,8 @@ def ingested_records(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_status(spark: SparkSession, state_dir: str) -> DataFrame:
     """Latest extraction status per run and entity written by the page stream."""
-    status = spark.read.parquet(f"{state_dir.rstrip('/')}/status")
-    latest = status.groupBy(*CHAIN).agg(
+    followed = spark.read.schema(f"{FOLLOWED}, batch_id bigint").parquet(f"{state_dir.rstrip('/')}/followed")
+    latest = followed.where("page_no IS NULL").groupBy(*CHAIN).agg(
         F.max_by(F.struct(*[c for c in STATUS_COLUMNS if c not in CHAIN]), F.col("batch_id")).alias("s")
     )
     return latest.select(*CHAIN, "s.*")

@@ -57,6 +57,23 @@ def test_page_stream_equals_batch_scan_across_restart(spark, data_dir, scratch):
     assert sorted(map(tuple, status.collect())) == sorted(map(tuple, P.extraction_status(pages).collect()))
 
 
+def test_page_stream_takes_up_only_chains_with_new_pages(spark, data_dir, scratch):
+    """A batch tells nothing of chains it has no pages for, and reads only files that hold reached pages."""
+    pages = read_table(spark, f"{data_dir}/sf0.1", "api_pages")
+    runs = sorted(r[0] for r in pages.select("run_id").distinct().collect())
+    landing, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    for n, run in enumerate(runs[:3]):
+        pages.where(F.col("run_id") == run).coalesce(1).write.mode("append").parquet(landing)
+        _run(page_stream.start_page_stream(spark, landing, state, ckpt))
+        followed = spark.read.parquet(f"{state}/followed/batch_id={n}")
+        assert {r[0] for r in followed.select("run_id").distinct().collect()} == {run}
+        assert followed.where("file IS NOT NULL").select("file").distinct().count() == 1
+    landed = pages.where(F.col("run_id").isin(runs[:3]))
+    assert sorted(map(tuple, page_stream.current_status(spark, state).collect())) == sorted(map(tuple, P.extraction_status(landed).collect()))
+    expected = P.scan_cursor_pages(landed).unionByName(P.scan_offset_pages(landed))
+    assert page_stream.ingested_records(spark, state).exceptAll(expected).count() == 0
+
+
 def test_deal_stream_equals_latest_versions(spark, data_dir, scratch):
     deals = read_table(spark, f"{data_dir}/sf0.01", "deals")
     landing, table, ckpt = f"{scratch}/deals", f"{scratch}/table", f"{scratch}/ckpt"
