@@ -22,7 +22,7 @@ from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
 from dealflow.operators import dimensions, filters, metrics, versions
 from dealflow.plans import activities as activity_plans
 from dealflow.plans import deals as deal_plans
-from dealflow.plans import coercion, deal_history, estimates, leads_notes, quality, refresh, scorecard, scoring
+from dealflow.plans import coercion, deal_history, estimates, leads_notes, organizations, quality, refresh, scorecard, scoring
 from dealflow.sinks.snapshots import CSV_OPTIONS, export_text_table
 from dealflow.sources import pages as page_source
 from dealflow.sources import records
@@ -303,6 +303,10 @@ def lead_value_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     return leads_notes.lead_value_by_currency(_t(spark, base_dir, "leads"))
 
 
+def lead_conversion_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return leads_notes.lead_conversion_by_source(_t(spark, base_dir, "leads"), _t(spark, base_dir, "deals"))
+
+
 def notes_per_deal(spark: SparkSession, base_dir: str) -> DataFrame:
     return leads_notes.notes_per_deal(_t(spark, base_dir, "notes"))
 
@@ -340,6 +344,19 @@ def organization_name_duplicates(spark: SparkSession, base_dir: str) -> DataFram
     return quality.organization_name_duplicates(_t(spark, base_dir, "organizations"))
 
 
+# Organizations ---------------------------------------------------------------
+
+
+def organization_overview(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    return organizations.organization_overview(_entity_tables(spark, base_dir), as_of or extraction_date(spark, base_dir))
+
+
+def merge_duplicate_organizations(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the tables with duplicate organizations merged to a new folder; returns what became of each id."""
+    target = target_dir or session.fresh_dir(spark, "merged_organizations")
+    return organizations.merge_duplicate_organizations(_entity_tables(spark, base_dir), target)
+
+
 # Landed pages ----------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions.timestamps import coerce_timestamps, midnight, month_start, utc_time_sql
+from dealflow.operators.medians import DAY, group_medians
 from dealflow.operators.metrics import EXTRACTION_DATE_SQL
 
 VERSION_COLUMNS = ["pipeline_id", "stage_id", "status", "owner_id", "value", "currency"]
@@ -53,13 +54,17 @@ def deal_stage_transitions(deals: DataFrame, earlier: DataFrame) -> DataFrame:
     stage = F.struct("pipeline_id", "stage_id")
     entered = versions.withColumn("before", F.lag(stage).over(in_time)).where(~F.col("before").eqNullSafe(stage))
     moves = entered.withColumn("since", F.lag("update_time").over(in_time)).where(F.col("since").isNotNull())
-    days = F.timestamp_diff("MICROSECOND", F.col("since"), F.col("update_time")) / F.lit(86_400_000_000.0)
-    return moves.groupBy(
+    named = moves.select(
         F.col("before.pipeline_id").alias("from_pipeline_id"),
         F.col("before.stage_id").alias("from_stage_id"),
         F.col("pipeline_id").alias("to_pipeline_id"),
         F.col("stage_id").alias("to_stage_id"),
-    ).agg(F.count(F.lit(1)).alias("moves"), F.median(days).alias("median_days"))
+        F.timestamp_diff("MICROSECOND", F.col("since"), F.col("update_time")).alias("stay"),
+    )
+    keys = named.columns[:4]
+    counts = named.groupBy(F.struct(*keys).alias("key")).agg(F.count(F.lit(1)).alias("moves"))
+    medians = group_medians(named, keys, "stay").select(F.struct(*keys).alias("key"), (F.col("median") / DAY).alias("median_days"))
+    return counts.join(medians, "key").select("key.*", "moves", "median_days")
 
 
 def open_pipeline_by_month_end(deals: DataFrame, earlier: DataFrame, as_of: str | Column) -> DataFrame:

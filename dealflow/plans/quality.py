@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -88,32 +89,31 @@ REFERENCES = [
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference: rows and distinct values pointing at ids that do not exist (nulls are not orphans)."""
+    """Per reference: rows and distinct values pointing at ids that do not exist (nulls are not orphans).
+
+    Each table is read once. Its ids and references are counted per target and value, which
+    partial aggregation does for a hot value in each task, so all of them meet in one shuffle.
+    """
+    targets = {target: target_col for _, _, target, target_col in REFERENCES}
     parts = []
-    for table, column, target, target_col in REFERENCES:
-        # Rows are counted per value before the join (partial aggregation
-        # collapses a hot value in each task), so the join sees each value once.
-        refs = (
-            tables[table]
-            .select(F.col(column).alias("v"))
-            .where(F.col("v").isNotNull())
-            .groupBy("v")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        ids = tables[target].select(F.col(target_col).alias("v")).distinct()
-        orphans = refs.join(ids, "v", "left_anti")
-        parts.append(
-            orphans.agg(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count(F.lit(1)).alias("orphan_ids"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name in {t for t, *_ in REFERENCES} | set(targets):
+        # Number 0 stands for an id that exists, n for the n-th reference.
+        cells = [(0, name, targets[name])] if name in targets else []
+        cells += [(n, target, column) for n, (table, column, target, _) in enumerate(REFERENCES, 1) if table == name]
+        structs = [F.struct(F.lit(n).alias("ref"), F.lit(target).alias("target"), F.col(c).alias("value")) for n, target, c in cells]
+        parts.append(tables[name].select(F.inline(F.array(*structs))).where(F.col("value").isNotNull()))
+    rows = reduce(DataFrame.unionByName, parts)
+    numbers = range(1, len(REFERENCES) + 1)
+    met = rows.groupBy("target", "value").agg(
+        F.max(F.col("ref") == 0).alias("exists"), *(F.count_if(F.col("ref") == n).alias(f"n{n}") for n in numbers)
+    )
+    sums = [(F.coalesce(F.sum(f"n{n}"), F.lit(0)).alias(f"rows{n}"), F.count_if(F.col(f"n{n}") > 0).alias(f"ids{n}")) for n in numbers]
+    totals = met.where("NOT exists").agg(*(c for pair in sums for c in pair))
+    lines = [
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"rows{n}").alias("orphan_rows"), F.col(f"ids{n}").alias("orphan_ids"))
+        for n, (t, c, *_) in enumerate(REFERENCES, 1)
+    ]
+    return totals.select(F.inline(F.array(*lines)))
 
 
 @F.pandas_udf(T.StringType())
