@@ -84,8 +84,3 @@ def json_string_array(v: Column, path: str) -> Column:
 def json_text(v: Column) -> Column:
     """The value rendered as compact JSON text."""
     return F.to_json(v)
-
-
-def json_field(text: Column, path: str, default: object = None) -> Column:
-    """A nested field of JSON text as a string, with ``default`` when it is absent."""
-    return F.coalesce(F.get_json_object(text, path), F.lit(default))

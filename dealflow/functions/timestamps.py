@@ -101,11 +101,6 @@ def month_start(ts: Column | str) -> Column:
     return month_bucket(ts).cast("timestamp_ntz")
 
 
-def month_of_text(text: Column | str) -> Column:
-    """Month start of a text time parsed by the strict rule."""
-    return month_start(parse_utc_timestamp(text))
-
-
 def as_date(day: str | Column) -> Column:
     """A date given as ``YYYY-MM-DD`` text or as a column (for example a scalar subquery)."""
     return F.lit(day).cast("date") if isinstance(day, str) else day.cast("date")
@@ -136,11 +131,6 @@ def current_month(as_of: str | Column | None = None) -> Column:
     return F.trunc(day, "MM")
 
 
-def render_timestamp(ts: Column | str) -> Column:
-    """Render a ``timestamp_ntz`` as ``YYYY-MM-DD HH:MM:SS`` (empty when null)."""
-    return F.coalesce(F.date_format(_as_column(ts), "yyyy-MM-dd HH:mm:ss"), F.lit(""))
-
-
 def utc_time_sql(c: str) -> str:
     """The same parse rule written as DuckDB SQL over text column ``c``, for cross-checking."""
     rest = f"substr({c}, 20)"

@@ -428,7 +428,7 @@ def run_diff(
     """Ids added or removed between two runs; by default the two latest runs."""
     pages = _t(spark, base_dir, "api_pages")
     if run_a is None or run_b is None:
-        runs = _latest_runs(pages.where(F.col("entity") == entity), 2)
+        runs = _latest_runs(pages.where(F.col("entity") == entity), 2) or [None]
         run_a, run_b = runs[0], runs[-1]
     return page_source.run_diff(pages, run_a, run_b, entity)
 
@@ -480,10 +480,9 @@ def full_refresh(
     Name a lasting ``target_dir`` to keep earlier tables in service where the run has gaps;
     without one the tables go to a new folder.
     """
-    pages = _t(spark, base_dir, "api_pages")
-    if run_id is None:
-        run_id = _latest_runs(pages, 1)[0]
-    return refresh.full_refresh(pages, run_id, target_dir or session.fresh_dir(spark, "full_refresh"), allow_partial)
+    pages, target = _t(spark, base_dir, "api_pages"), target_dir or session.fresh_dir(spark, "full_refresh")
+    run_id = run_id or next(iter(_latest_runs(pages, 1)), None)
+    return refresh.full_refresh(pages, run_id, target, allow_partial)
 
 
 def refresh_all_runs(
@@ -498,7 +497,7 @@ def upsert_deal_records(spark: SparkSession, base_dir: str, run_id: str | None =
     """Merge the deals of the latest run's landed pages into the typed deal table."""
     pages = _t(spark, base_dir, "api_pages")
     if run_id is None:
-        run_id = _latest_runs(pages.where(F.col("entity") == "deals"), 1)[0]
+        run_id = next(iter(_latest_runs(pages.where(F.col("entity") == "deals"), 1)), None)
     incoming = records.ingest_deals(pages.where(F.col("run_id") == run_id)).drop("run_id", "page_no", "record_no")
     current = coerce_timestamps(_t(spark, base_dir, "deals"), list(ENTITY_TIME_COLUMNS["deals"]))
     merged = versions.upsert_latest(current, incoming, versions.UPSERT_COLUMNS)

@@ -162,23 +162,6 @@ def count_deals_lost(deals: DataFrame) -> DataFrame:
     return _count_closed(deals, "lost").withColumnRenamed("n", "deals_lost")
 
 
-def union_metrics(*frames: DataFrame) -> DataFrame:
-    """Stack count frames by column name, padding missing metric columns with null."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def merge_metrics(stacked: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """Collapse stacked partial counts into one wide row per key, absent metrics 0."""
-    present = [m for m in METRICS if m in stacked.columns]
-    merged = sum_metrics(stacked, keys, present)
-    return merged.withColumns({m: F.lit(0).cast("bigint") for m in METRICS if m not in present}).select(
-        *keys, *METRICS
-    )
-
-
 def scorecard_long(activities: DataFrame, deals: DataFrame) -> DataFrame:
     """The five counts stacked as one row per metric and key with a positive count."""
     wide = scorecard_by_fact_keys(activities, deals)

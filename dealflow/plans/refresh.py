@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
-from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_COLUMNS, named_scorecard, sort_scorecard
+from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_LABELS, named_scorecard, sort_scorecard
 from dealflow.sinks.published import Publication, read_manifest
 from dealflow.sinks.snapshots import overwrite_snapshot, stringify, table_row_counts
 from dealflow.sources.pages import extraction_status
 from dealflow.sources.records import load_entities
 from dealflow.sources.tables import ENTITY_TABLES, ENTITY_TIME_COLUMNS
+from dealflow.operators.schemas import project_rename
 from dealflow.operators.versions import latest_version_any
 
 # Columns of the published deal snapshot kept by hand in the spreadsheet.
@@ -103,22 +104,26 @@ def _publish_run(pages: DataFrame, run_id: str, target_dir: str, allow_partial:
     if found == "complete" or allow_partial:
         counted = out.write("scorecard", found, named_scorecard(*(typed[e] for e in needed)))
         # Sorted by range partitions: part files in name order hold the rows in published order.
-        out.write_text("scorecard", sort_scorecard(counted).select(*SCORECARD_COLUMNS))
+        out.write_text("scorecard", project_rename(sort_scorecard(counted), SCORECARD_LABELS))
     else:
         out.keep("scorecard", found)
     return out.finish()
 
 
-def full_refresh(pages: DataFrame, run_id: str, target_dir: str, allow_partial: bool = False) -> DataFrame:
+def full_refresh(pages: DataFrame, run_id: str | None, target_dir: str, allow_partial: bool = False) -> DataFrame:
     """Turn one run's landed pages into six entity snapshots, the scorecard, text exports and a manifest.
 
     Only entities whose extraction is ``complete`` replace their snapshot under
     ``target_dir``; others keep the earlier one. The scorecard is replaced only when
     deals, activities, organizations and users are all complete. ``allow_partial``
     publishes every table with whatever the run reached. New tables enter service
-    together when the manifest is written, which comes last.
+    together when the manifest is written, which comes last. Without a run nothing is
+    published and the result is empty.
     """
-    done = _publish_run(pages, run_id, target_dir, allow_partial)
+    if run_id is None:
+        done = read_manifest(pages.sparkSession, target_dir).limit(0)
+    else:
+        done = _publish_run(pages, run_id, target_dir, allow_partial)
     return done.select("run_id", "table_name", "status", "published", "row_count")
 
 

@@ -54,24 +54,31 @@ def cell_text(c: Column, data_type: T.DataType) -> Column:
 def double_text(c: Column) -> Column:
     """Shortest decimal text that reads back as the same double, never in exponent form.
 
-    Spark renders a double by its shortest round-trip digits, switching to
-    ``d.dddEn`` outside ``[1e-3, 1e7)``; those digits are moved across the
+    Spark switches to ``d.dddEn`` outside ``[1e-3, 1e7)``, at times with a digit more than it
+    takes. Fewer digits are used where they read back the same, and are then moved across the
     decimal point by string operations, so no digit is lost or rounded.
     """
     plain = c.cast("string")
-    parts = r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(plain, parts, 1)
-    digits = F.regexp_replace(F.concat(F.regexp_extract(plain, parts, 2), F.regexp_extract(plain, parts, 3)), "0+$", "")
-    exp = F.regexp_extract(plain, parts, 4).cast("int")
-    n = F.length(digits)
-    whole = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
-        F.substr(digits, F.lit(1), exp + 1)
-    )
-    frac = F.when(n > exp + 1, F.substr(digits, exp + 2, n)).otherwise(F.lit("0"))
-    large = F.concat(sign, whole, F.lit("."), frac)
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, large).otherwise(small)
-    return F.when(plain.rlike(parts), expanded).otherwise(plain)
+    parts = r"^(-?)([0-9])[.]?([0-9]*)[eE]([+-]?[0-9]+)$"
+    fewer = [F.format_string(f"%.{n}e", c) for n in range(16)]
+    shortest = F.coalesce(*(F.when(text.cast("double") == c, text) for text in fewer), plain)
+
+    def expanded(text: Column) -> Column:
+        sign = F.regexp_extract(text, parts, 1)
+        digits = F.concat(F.regexp_extract(text, parts, 2), F.regexp_extract(text, parts, 3))
+        digits = F.regexp_replace(digits, "(?<=[0-9])0+$", "")
+        exp = F.regexp_extract(text, parts, 4).cast("int")
+        n = F.length(digits)
+        whole = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
+            F.substr(digits, F.lit(1), exp + 1)
+        )
+        frac = F.when(n > exp + 1, F.substr(digits, exp + 2, n)).otherwise(F.lit("0"))
+        large = F.concat(sign, whole, F.lit("."), frac)
+        small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+        return F.when(exp >= 0, large).otherwise(small)
+
+    # The text is made once, however often its parts are used.
+    return F.when(plain.rlike(parts), F.transform(F.array(shortest), expanded)[0]).otherwise(plain)
 
 
 def stringify(df: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ import csv
 import datetime as dt
 import glob
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow import jobs
 from dealflow.plans import refresh
 from dealflow.sinks import snapshots as K
 from dealflow.sinks.published import served_table
@@ -176,3 +178,21 @@ def test_double_text_never_uses_exponents_and_reads_back(spark):
         if 1e-3 <= abs(v) < 1e7:
             shortest = np.format_float_positional(v, unique=True, trim="-")
             assert t.removesuffix(".0") == shortest, (v, t, shortest)
+
+
+def test_doubles_take_the_fewest_digits(spark):
+    draw = random.Random(3)
+    values = [2e23, -2e23, 1e7, 1.5e-7, 9007199254740993.0, 5e-324, 1.7976931348623157e308, 0.0001, 123456789.125]
+    values += [draw.uniform(1, 10) * 10.0 ** draw.randint(-30, 30) for _ in range(2000)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", K.double_text(F.col("v")).alias("t")).collect()
+    for v, text in rows:
+        assert "E" not in text and float(text) == v
+        assert len(text.replace(".", "").strip("-0")) <= len(repr(v).split("e")[0].replace(".", "").strip("-0")), (v, text)
+
+
+def test_no_pages_publish_nothing(spark, data_dir, scratch):
+    for table in ("api_pages", "deals"):
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+        (rows.limit(0) if table == "api_pages" else rows).write.parquet(f"{scratch}/{table}.parquet")
+    assert jobs.full_refresh(spark, scratch).count() == 0 and jobs.run_diff(spark, scratch).count() == 0
+    assert jobs.upsert_deal_records(spark, scratch).count() == spark.read.parquet(f"{scratch}/deals.parquet").select("id").distinct().count()
