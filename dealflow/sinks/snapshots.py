@@ -60,7 +60,7 @@ def double_text(c: Column) -> Column:
     """
     plain = c.cast("string")
     parts = r"^(-?)([0-9])[.]?([0-9]*)[eE]([+-]?[0-9]+)$"
-    fewer = [F.format_string(f"%.{n}e", c) for n in range(16)]
+    fewer = [F.format_string(f"%.{n}e", c) for n in range(17)]
     shortest = F.coalesce(*(F.when(text.cast("double") == c, text) for text in fewer), plain)
 
     def expanded(text: Column) -> Column:
