@@ -1,10 +1,10 @@
 """Join documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Candidates come from a MinHash LSH forest. Each tree holds every text under a path of six
-MinHash values. Two texts are compared if they share a prefix of it, and the prefix is
-shortened until the chance that a pair at the threshold shares one in some tree reaches the
-target recall. Within a prefix texts are sorted by the rest of their path, so the likeliest
-partners stand side by side and each is compared, by its signature, with its neighbours only.
+MinHash values. Texts are sorted by their paths, so those with the longest common prefix stand
+side by side, and each is first compared, by its signature, with its neighbours. Where a prefix
+holds texts that this has not connected yet, the match is shortened: all of them are compared,
+down to the prefix at which a pair at the threshold meets in some tree with the target recall.
 What these comparisons connect is then compared exactly, all with all, in blocks of bounded
 size that return a count and a link per text, never the pairs. Copies of one text are joined
 first and take part once.
@@ -28,12 +28,14 @@ THRESHOLD = 0.8
 RECALL = 0.999
 TREES = 16
 DEPTH = 6
-#: How many texts before it in the sorted tree a text is compared with.
+#: How many texts before it in the sorted tree a text is compared with at first.
 NEIGHBOURS = 8
 #: Texts whose signatures agree this much are brought together for the exact comparison.
 ROUGHLY = 0.55
 #: Texts that are compared exactly in one group.
 BLOCK = 200
+#: Signatures under one prefix that are compared in one group.
+SIGNATURES = 1000
 
 _ODD = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -57,23 +59,22 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     depth = prefix_depth()
     for batch in batches:
-        keys, sets, prefixes, rests, signatures = [], [], [], [], []
+        keys, prefixes, rests, signatures = [], [], [], []
         for text in batch["text"]:
             found = shingles_of(text.as_py())
             if not len(found):
-                for column in (keys, sets, prefixes, rests, signatures):
+                for column in (keys, prefixes, rests, signatures):
                     column.append(None)
                 continue
             values = signature_of(found)
             keys.append(int(mixed(np.array([mixed(found).sum(dtype=np.uint64)]))[0].view(np.int64)))
-            sets.append((found >> np.uint64(32)).astype("<u4").tobytes())
             prefixes.append(window_hashes(values[:, :depth].ravel(), depth)[::depth].view(np.int64))
             rest = values[:, depth:] >> np.uint64(1)
             rests.append((rest[:, 0] if rest.shape[1] else np.zeros(TREES, np.uint64)).view(np.int64))
             signatures.append(values.astype(np.uint8).tobytes())
         long = pa.list_(pa.int64())
-        columns = [pa.array(keys, pa.int64()), pa.array(sets, pa.binary()), pa.array(prefixes, long), pa.array(rests, long), pa.array(signatures, pa.binary())]
-        yield pa.record_batch([batch["doc_id"], batch["mark"], *columns], ["doc_id", "mark", "key", "shingles", "prefixes", "rests", "signature"])
+        columns = [pa.array(keys, pa.int64()), pa.array(prefixes, long), pa.array(rests, long), pa.array(signatures, pa.binary())]
+        yield pa.record_batch([batch["doc_id"], batch["mark"], *columns], ["doc_id", "mark", "key", "prefixes", "rests", "signature"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +99,36 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
 
 
+def _compare_signatures(table: pa.Table) -> pa.Table:
+    """Of texts under one prefix, link each to the smallest that chains of rough likeness connect it to."""
+    key, own = np.unique(table["key"].to_numpy(), return_index=True)
+    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(table), -1)[own]
+    root = table["root"].to_numpy()[own]
+    least = ROUGHLY * signature.shape[1]
+    alike = np.array([np.count_nonzero(signature == one, axis=1) >= least for one in signature])
+    alike |= root[:, None] == root[None, :]
+    low, before = key, None
+    while before is None or (low != before).any():
+        before, low = low, np.where(alike, low[None, :], low[:, None]).min(1)
+    return pa.table({"a": key, "b": low})
+
+
+def _shortened(forest: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between texts under one prefix that neighbours alone did not connect.
+
+    A prefix with few texts is done, as all of them were neighbours, and so is one whose texts
+    are all in one group. The texts of the others are dealt to blocks, and every two blocks meet.
+    """
+    counts = forest.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1)
+    many = forest.select("prefix", "key").join(counts, "prefix").join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    several = many.groupBy("prefix").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rows = many.join(several.select("prefix"), "prefix").withColumn("blocks", F.ceil(F.col("n") / SIGNATURES).cast("int"))
+    rows = rows.join(texts.select("key", "signature").dropDuplicates(["key"]), "key").withColumn("own", F.pmod(F.hash("key"), F.col("blocks")))
+    met = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("prefix", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "key", "root", "signature")
+    return met.groupBy("prefix", "one", "two").applyInArrow(_compare_signatures, "a long, b long").where("a != b")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """The smallest key each ``key`` is connected to, as ``root``, from undirected edges ``a``, ``b``.
 
@@ -148,6 +179,12 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"key": key, "links": linked.sum(1).astype(np.int64), "a": key, "b": root})
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [(shingles_of(t.as_py()) >> np.uint64(32)).astype("<u4").tobytes() for t in batch["text"]]
+        yield pa.record_batch([batch["key"], pa.array(sets, pa.binary())], ["key", "shingles"])
+
+
 def _exact_links(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     """For each text in a rough group: ``links`` to other texts, and an edge ``a``, ``b``, by pairs of blocks."""
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -169,17 +206,24 @@ def _joined(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``mark``, ``key``, ``root`` and ``links`` of every document."""
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("mark"), text.alias("text"))
-    schema = "doc_id long, mark long, key long, shingles binary, prefixes array<long>, rests array<long>, signature binary"
-    rows = write_and_read(rows.mapInArrow(_sketch, schema), fresh_dir(spark, "sketches"))
+    whole = docs.select("doc_id", F.xxhash64(text).alias("mark"), text.alias("text"))
+    schema = "doc_id long, mark long, key long, prefixes array<long>, rests array<long>, signature binary"
+    rows = write_and_read(whole.mapInArrow(_sketch, schema), fresh_dir(spark, "sketches"))
     # One row stands for all copies of a text: the first by id, then by text.
     first = rows.where("key IS NOT NULL").groupBy("key").agg(F.min(F.struct("doc_id", "mark")).alias("at")).select("key", "at.*").distinct()
     texts = rows.join(first.withColumnRenamed("doc_id", "id"), ["key", "mark"]).where(F.col("id").eqNullSafe(F.col("doc_id")))
     paths = texts.select("key", "signature", F.posexplode(F.arrays_zip("prefixes", "rests")).alias("tree", "at"))
     forest = paths.select(F.xxhash64("tree", "at.prefixes").alias("prefix"), F.col("at.rests").alias("rest"), "key", "signature")
     near = forest.repartition("prefix").sortWithinPartitions("prefix", "rest", "key").mapInArrow(_neighbours, "a long, b long")
-    sets = texts.select("key", "shingles").dropDuplicates(["key"])
-    links = write_and_read(_exact_links(sets, connected(near)), fresh_dir(spark, "links"))
+    groups = connected(near)
+    more = write_and_read(_shortened(forest.select("prefix", "key"), texts, groups), fresh_dir(spark, "shortened"))
+    if not more.isEmpty():
+        groups = connected(more.union(groups.select("key", "root")))
+    # Only texts with rough partners are read again for their shingles.
+    wanted = write_and_read(texts.join(groups, "key").select("key", "mark", "id").distinct(), fresh_dir(spark, "candidates"))
+    found = whole.join(wanted, "mark").where(F.col("id").eqNullSafe(F.col("doc_id"))).select("key", "text")
+    sets = found.mapInArrow(_shingle_rows, "key long, shingles binary").dropDuplicates(["key"])
+    links = write_and_read(_exact_links(sets, groups), fresh_dir(spark, "links"))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))
     classes = connected(links.select("a", "b")).join(counted, "key")
     return rows.select("doc_id", "mark", "key").join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))

@@ -23,13 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm.texts import default_vocabulary, id_and_text, map_batches, read_documents
-from dealflow.llm.tokens import ended_encoder
-from dealflow.session import fresh_dir, write_and_read
+from dealflow.llm.texts import default_vocabulary, id_and_text, read_documents
+from dealflow.llm.tokens import ended_encoder, library_encoder
+from dealflow.session import fresh_dir
 
 SHARE_BITS = 20  # the shares in the table add up to 2 ** SHARE_BITS
 LANES = 2048
 BLOCK_TOKENS = 1 << 18
+#: Readers hold up to thousands of rows of one file at a time, and a block is a row of about a megabyte.
+BLOCKS_PER_FILE = 16
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
@@ -99,6 +101,29 @@ def _coder(ids: bytes, shares: bytes) -> RangeCoder:
     return RangeCoder(np.frombuffer(ids, np.uint32), np.frombuffer(shares, np.int64))
 
 
+def _write_blocks(blocks: DataFrame, path: str) -> DataFrame:
+    """Write blocks, few to a file, and return them read back."""
+    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
+def _map_blocks(blocks: DataFrame, convert: Callable[[dict], dict], schema: str) -> DataFrame:
+    """Apply ``convert`` (a block's columns to lists of columns) to one block at a time."""
+    fields = blocks.sparkSession.createDataFrame([], schema).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        library_encoder.cache_clear()  # what the worker remembers from encoding is of no more use
+        arrow = to_arrow_schema(fields)
+        for batch in batches:
+            for n in range(batch.num_rows):
+                out = convert({name: batch[name][n].as_py() for name in batch.schema.names})
+                yield pa.record_batch([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+
+    return blocks.mapInArrow(run, fields)
+
+
 def _blocks(docs: DataFrame, encode: Callable[[str], bytes]) -> DataFrame:
     """The ids of documents in order of ``doc_id``, gathered into blocks within each range of ids."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -157,17 +182,17 @@ def write_token_files(docs: DataFrame, path: str, encode: Callable[[str], bytes]
     columns of ``docs`` are not read. An empty table gives a file set without blocks.
     """
     spark = docs.sparkSession
-    blocks = write_and_read(_blocks(docs, encode), fresh_dir(spark, "token-blocks"))
+    blocks = _write_blocks(_blocks(docs, encode), fresh_dir(spark, "token-blocks"))
     ids, shares = shares_of(_count_ids(blocks))
     table = spark.createDataFrame(list(zip(ids.tolist(), shares.tolist(), strict=True)), "id long, share long")
     table.coalesce(1).write.parquet(f"{path}/table")
     key = ids.tobytes(), shares.tobytes()
 
-    def code(batch: dict) -> dict:
-        coded = [_coder(*key).encode(np.frombuffer(b, "<u4")) for b in batch.pop("ids")]
-        return batch | {"states": [c[0] for c in coded], "words": [c[1] for c in coded]}
+    def code(block: dict) -> dict:
+        states, words = _coder(*key).encode(np.frombuffer(block.pop("ids"), "<u4"))
+        return {name: [value] for name, value in (block | {"states": states, "words": words}).items()}
 
-    map_batches(blocks, code, f"{_BLOCK}, states binary, words binary").write.parquet(f"{path}/blocks")
+    _write_blocks(_map_blocks(blocks, code, f"{_BLOCK}, states binary, words binary"), f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -179,22 +204,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     for r in blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n")).orderBy("shard").collect():
         before[r["shard"]], total = total, total + r["n"]
 
-    def decode(batch: dict) -> dict:
-        out = {"doc_id": [], "start": [], "ids": []}
-        for shard, start, docs, lengths, checksum, states, words in zip(*batch.values(), strict=True):
-            ids = _coder(*key).decode(sum(lengths), states, words).astype("<u4").tobytes()
-            if zlib.crc32(ids) != checksum:
-                raise ValueError(f"block at {start} of shard {shard} does not match its checksum")
-            at = 0
-            for doc_id, n in zip(docs, lengths, strict=True):
-                out["doc_id"].append(doc_id)
-                out["start"].append(before[shard] + start + at)
-                out["ids"].append(ids[4 * at : 4 * (at + n)])
-                at += n
-        return out
+    def decode(block: dict) -> dict:
+        shard, start, lengths = block["shard"], block["start"], np.array(block["lengths"], np.int64)
+        ids = _coder(*key).decode(int(lengths.sum()), block["states"], block["words"]).astype("<u4").tobytes()
+        if zlib.crc32(ids) != block["checksum"]:
+            raise ValueError(f"block at {start} of shard {shard} does not match its checksum")
+        ends = np.cumsum(lengths)
+        places = zip((ends - lengths).tolist(), ends.tolist(), strict=True)
+        return {"doc_id": block["doc_ids"], "start": before[shard] + start + ends - lengths, "ids": [ids[4 * a : 4 * b] for a, b in places]}
 
     columns = blocks.select("shard", "start", "doc_ids", "lengths", "checksum", "states", "words")
-    return map_batches(columns, decode, "doc_id long, start long, ids binary")
+    return _map_blocks(columns, decode, "doc_id long, start long, ids binary")
 
 
 def token_file_report(spark: SparkSession, base_dir: str, vocabulary: str | None = None, end_id: int = 2) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -23,7 +23,9 @@ LENGTHS = (3, 4, 5, 6)
 #: At most so many labelled texts of each label are used to fit the classifier.
 FIT_TEXTS = 4000
 #: Of the n-grams, so many that tell the labels apart best get a weight.
-KEPT_FEATURES = 4_000
+KEPT_FEATURES = 1_000
+#: Whole texts are taken for the fit as long as they hold fewer characters than this together.
+FIT_CHARS = 50_000_000
 THRESHOLD = 0.7
 
 
@@ -56,7 +58,7 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit(texts: list[str], toxic: list[int], rounds: int = 200, penalty: float = 1e-4) -> Classifier:
+def fit(texts: list[str], toxic: list[int], rounds: int = 600, penalty: float = 1e-4) -> Classifier:
     """Fit the classifier; without texts of both labels every score is the share of toxic ones."""
     labels = np.array(toxic, np.float64)
     share = (labels.sum() + 1) / (len(labels) + 2)
@@ -102,15 +104,19 @@ def _held_out(doc_id: Column) -> Column:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, most: int = FIT_TEXTS) -> Classifier:
-    """Fit on at most ``most`` documents of each label, picked by a hash of their id.
+    """Fit on at most ``most`` documents of each label, picked by a hash of their id, of ``FIT_CHARS`` together.
 
     Of several labels of one document the highest counts. Labels of held-out ids, null
     labels and labels without a document are not used.
     """
     known = labels.where(~_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]
-    rows = id_and_text(docs).join(picked[0].unionByName(picked[1]), "doc_id").orderBy("doc_id", "text").limit(2 * most)
-    held = rows.select("text", "toxic").collect()
+    rows = id_and_text(docs).join(picked[0].unionByName(picked[1]), "doc_id")
+    # Only ids and sizes are put in order, of no more rows than were picked.
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    sizes = rows.select("doc_id", F.length("text").alias("size")).orderBy(*order).limit(2 * most)
+    taken = sizes.withColumn("upto", F.sum("size").over(Window.orderBy(*order))).where(F.col("upto") <= FIT_CHARS)
+    held = rows.join(taken.select("doc_id").distinct(), "doc_id").orderBy("doc_id", "text").limit(2 * most).select("text", "toxic").collect()
     return fit([r["text"] for r in held], [r["toxic"] for r in held])
 
 
@@ -127,7 +133,11 @@ def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, classifier: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    A null text scores as an empty one, so it goes or stays as that would; repeated rows share
+    their fate.
+    """
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from dealflow.llm import near_duplicates as module
 from dealflow.llm.near_duplicates import connected, first_of_each_class, near_duplicates, prefix_depth
 from tests.llm.conftest import prose
 
@@ -89,3 +90,12 @@ def test_long_chains_connect(spark, n):
 def test_prefix_reaches_recall():
     depth = prefix_depth()
     assert 1 - (1 - 0.8**depth) ** 16 >= 0.999 > 1 - (1 - 0.8 ** (depth + 1)) ** 16
+
+
+def test_prefixes_are_shortened_where_neighbours_are_not_enough(make_docs, monkeypatch):
+    """With one neighbour each, pairs that others stand between are found under shorter prefixes."""
+    monkeypatch.setattr(module, "NEIGHBOURS", 1)
+    monkeypatch.setattr(module, "SIGNATURES", 40)
+    rows = families()
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(make_docs(rows, 5)).collect()}
+    assert found == by_brute_force(rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -9,10 +10,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from dealflow.llm.bpe import encode_documents, word_bpe
+from dealflow.llm.bpe import encode_documents, encoding_report, word_bpe
 from dealflow.llm.packing import GROUPS, PackingPlan, pack_documents
 from dealflow.llm.texts import default_vocabulary
-from dealflow.llm.token_files import LANES, RangeCoder, read_token_files, shares_of, write_token_files
+from dealflow.llm.token_files import LANES, RangeCoder, read_token_files, shares_of, token_file_report, write_token_files
 from dealflow.llm.tokens import ended_encoder, library_encoder
 from tests.llm.conftest import prose
 
@@ -110,3 +111,19 @@ def test_packing_odd_documents(make_docs, odd_rows):
                    for i, t in odd_rows for n in range(0, len(encode(t or "")) // 4, 4096))
     assert sorted((r[0] is not None, r[0] or 0, *r[1:5]) for r in found) == whole
     assert pack_documents(make_docs([]), encode).count() == 0
+
+
+def test_reports_match_the_library(spark, data_dir, library):
+    """Ids, digests and places of every document, as the tokenizers library gives them."""
+    base = f"{data_dir}/sf0.001"
+    docs = sorted((r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{base}/documents.parquet").collect())
+    encoded, filed, start = {}, {}, 0
+    for doc_id, text in docs:
+        ids = library.encode(text, add_special_tokens=False).ids
+        data, ended = np.array(ids, "<u4").tobytes(), np.array([*ids, 2], "<u4").tobytes()
+        decoded = library.decode(ids, skip_special_tokens=False).encode()
+        encoded[doc_id] = len(ids), hashlib.sha256(data).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        filed[doc_id] = start, len(ids) + 1, zlib.crc32(ended)
+        start += len(ids) + 1
+    assert {r["doc_id"]: (r["n_tokens"], r["ids_sha256"], r["decoded_sha256"]) for r in encoding_report(spark, base).collect()} == encoded
+    assert {r["doc_id"]: (r["start"], r["n_tokens"], r["ids_crc32"]) for r in token_file_report(spark, base).collect()} == filed
