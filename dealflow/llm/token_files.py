@@ -28,7 +28,7 @@ from dealflow.llm.tokens import ended_encoder, library_encoder
 from dealflow.session import fresh_dir
 
 SHARE_BITS = 20  # the shares in the table add up to 2 ** SHARE_BITS
-LANES = 2048
+LANES = 4096
 BLOCK_TOKENS = 1 << 18
 #: Readers hold up to thousands of rows of one file at a time, and a block is a row of about a megabyte.
 BLOCKS_PER_FILE = 16
@@ -128,17 +128,22 @@ def _blocks(docs: DataFrame, encode: Callable[[str], bytes]) -> DataFrame:
     """The ids of documents in order of ``doc_id``, gathered into blocks within each range of ids."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = id_and_text(docs).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    schema = f"{_BLOCK}, ids binary"
+    schema = f"{_BLOCK}, used array<long>, times array<long>, ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, found, size = [], [], 0
 
         def gathered() -> pa.RecordBatch:
-            ids = b"".join(found)
-            values = (shard, block, start, doc_ids, [len(f) // 4 for f in found], zlib.crc32(ids), ids)
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary())
-            names = ("shard", "block", "start", "doc_ids", "lengths", "checksum", "ids")
+            joined = b"".join(found)
+            ids = np.frombuffer(joined, "<u4")
+            times = np.bincount(ids)
+            used = np.flatnonzero(times)
+            short = ids.astype("<u2") if len(times) <= 1 << 16 else ids  # half the bytes for most vocabularies
+            values = (shard, block, start, doc_ids, [len(f) // 4 for f in found], zlib.crc32(joined), used, times[used], short.tobytes())
+            many = pa.list_(pa.int64())
+            kinds = (pa.int32(), pa.int32(), pa.int64(), many, many, pa.int64(), many, many, pa.binary())
+            names = ("shard", "block", "start", "doc_ids", "lengths", "checksum", "used", "times", "ids")
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
 
         for batch in batches:
@@ -158,19 +163,8 @@ def _blocks(docs: DataFrame, encode: Callable[[str], bytes]) -> DataFrame:
 
 def _count_ids(blocks: DataFrame) -> dict[int, int]:
     """How often each id occurs; one row per id of the vocabulary reaches the driver."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(seen) > len(total):
-                    total = np.pad(total, (0, len(seen) - len(total)))
-                total[: len(seen)] += seen
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
-
-    counted = blocks.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    each = blocks.select(F.explode(F.arrays_zip("used", "times")).alias("seen"))
+    counted = each.groupBy(F.col("seen.used").alias("id")).agg(F.sum("seen.times").alias("n"))
     return {r["id"]: r["n"] for r in counted.collect()}
 
 
@@ -189,10 +183,11 @@ def write_token_files(docs: DataFrame, path: str, encode: Callable[[str], bytes]
     key = ids.tobytes(), shares.tobytes()
 
     def code(block: dict) -> dict:
-        states, words = _coder(*key).encode(np.frombuffer(block.pop("ids"), "<u4"))
+        ids = block.pop("ids")
+        states, words = _coder(*key).encode(np.frombuffer(ids, "<u2" if len(ids) == 2 * sum(block["lengths"]) else "<u4"))
         return {name: [value] for name, value in (block | {"states": states, "words": words}).items()}
 
-    _write_blocks(_map_blocks(blocks, code, f"{_BLOCK}, states binary, words binary"), f"{path}/blocks")
+    _write_blocks(_map_blocks(blocks.drop("used", "times"), code, f"{_BLOCK}, states binary, words binary"), f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

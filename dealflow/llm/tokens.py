@@ -13,7 +13,7 @@ from struct import pack
 import regex
 
 #: What separates pieces of text for the tokenizer, as Unicode's White_Space property has it.
-WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
+WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Distinct pieces whose ids a Python worker keeps; when full, it starts anew from those in use.
 KEPT_PIECES = 700_000
 #: Distinct words whose ids a Python worker keeps at a time, besides those used before.
@@ -64,7 +64,9 @@ def word_finder(pattern: str) -> Callable[[str], list[str]]:
     def words_of(piece: str) -> list[str]:
         if piece.isascii():
             return plain.findall(piece.lower())
-        return full.findall("".join([c.lower() for c in unicodedata.normalize("NFC", piece)]))
+        composed = unicodedata.normalize("NFC", piece)
+        # The vocabulary lowers letters one by one; a whole string differs from that in a final sigma only.
+        return full.findall("".join([c.lower() for c in composed]) if "Σ" in composed else composed.lower())
 
     return words_of
 
