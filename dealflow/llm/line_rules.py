@@ -2,7 +2,8 @@
 
 Lines are normalised and hashed. A line that many different texts of one host hold is
 boilerplate there; without such lines a document may have little left, and is then
-rejected. Copies of one text count once, so being copied does not turn a text into boilerplate.
+rejected. Copies of one text count once unless asked otherwise, so being copied does not
+turn a text into boilerplate.
 """
 
 from __future__ import annotations
@@ -85,9 +86,15 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(measured: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """The hashes of lines that at least ``least_texts`` different texts of their host hold."""
-    texts = measured.select("source", "text_hash", "lines.hash").groupBy("source", "text_hash").agg(F.first("hash").alias("hashes"))
+def frequent_lines(measured: DataFrame, least_texts: int = LEAST_TEXTS, count_copies: bool = False) -> DataFrame:
+    """The hashes of lines that at least ``least_texts`` documents of their host hold.
+
+    Documents with the same text count as one, or each by itself with ``count_copies``.
+    """
+    if count_copies:
+        texts = measured.select(F.col("lines.hash").alias("hashes"))
+    else:
+        texts = measured.select("source", "text_hash", "lines.hash").groupBy("source", "text_hash").agg(F.first("hash").alias("hashes"))
     held = texts.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
     return held.where(F.col("n") >= least_texts).select("hash")
 
@@ -101,14 +108,15 @@ def without_frequent_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     return known.groupBy("row", "doc_id").agg(F.sort_array(left).alias("left")).select("doc_id", F.array_join("left.line", "\n").alias("text"))
 
 
-def apply_rules(docs: DataFrame) -> DataFrame:
+def apply_rules(docs: DataFrame, count_copies: bool = False) -> DataFrame:
     """The counts of each document, whether it fails the base rules and whether it is kept.
 
     Repeated rows give a row each. A text without words fails. Extra columns are not read.
+    With ``count_copies``, copies of a text each add to how often its lines occur on a host.
     """
     measured = write_and_read(measure(docs), fresh_dir(docs.sparkSession, "measured-lines"))
     lines = measured.select("row", F.explode("lines").alias("line")).select("row", "line.hash", "line.chars")
-    removed = lines.join(frequent_lines(measured), "hash", "left_semi").groupBy("row").agg(F.sum("chars").alias("removed"))
+    removed = lines.join(frequent_lines(measured, count_copies=count_copies), "hash", "left_semi").groupBy("row").agg(F.sum("chars").alias("removed"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda a, b: a + b["chars"])
     depleted = total - F.coalesce("removed", F.lit(0)) < LEAST_LEFT * total
