@@ -11,10 +11,10 @@ from __future__ import annotations
 from itertools import combinations
 from math import acos, ceil, pi, sqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.texts import id_and_text, let, read_documents
+from dealflow.llm.texts import let
 from dealflow.session import fresh_dir, write_and_read
 
 BITS = 128
@@ -36,7 +36,6 @@ def radius_for(likeness: float) -> int:
 RADIUS = radius_for(LIKENESS)
 BLOCKS = 7
 _LANES = 0x100000001  # bits i and i + 32 of a hash, as two counters in one long
-_FIRST = -(1 << 63)
 
 
 def term_hashes(text: Column) -> Column:
@@ -125,8 +124,11 @@ def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, bloc
     once, so copies make no pairs.
     """
     flips = radius // blocks
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held = _tables(prints.groupBy("low", "high").agg(F.count("*").alias("copies")), 0, blocks)
-    asked = _tables(queries.select("low", "high").distinct(), flips, blocks).withColumnsRenamed({"low": "q_low", "high": "q_high"})
+    # Each query becomes a thousand rows or more, so few queries are dealt to all tasks before that.
+    each = queries.select("low", "high").repartition(tasks, "low", "high").distinct()
+    asked = _tables(each, flips, blocks).withColumnsRenamed({"low": "q_low", "high": "q_high"})
     differ = F.col("low").bitwiseXOR(F.col("q_low")), F.col("high").bitwiseXOR(F.col("q_high"))
     first = F.coalesce(*(F.when(F.bit_count(_block(differ, *bounds)) <= flips, F.lit(n)) for n, bounds in enumerate(_bounds(blocks))))
     close = (F.bit_count(differ[0]) + F.bit_count(differ[1]) <= radius) & (first == F.col("table"))
@@ -135,53 +137,6 @@ def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, bloc
     return found.groupBy(F.col("q_low").alias("low"), F.col("q_high").alias("high")).agg(F.sum("copies").alias("near"))
 
 
-def _starts(places: DataFrame, pieces: int) -> list[int]:
-    """The first place of each of up to ``pieces`` ranges that hold about as many rows."""
-    shares = [i / pieces for i in range(1, pieces)] or [0.5]
-    bounds = places.agg(F.percentile_approx("place", shares, 20 * pieces)).first()[0]
-    if not bounds:
-        return [_FIRST]
-    piece = _count_up_to(F.col("place"), sorted(set(bounds)))
-    return sorted(r[0] for r in places.groupBy(piece).agg(F.min("place")).select("min(place)").collect())
-
-
-def _count_up_to(value: Column, ordered: list[int]) -> Column:
-    """How many of the ordered values are at most ``value``, by binary search."""
-    held = F.array(*(F.lit(x).cast("long") for x in ordered))
-    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(ordered).bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when((at + step <= len(ordered)) & (F.get(held, at + step - 1) <= value), at + step).otherwise(at),
-    )
-
-
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Each document beside the text that follows it in ascending ``doc_id``.
-
-    Columns ``piece`` and ``nth`` (which tell rows apart), ``doc_id``, ``text``,
-    ``next_text`` and ``copied``. The last document is followed by the first; ties are
-    ordered by text and a null id comes first. Documents are dealt to ranges of ids, and
-    the first of each range is also sent, as a ``copied`` row, to the range before it, so
-    no task needs more than its range.
-    """
-    pieces = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = id_and_text(docs).withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST)))
-    starts = _starts(placed.select("place"), pieces)
-    n = len(starts)
-    piece = F.greatest(_count_up_to(F.col("place"), starts) - 1, F.lit(0))
-    own = F.struct(F.col("own").alias("piece"), F.lit(False).alias("copied"))
-    before = F.struct(((F.col("own") + n - 1) % n).cast("int").alias("piece"), F.lit(True).alias("copied"))
-    held = F.array(*(F.lit(x).cast("long") for x in starts))
-    dealt = placed.withColumn("own", piece).withColumn(
-        "to", F.explode(F.when(F.get(held, F.col("own")) == F.col("place"), F.array(own, before)).otherwise(F.array(own)))
-    )
-    order = Window.partitionBy("piece").orderBy("copied", "place", "text")
-    return dealt.select("to.piece", "to.copied", "doc_id", "place", "text").select(
-        "piece", "copied", "doc_id", "text", F.row_number().over(order).alias("nth"), F.lead("text").over(order).alias("next_text")
-    )
-
-
 def _pair(name: str = "") -> tuple[Column, Column]:
     return F.col(f"{name}low"), F.col(f"{name}high")
 
@@ -190,33 +145,26 @@ def _as_text(halves: tuple[Column, Column]) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in halves)))
 
 
-def fingerprint_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def compare_versions(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint, its edited text's, and how alike it is to that and to the next document.
 
-    The edited text has the last half of the code points replaced by the start of the next
-    document. ``near`` counts the documents within ``RADIUS`` bits, for every id that 20 divides.
+    ``docs`` has ``doc_id``, ``text``, its ``edited`` version, and the document's place: its
+    ``nth`` row within a ``piece`` of the table. A row marked ``copied`` only stands for the
+    next document behind the last of a piece. ``near`` counts the documents within ``RADIUS``
+    bits, for every id that 20 divides. No text may be null; an empty table gives no rows.
     """
-    chars = F.length("text")
-    half = F.floor(chars / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), chars - half), F.substring(F.col("next_text"), F.lit(1), half))
-    both = with_next_text(read_documents(spark, base_dir)).withColumn("edited", edited)
     keys = ["piece", "nth", "copied", "doc_id", "n_chars", "edited_sha256"]
-    versions = F.when(F.col("copied"), F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("body")))).otherwise(
-        F.array(
-            F.struct(F.lit(0).alias("version"), F.col("text").alias("body")),
-            F.struct(F.lit(1).alias("version"), F.col("edited").alias("body")),
-        )
-    )
+    original, edited = (F.struct(F.lit(n).alias("version"), F.col(c).alias("body")) for n, c in enumerate(("text", "edited")))
     bodies = (
-        both.withColumns({"n_chars": chars.cast("long"), "edited_sha256": F.sha2("edited", 256)})
-        .select(*keys, F.explode(versions).alias("v"))
+        docs.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
+        .select(*keys, F.explode(F.when(F.col("copied"), F.array(original)).otherwise(F.array(original, edited))).alias("v"))
         .select(*keys, "v.version", "v.body")
     )
     prints = simhash(bodies, [*keys, "version"], "body")
     order = Window.partitionBy("piece").orderBy("nth", "version")
     later = {f"{name}_{half}": F.lead(half, n).over(order) for n, name in ((1, "edited"), (2, "next")) for half in ("low", "high")}
     beside = prints.withColumns(later).where((F.col("version") == 0) & ~F.col("copied")).drop("version", "copied", "piece", "nth")
-    beside = write_and_read(beside, fresh_dir(spark, "fingerprints"))
+    beside = write_and_read(beside, fresh_dir(docs.sparkSession, "fingerprints"))
     near = count_near(beside, beside.where(F.col("doc_id") % 20 == 0))
     return beside.join(near, ["low", "high"], "left").select(
         "doc_id",

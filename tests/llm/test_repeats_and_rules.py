@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from dealflow.llm.fingerprints import RADIUS, count_near, fingerprint_report, simhash
+from dealflow.llm.fingerprints import RADIUS, compare_versions, count_near, simhash
 from dealflow.llm.line_rules import apply_rules, frequent_lines, line_rules_report, measure, without_frequent_lines
 from dealflow.llm.repeated_spans import repeated_spans, repeated_spans_report, without_repeated_spans
 from dealflow.llm.sharding import assign_shards
@@ -101,6 +102,8 @@ def test_frequent_lines_deplete_documents(make_docs):
     docs = make_docs(rows)
     kept = {r["doc_id"]: r["kept"] for r in apply_rules(docs).collect()}
     assert not any(kept[2 * i] for i in range(30)) and all(kept[i] for i, _ in rows[30:])
+    counted = {r["doc_id"]: r["kept"] for r in apply_rules(docs, count_copies=True).collect()}
+    assert not any(counted[200 + 2 * i] for i in range(40)) and all(counted[2 * i] for i in range(30, 60))
     left = {r["doc_id"]: r["text"] for r in without_frequent_lines(docs, frequent_lines(measure(docs))).collect()}
     assert left[0] == prose(0, 4) and left[200] == prose(999, 90)
 
@@ -113,22 +116,44 @@ def test_lines_are_frequent_on_hosts_of_any_size(make_docs):
     assert all(found[i]["kept"] for i, _ in rows[12:])
 
 
-def test_fingerprints(spark, make_docs, odd_rows, tmp_path):
-    rows = [r for r in odd_rows if r[0] is not None and r[0] != 12] + [(100 + i, prose(i, 300)) for i in range(60)]
-    make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r["doc_id"]: r for r in fingerprint_report(spark, str(tmp_path)).collect()}
-    ordered = sorted(rows)
-    assert len(found) == len(rows) and found[1]["fingerprint"] == found[4]["fingerprint"]
-    for (doc_id, text), (_, after) in zip(sorted((i, t or "") for i, t in rows), ordered[1:] + ordered[:1], strict=True):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + (after or "")[:half]
-        assert found[doc_id]["edited_sha256"] == sha256(edited.encode()).hexdigest(), doc_id
-        assert found[doc_id]["n_chars"] == len(text)
-    closer = [found[100 + i]["near_edited"] > found[100 + i]["near_next"] for i in range(60)]
-    assert sum(closer) >= 57
-    make_docs([(5, "one")]).write.parquet(f"{tmp_path}/one/documents.parquet")
-    only = fingerprint_report(spark, f"{tmp_path}/one").first()
-    assert only["near_next"] == 1.0
+def fingerprint_by_votes(text: str) -> int:
+    """The 128 bits that most pairs of neighbouring words have set, word by word."""
+    words = re.split(r"[ \t\n\x0b\f\r]+", text.lower())
+    votes = [0] * 128
+    for a, b in zip(words, [*words[1:], None], strict=True):
+        low = xxh64_intdigest(a.encode(), 42)
+        if b is not None:
+            low = xxh64_intdigest(b.encode(), low)
+        term = low | xxh64_intdigest(low.to_bytes(8, "little"), 42) << 64
+        votes = [v + (1 if term >> bit & 1 else -1) for bit, v in enumerate(votes)]
+    return sum(1 << bit for bit, v in enumerate(votes) if v > 0)
+
+
+def bits_of(low: int, high: int) -> int:
+    return low % 2**64 | high % 2**64 << 64
+
+
+def test_fingerprints_match_votes(spark):
+    texts = ["", "one", "a b", " \t\n ", "la la la " * 60, "É ß 日本語 😀 x", *(prose(i, 50 * i) for i in range(1, 9))]
+    rows = simhash(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), ["id"]).collect()
+    assert {r["id"]: bits_of(r["low"], r["high"]) for r in rows} == {i: fingerprint_by_votes(t) for i, t in enumerate(texts)}
+
+
+def test_versions_are_compared(spark):
+    texts = [prose(i, 200) for i in range(5)]
+    # Two pieces of three and two documents; the first of each also stands behind the other.
+    places = [(0, 1, 0, False), (0, 2, 1, False), (0, 3, 2, False), (0, 4, 3, True), (1, 1, 3, False), (1, 2, 4, False), (1, 3, 0, True)]
+    rows = [(p, n, c, i, texts[i], texts[i].replace("a", "e")) for p, n, i, c in places]
+    schema = "piece int, nth int, copied boolean, doc_id long, text string, edited string"
+    found = compare_versions(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(5))
+    for r in found:
+        text, edited, after = texts[r["doc_id"]], texts[r["doc_id"]].replace("a", "e"), texts[(r["doc_id"] + 1) % 5]
+        own = fingerprint_by_votes(text)
+        assert r["near_edited"] == 1 - (own ^ fingerprint_by_votes(edited)).bit_count() / 128
+        assert r["near_next"] == 1 - (own ^ fingerprint_by_votes(after)).bit_count() / 128
+        assert r["edited_sha256"] == sha256(edited.encode()).hexdigest() and r["n_chars"] == len(text)
+    assert compare_versions(spark.createDataFrame([], schema)).count() == 0
 
 
 @pytest.mark.parametrize("radius", [3, RADIUS])
@@ -136,7 +161,7 @@ def test_near_fingerprints_match_brute_force(spark, radius):
     texts = [(i, " ".join(prose(i % 7, 400).split()[: 400 - i // 7])) for i in range(70)]
     prints = simhash(spark.createDataFrame(texts, "id long, text string"), ["id"])
     rows = prints.collect()
-    whole = {r["id"]: (r["low"] % 2**64) | (r["high"] % 2**64) << 64 for r in rows}
+    whole = {r["id"]: bits_of(r["low"], r["high"]) for r in rows}
     found = {(r["low"], r["high"]): r["near"] for r in count_near(prints, prints, radius).collect()}
     for r in rows:
         assert found[r["low"], r["high"]] == sum((whole[r["id"]] ^ w).bit_count() <= radius for w in whole.values())
