@@ -40,8 +40,8 @@ _NEVER = 255
 _STRETCH = 1 << 20
 #: Counted phrases that a task holds before it passes them on.
 _HELD = 1 << 21
-#: Phrases that a task holds by name.
-_NAMED = 1 << 18
+#: A task remembers the phrases it has named in 2 ** _SLOTS places, and so many more that found theirs taken.
+_SLOTS, _NAMED = 21, 1 << 18
 
 _END_OF_PIECE = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 _SPACE, _END = 1, 2
@@ -99,7 +99,8 @@ class Phrases:
                 fit = np.flatnonzero((since != _NEVER) & (at + length <= len(self.words)) & (self.piece[at] == self.piece[last]))
                 at, since = at[fit], since[fit]
                 full = mixed(full[fit] * np.uint64(0x9E3779B97F4A7C15) + self.words[at + length - 1])
-            own = self.reached[full >> np.uint64(64 - PLACES)]
+            # Another phrase may have marked the place before this one was counted at all.
+            own = np.maximum(self.reached[full >> np.uint64(64 - PLACES)], since)
             yield at, full & np.uint64(0xFFFFFFFFFFFFFFF8) | np.uint64(length), since, own
 
     def text(self, at: int, length: int) -> str:
@@ -153,10 +154,13 @@ def _mark(reached: np.ndarray, keys: DataFrame, scan: int) -> bool:
     return more
 
 
-def _reached_phrases(spark: SparkSession, texts: DataFrame, threshold: int) -> np.ndarray:
-    """The scan in which each place's first phrase reached the threshold."""
+def _reached_phrases(spark: SparkSession, texts: DataFrame, threshold: int) -> tuple[np.ndarray, DataFrame]:
+    """The scan in which each place's first phrase reached the threshold, and ``key`` and ``n`` of all that did.
+
+    The sum over one cycle's scans is a phrase's whole number just when its own cycle ends, and less before and after.
+    """
     reached = np.full(1 << PLACES, _NEVER, np.uint8)
-    counts, scan, last = [], 0, 0
+    counts, totals, scan, last = [], None, 0, 0
     while scan < last + SHARDS:
         shard = texts.where(F.col("shard") == scan % SHARDS)
         scan += 1
@@ -168,51 +172,50 @@ def _reached_phrases(spark: SparkSession, texts: DataFrame, threshold: int) -> n
         # What reaches the threshold within a cycle has its share of it in some shard. Few phrases do.
         likely = held.where(F.col("n") * SHARDS >= threshold).select("key").distinct()
         likely = write_and_read(likely, fresh_dir(spark, "likely-phrases"))
-        total = held.join(likely, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n"))
-        if _mark(reached, total.where(F.col("n") >= threshold), scan):
+        total = held.join(likely, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+        total = write_and_read(total, fresh_dir(spark, "reached-phrases"))
+        totals = totals.unionByName(total) if totals else total
+        if _mark(reached, total, scan):
             last = scan
-    return reached
+    return reached, totals.groupBy("key").agg(F.max("n").alias("n"))
 
 
 def _named(texts: DataFrame, reached: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` (how many) and ``n`` of phrases at the places that were reached; no words: all of the language."""
+    """``key``, ``lang``, ``phrase`` and ``words`` (how many) of phrases at the places that were reached.
+
+    Rows without words give the number of all words of a language in ``key``.
+    """
     packed = zlib.compress(reached, 1)
-    spark, names = texts.sparkSession, ["lang", "phrase", "words", "n"]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.string(), pa.string(), pa.int32())
+        return pa.record_batch([pa.array([r[c] for r in rows], k) for c, k in enumerate(kinds)], ["key", "lang", "phrase", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since_when = np.frombuffer(zlib.decompress(packed), np.uint8)
+        held, others = np.zeros(1 << _SLOTS, np.uint64), np.zeros(0, np.uint64)
         sizes = defaultdict(int)
-        named, known, counts = [], np.zeros(0, np.uint64), []
-
-        def given() -> pa.RecordBatch:
-            keys = np.array([key for key, *_ in named], np.uint64)
-            order, n = np.argsort(keys), np.zeros(len(keys), np.int64)
-            for found, times in counts:
-                n[order[np.searchsorted(keys, found, sorter=order)]] += times
-            columns = [*([row[c] for row in named] for c in (1, 2, 3)), n]
-            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)], names)
-
         for lang, data in _stretches(batches):
-            stretch = Phrases(data, lang, since_when)
+            stretch, rows = Phrases(data, lang, since_when), []
             sizes[lang] += len(stretch.words)
             for length, (at, keys, _, own) in enumerate(stretch.lengths(), 1):
-                frequent = np.flatnonzero(own != _NEVER)
-                found, first, times = np.unique(keys[frequent], return_index=True, return_counts=True)
-                counts.append((found, times))
-                new = np.flatnonzero(~np.isin(found, known))
-                places = at[frequent[first[new]]]
-                named += [(key, lang, stretch.text(place, length), length) for key, place in zip(found[new].tolist(), places.tolist(), strict=True)]
-                known = np.union1d(known, found[new])
-            if len(known) > _NAMED:
-                yield given()
-                named, known, counts = [], known[:0], []
-        yield given()
-        yield pa.record_batch([pa.array(list(sizes), pa.string()), pa.nulls(len(sizes), pa.string()), pa.array([0] * len(sizes), pa.int32()), pa.array(list(sizes.values()), pa.int64())], names)
+                fresh = np.flatnonzero((own != _NEVER) & (held[keys >> np.uint64(64 - _SLOTS)] != keys))
+                found, first = np.unique(keys[fresh], return_index=True)
+                new = ~np.isin(found, others)
+                found, places = found[new], at[fresh[first[new]]]
+                slots = found >> np.uint64(64 - _SLOTS)
+                free = held[slots] == 0
+                held[slots[free]] = found[free]
+                others = np.union1d(others, found[held[slots] != found])
+                rows += [(key, lang, stretch.text(place, length), length) for key, place in zip(found.view(np.int64).tolist(), places.tolist(), strict=True)]
+            if len(others) > _NAMED:
+                others = others[:0]  # these may be named again
+            yield batch_of(rows)
+        yield batch_of([(n, lang, None, 0) for lang, n in sizes.items()])
 
     # Each task names its phrases once, so a few long tasks per core name the fewest.
-    texts = texts.coalesce(2 * spark.sparkContext.defaultParallelism)
-    rows = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, n long")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    few = texts.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    return few.select("lang", "text").mapInArrow(run, "key long, lang string, phrase string, words int")
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -228,8 +231,11 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     lang, text = F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     dealt = docs.select(lang, text, (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"))
     texts = write_and_read(dealt, fresh_dir(spark, "phrase-shards"), ["shard"])
-    found = _named(texts, _reached_phrases(spark, texts, threshold))
-    return found.where((F.col("n") >= threshold) | (F.col("words") == 0))
+    reached, totals = _reached_phrases(spark, texts, threshold)
+    named = write_and_read(_named(texts, reached), fresh_dir(spark, "named-phrases"))
+    phrases = named.where("words > 0").groupBy("key").agg(*(F.first(c).alias(c) for c in ("lang", "phrase", "words"))).join(totals, "key")
+    sizes = named.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("key").alias("n"))
+    return phrases.select("lang", "phrase", "words", "n").unionByName(sizes.select("lang", "phrase", "words", "n"))
 
 
 def _first_by_language(rows: DataFrame, order: list, most: int) -> DataFrame:
