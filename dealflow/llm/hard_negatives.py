@@ -143,9 +143,11 @@ def _search(anchors: DataFrame, vectors: DataFrame, same: bool, most: int) -> Da
     n_anchors, n_vectors = (max(1, ceil(rows.count() / BLOCK)) for rows in (anchors, vectors))
     asked = _blocks(anchors, "a", n_anchors, "windows").withColumnsRenamed({c: f"anchor_{c}" for c in ("ids", "labels", "columns")})
     asked = write_and_read(asked, fresh_dir(anchors.sparkSession, "anchor-blocks"))
+    # Each block of vectors meets all blocks of anchors, the fewer ones, by a shuffle. Copies of a block are far
+    # larger than the file they are read from, so they must not be broadcast by its size.
     asked = asked.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1))))
-    held = _blocks(vectors, "b", n_vectors).withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(n_anchors - 1))))
-    found = held.join(asked, ["width", "a", "b"]).mapInArrow(run, "anchor_id long, window int, vec_id long, score long")
+    held = _blocks(vectors, "b", n_vectors).hint("merge")
+    found = asked.join(held, ["width", "b"]).mapInArrow(run, "anchor_id long, window int, vec_id long, score long")
     best = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
 

@@ -52,6 +52,16 @@ def test_odd_vectors(spark, monkeypatch):
     assert hard_negatives(table.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_blocks_are_not_broadcast(spark, capsys):
+    rows = [(i, i % 3, [float(i), 1.0]) for i in range(20)]
+    vectors = module.whole_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+    endless = F.array(F.array(F.lit(-1 << 62), F.lit(1 << 62)))
+    found = module._search(vectors.where("vec_id % 5 = 0").withColumn("windows", endless), vectors, True, 2)
+    found.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+    assert found.count() == 8
+
+
 def test_thinning_drops_most_candidates_before_the_last_dimension():
     draw = np.random.default_rng(1)
     columns = np.floor(draw.normal(0, 32, (64, 4000)))
