@@ -100,15 +100,22 @@ def organization_monthly_totals(activities: DataFrame, deals: DataFrame) -> Data
 def dense_monthly_scorecard(activities: DataFrame, deals: DataFrame, as_of: str | Column) -> DataFrame:
     """Counts for every spine month and every organization-owner pair, zero where idle.
 
+    The pair's own rows after ``as_of`` are kept as they are.
+    """
+    return _every_month(scorecard_by_fact_keys(activities, deals), METRICS, activities, deals, as_of)
+
+
+def _every_month(by_key: DataFrame, counts: list[str], activities: DataFrame, deals: DataFrame, as_of: str | Column) -> DataFrame:
+    """``by_key`` with a row of zero ``counts`` for every spine month that an organization-owner pair has no row for.
+
     The counts are computed once; a second aggregate gathers each pair's rows
     (at most one per calendar month, however many facts the pair has). Each
-    pair then adds a zero row for every spine month, from the earliest month
-    (a scalar subquery) to ``as_of``, that it has no row for. The pair's own
-    rows after ``as_of`` are kept as they are. The facts are scanned and
-    shuffled once for the counts, and the grid never meets a join.
+    pair then adds its zero rows, from the earliest month (a scalar subquery)
+    to ``as_of``. The facts are scanned and shuffled once for the counts, and
+    the grid never meets a join, a shuffle or a sort.
     """
-    by_key = scorecard_by_fact_keys(activities, deals)
-    entry = F.struct(F.col("month"), *[F.col(m).cast("bigint").alias(m) for m in METRICS])
+    held = F.struct(*[F.col(m).cast("bigint").alias(m) for m in counts])
+    entry = F.struct(F.col("month"), held.alias("counts"))
     # The grid is far larger than the counts it grows from, so the pairs keep
     # the full shuffle width instead of being coalesced by their small input size.
     width = int(by_key.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -126,28 +133,45 @@ def dense_monthly_scorecard(activities: DataFrame, deals: DataFrame, as_of: str
     )
     with_spine = bounded.withColumn("spine", F.coalesce(spine, F.array().cast("array<timestamp_ntz>")))
     idle = F.array_except(F.col("spine"), F.col("rows.month"))
-    zeros = F.transform(idle, lambda m: F.struct(m.alias("month"), *[F.lit(0).cast("bigint").alias(k) for k in METRICS]))
-    cells = with_spine.select("org_id", "owner_id", F.inline(F.concat(F.col("rows"), zeros)))
-    return cells.select(*KEY, *METRICS)
+    # An idle month holds nothing until it is a row of its own.
+    nothing = F.lit(None).cast(", ".join(f"{m}: bigint" for m in counts).join(("struct<", ">")))
+    months = F.transform(idle, lambda m: F.struct(m.alias("month"), nothing.alias("counts")))
+    cells = with_spine.select("org_id", "owner_id", F.inline(F.concat(F.col("rows"), months)))
+    return cells.select(*KEY, *[F.coalesce(f"counts.{m}", F.lit(0).cast("bigint")).alias(m) for m in counts])
 
 
 def scorecard_month_over_month(activities: DataFrame, deals: DataFrame, as_of: str | Column) -> DataFrame:
     """Each count of the dense scorecard beside the previous calendar month's count and the change.
 
-    The previous month's row is read with ``lag`` over each organization-owner
-    pair ordered by month; a pair holds one row per month of its spine, so the
-    window partitions are bounded by the calendar, not by the facts. Where the
-    row before is not the calendar month before (the first spine month, or a
-    gap among the months after ``as_of``), that month had no counts and the
-    previous value is 0.
+    Only months with counts, and the months right after them, differ from zero. These rows are
+    made first, by a window over each organization-owner pair's months with counts; the other
+    months are then filled in, so the grid itself is never sorted. A month after ``as_of`` has a
+    row only if it has counts.
     """
-    dense = dense_monthly_scorecard(activities, deals, as_of)
+    before = [f"{m}_prev" for m in METRICS]
     w = Window.partitionBy("org_id", "owner_id").orderBy("month")
-    adjacent = F.lag("month").over(w) == F.add_months(F.col("month"), -1).cast("timestamp_ntz")
-    cols = []
-    for m in METRICS:
-        prev = F.when(adjacent, F.lag(m).over(w)).otherwise(F.lit(0)).cast("bigint")
-        cols += [F.col(m), prev.alias(f"{m}_prev"), (F.col(m) - prev).alias(f"{m}_change")]
+    following = F.add_months("month", 1).cast("timestamp_ntz")
+    by_key = scorecard_by_fact_keys(activities, deals).withColumns(
+        {
+            "following": following,
+            "adjacent": F.lag("month").over(w) == F.add_months("month", -1).cast("timestamp_ntz"),
+            "pauses": F.coalesce(F.lead("month").over(w) != following, F.lit(True)),
+            **{p: F.lag(m).over(w) for m, p in zip(METRICS, before, strict=True)},
+        }
+    )
+    zero = F.lit(0).cast("bigint")
+    own = F.struct(
+        F.col("month"), *METRICS, *[F.coalesce(F.when(F.col("adjacent"), F.col(p)), zero).alias(p) for p in before]
+    )
+    idle = F.struct(
+        F.col("following").alias("month"),
+        *[zero.alias(m) for m in METRICS],
+        *[F.col(m).alias(p) for m, p in zip(METRICS, before, strict=True)],
+    )
+    in_spine = F.col("pauses") & (F.col("following") <= current_month(as_of))
+    rows = by_key.select("org_id", "owner_id", F.inline(F.when(in_spine, F.array(own, idle)).otherwise(F.array(own))))
+    dense = _every_month(rows, [*METRICS, *before], activities, deals, as_of)
+    cols = [c for m, p in zip(METRICS, before, strict=True) for c in (F.col(m), F.col(p), (F.col(m) - F.col(p)).alias(f"{m}_change"))]
     return dense.select(*KEY, *cols)
 
 

@@ -139,3 +139,16 @@ def test_month_spine_and_earliest_month(golden):
     spine = [r[0] for r in metrics.month_spine(acts, deals, "2024-04-15").orderBy("month").collect()]
     assert spine == [_m(2024, 1), _m(2024, 2), _m(2024, 3), _m(2024, 4)]
     assert metrics.month_spine(acts, deals, "2023-12-31").count() == 0
+
+
+def test_previous_months_are_found_before_idle_months_are_filled_in(spark, capsys):
+    # January and February have counts, March follows one, May is past the last month of the spine.
+    days = ["2024-01-05", "2024-01-09", "2024-02-03", "2024-05-02"]
+    deals = spark.createDataFrame([(i, 5, 7, "open", d) for i, d in enumerate(days)], "id long, org_id long, owner_id long, status string, add_time string")
+    activities = spark.createDataFrame([], "id long, org_id long, owner_id long, done boolean, due_date string")
+    changes = scorecard.scorecard_month_over_month(activities, deals, "2024-04-15")
+    found = {r["month"].month: (r["deals_created"], r["deals_created_prev"], r["deals_created_change"]) for r in changes.collect()}
+    assert found == {1: (2, 0, 2), 2: (1, 2, -1), 3: (0, 1, -1), 4: (0, 0, 0), 5: (1, 0, 1)}
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Window")  # the plan's last step comes first
