@@ -10,6 +10,8 @@ join otherwise, so no hint is forced here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,27 @@ def distinct_users(users: DataFrame) -> DataFrame:
     return distinct_dimension(users, "user_id", "user_name")
 
 
-def join_organizations(df: DataFrame, organizations: DataFrame, key: str = "org_id") -> DataFrame:
-    """Left-join the distinct organization pairs on ``key``; unmatched keys get null id and name."""
-    dim = distinct_organizations(organizations)
-    return df.join(dim, df[key] == dim["organization_id"], "left")
+def _join_names(df: DataFrame, dimension: DataFrame, key: str, id_name: str, name_name: str, by: Sequence[str]) -> DataFrame:
+    if not by:
+        dim = distinct_dimension(dimension, id_name, name_name)
+        return df.join(dim, df[key] == dim[id_name], "left")
+    own = [F.col("id").cast("bigint").alias(id_name), F.col("name").cast("string").alias(name_name)]
+    dim = dimension.select(*own, *[F.col(b).alias(f"named_{b}") for b in by]).distinct()
+    same = [df[b] == dim[f"named_{b}"] for b in by]
+    return df.join(dim, [df[key] == dim[id_name], *same], "left").drop(*[f"named_{b}" for b in by])
+
+
+def join_organizations(df: DataFrame, organizations: DataFrame, key: str = "org_id", by: Sequence[str] = ()) -> DataFrame:
+    """Left-join the distinct organization pairs on ``key``; unmatched keys get null id and name.
+
+    Only organizations with the same values in the columns ``by`` match.
+    """
+    return _join_names(df, organizations, key, "organization_id", "organization_name", by)
 
 
-def join_users(df: DataFrame, users: DataFrame, key: str = "owner_id") -> DataFrame:
-    """Left-join the distinct user pairs on ``key``; unmatched keys get null id and name."""
-    dim = distinct_users(users)
-    return df.join(dim, df[key] == dim["user_id"], "left")
+def join_users(df: DataFrame, users: DataFrame, key: str = "owner_id", by: Sequence[str] = ()) -> DataFrame:
+    """Left-join the distinct user pairs on ``key``, as :func:`join_organizations` does."""
+    return _join_names(df, users, key, "user_id", "user_name", by)
 
 
 def dimension_name_conflicts(organizations: DataFrame, users: DataFrame) -> DataFrame:

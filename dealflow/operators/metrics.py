@@ -19,6 +19,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("org_id").isNotNull() & F.col("owner_id").isNotNull())
 
 
-def activity_fact_rows(activities: DataFrame) -> DataFrame:
-    """One row per completed activity with a full key, with the two activity indicators."""
+def activity_fact_rows(activities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per completed activity with a full key, with the two activity indicators and columns ``by``."""
     a = coerce_timestamps(conform_input(activities, ACTIVITY_FACT_COLUMNS), ["due_date"])
     # The month is computed once, as the deal rows' months are, so the later
     # null-key filter reads the parsed month instead of parsing again.
@@ -60,12 +62,13 @@ def activity_fact_rows(activities: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("activities_done"),
         _flag(F.col("deal_id").isNotNull()).alias("deal_activities_done"),
         *[F.lit(0).cast("bigint").alias(m) for m in DEAL_METRICS],
+        *by,
     )
     return _keyed(rows)
 
 
-def deal_fact_rows(deals: DataFrame) -> DataFrame:
-    """A creation row for every deal and a closing row for every won or lost deal."""
+def deal_fact_rows(deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A creation row for every deal and a closing row for every won or lost deal, with columns ``by``."""
     d = coerce_timestamps(conform_input(deals, DEAL_FACT_COLUMNS), ["add_time", "close_time"])
     won, lost = status_is("won"), status_is("lost")
     zero = F.lit(0).cast("bigint")
@@ -86,19 +89,21 @@ def deal_fact_rows(deals: DataFrame) -> DataFrame:
         F.col("org_id").cast("bigint").alias("org_id"),
         F.col("owner_id").cast("bigint").alias("owner_id"),
         F.inline(F.array(created, closed)),
+        *by,
     ).select(
         "month",
         "org_id",
         "owner_id",
         *[zero.alias(m) for m in ACTIVITY_METRICS],
         *DEAL_METRICS,
+        *by,
     )
     return _keyed(rows)
 
 
-def fact_rows(activities: DataFrame, deals: DataFrame) -> DataFrame:
+def fact_rows(activities: DataFrame, deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Contributing fact rows of both tables with the five indicators (null months still present)."""
-    return activity_fact_rows(activities).unionByName(deal_fact_rows(deals))
+    return activity_fact_rows(activities, by).unionByName(deal_fact_rows(deals, by))
 
 
 def sum_metrics(rows: DataFrame, keys: list[str], metrics: list[str] = METRICS) -> DataFrame:
@@ -115,9 +120,12 @@ def fill_zero(df: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
     return df.fillna(0, subset=[m for m in metrics if m in df.columns])
 
 
-def scorecard_by_fact_keys(activities: DataFrame, deals: DataFrame) -> DataFrame:
-    """The five counts per month and raw ``org_id`` and ``owner_id``; every row has a positive total."""
-    return sum_metrics(fact_rows(activities, deals), KEY)
+def scorecard_by_fact_keys(activities: DataFrame, deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The five counts per month and raw ``org_id`` and ``owner_id``; every row has a positive total.
+
+    Facts that differ in a column of ``by`` are counted apart.
+    """
+    return sum_metrics(fact_rows(activities, deals, by), [*KEY, *by])
 
 
 def _count_one(rows: DataFrame, metric: str) -> DataFrame:

@@ -7,11 +7,13 @@ table that the same plan reads.
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.timestamps import coerce_timestamps, parse_utc_timestamp
-from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_LABELS, named_scorecard, sort_scorecard
+from dealflow.plans.scorecard import MONTHLY_SCORECARD_SQL, SCORECARD_COLUMNS, SCORECARD_LABELS, named_scorecard, scorecard_order
 from dealflow.sinks.published import Publication, read_manifest
 from dealflow.sinks.snapshots import overwrite_snapshot, stringify, table_row_counts
 from dealflow.sources.pages import extraction_status
@@ -20,6 +22,9 @@ from dealflow.sources.tables import ENTITY_TABLES, ENTITY_TIME_COLUMNS
 from dealflow.operators.schemas import project_rename
 from dealflow.operators.versions import latest_version_any
 
+# Runs whose tables are written by the same jobs.
+RUNS_TOGETHER = 500
+
 # Columns of the published deal snapshot kept by hand in the spreadsheet.
 HAND_KEPT_COLUMNS = ["comment", "forecast_category", "reviewed_by"]
 
@@ -86,27 +91,22 @@ def export_deals_text(deals: DataFrame) -> DataFrame:
     return stringify(typed.select(*DEAL_EXPORT_COLUMNS))
 
 
-def _publish_run(pages: DataFrame, run_id: str, target_dir: str, allow_partial: bool) -> DataFrame:
-    run_pages = pages.where(F.col("run_id") == run_id)
-    status = {r["entity"]: r["status"] for r in extraction_status(run_pages).collect()}
-    out = Publication(pages.sparkSession, target_dir, run_id)
-    loaded = load_entities(run_pages, tuple(ENTITY_TABLES))
+def _publish_runs(pages: DataFrame, run_ids: list[str], target_dir: str, allow_partial: bool) -> DataFrame:
+    pages = pages.where(F.col("run_id").isin(run_ids))
+    found = {(r["run_id"], r["entity"]): r["status"] for r in extraction_status(pages).collect()}
+    out = Publication(pages.sparkSession, target_dir, run_ids)
     typed = {}
-    for entity in ENTITY_TABLES:
-        found = status.get(entity, "incomplete")
-        if found == "complete" or allow_partial:
-            typed[entity] = out.write(entity, found, loaded[entity])
-            out.write_text(entity, typed[entity])
-        else:
-            out.keep(entity, found)
+    for entity, table in load_entities(pages, tuple(ENTITY_TABLES)).items():
+        statuses = [found.get((run, entity), "incomplete") for run in run_ids]
+        typed[entity] = out.write(entity, statuses, table, table.columns, allow_partial)
+        out.write_text(entity, typed[entity])
     needed = ("organizations", "activities", "deals", "users")
-    found = "complete" if all(status.get(e) == "complete" for e in needed) else "skipped"
-    if found == "complete" or allow_partial:
-        counted = out.write("scorecard", found, named_scorecard(*(typed[e] for e in needed)))
-        # Sorted by range partitions: part files in name order hold the rows in published order.
-        out.write_text("scorecard", project_rename(sort_scorecard(counted), SCORECARD_LABELS))
-    else:
-        out.keep("scorecard", found)
+    statuses = ["complete" if all(found.get((run, e)) == "complete" for e in needed) else "skipped" for run in run_ids]
+    columns = [*SCORECARD_COLUMNS, "org_id", "owner_id"]
+    counted = out.write("scorecard", statuses, named_scorecard(*(typed[e] for e in needed), ["run_id"]), columns, allow_partial)
+    # Sorted by range partitions: part files in name order hold the rows in published order.
+    ordered = counted.orderBy("version", *scorecard_order())
+    out.write_text("scorecard", project_rename(ordered, {"version": "version", **SCORECARD_LABELS}))
     return out.finish()
 
 
@@ -123,22 +123,24 @@ def full_refresh(pages: DataFrame, run_id: str | None, target_dir: str, allow_pa
     if run_id is None:
         done = read_manifest(pages.sparkSession, target_dir).limit(0)
     else:
-        done = _publish_run(pages, run_id, target_dir, allow_partial)
+        done = _publish_runs(pages, [run_id], target_dir, allow_partial)
     return done.select("run_id", "table_name", "status", "published", "row_count")
 
 
 def refresh_all_runs(pages: DataFrame, target_dir: str, allow_partial: bool = False) -> DataFrame:
     """Publish every run in turn, oldest first, into one target; returns what was in service after each.
 
-    Runs that the target's manifest already lists are not repeated, so a stopped
-    refresh goes on where it was.
+    Up to ``RUNS_TOGETHER`` runs are written by the same jobs and enter service together. Runs
+    that the target's manifest already lists are not repeated, so a stopped refresh goes on
+    where it was.
     """
     spark = pages.sparkSession
     begun = pages.groupBy("run_id").agg(F.min("fetched_at").alias("begun"))
     finished = read_manifest(spark, target_dir).select("run_id").distinct()
-    # Each run needs the outcome of the one before it, so only their names pass here, one by one.
-    for row in begun.join(finished, "run_id", "left_anti").orderBy("begun", "run_id").toLocalIterator():
-        _publish_run(pages, row["run_id"], target_dir, allow_partial)
+    # Only the names of the runs pass here, a bounded number at a time.
+    names = (row["run_id"] for row in begun.join(finished, "run_id", "left_anti").orderBy("begun", "run_id").toLocalIterator())
+    for run_ids in batched(names, RUNS_TOGETHER):
+        _publish_runs(pages, list(run_ids), target_dir, allow_partial)
     columns = ["run_id", "table_name", "status", "published", "served_run_id", "served_rows"]
     return read_manifest(spark, target_dir).select(*columns)
 

@@ -9,6 +9,8 @@ organizations and owners as separate rows with null names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,12 +65,15 @@ def scorecard_order() -> list[Column]:
 
 
 def named_scorecard(
-    organizations: DataFrame, activities: DataFrame, deals: DataFrame, users: DataFrame
+    organizations: DataFrame, activities: DataFrame, deals: DataFrame, users: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Scorecard rows with names attached, still carrying the raw keys ``org_id`` and ``owner_id``."""
-    counts = scorecard_by_fact_keys(activities, deals)
-    named = join_users(join_organizations(counts, organizations), users)
-    return named.select(*SCORECARD_COLUMNS, "org_id", "owner_id")
+    """Scorecard rows with names attached, still carrying the raw keys ``org_id`` and ``owner_id``.
+
+    There is one scorecard for each set of values in the columns ``by``, which all four tables have.
+    """
+    counts = scorecard_by_fact_keys(activities, deals, by)
+    named = join_users(join_organizations(counts, organizations, by=by), users, by=by)
+    return named.select(*SCORECARD_COLUMNS, "org_id", "owner_id", *by)
 
 
 def monthly_scorecard(

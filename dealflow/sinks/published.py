@@ -12,23 +12,31 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dealflow.sinks.snapshots import publish_text
+from dealflow.sinks.snapshots import CSV_OPTIONS, publish_text, stringify
 
 MANIFEST_SCHEMA = (
     "step bigint, run_id string, table_name string, status string, published boolean, row_count bigint, "
     "served_run_id string, served_rows bigint, served_version string"
 )
 
+#: The folder of all versions of a table gets no mark of success; the manifest says what is whole.
+_NO_MARK = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
-def read_manifest(spark: SparkSession, target_dir: str) -> DataFrame:
-    """One row per finished run and table, in the order of ``step``; empty before the first run."""
+
+def _read_or_empty(spark: SparkSession, schema: str | StructType, path: str, **options: str) -> DataFrame:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target_dir}/manifest")
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def read_manifest(spark: SparkSession, target_dir: str) -> DataFrame:
+    """One row per finished run and table, in the order of ``step``; empty before the first run."""
+    return _read_or_empty(spark, MANIFEST_SCHEMA, f"{target_dir}/manifest")
 
 
 def _in_service(spark: SparkSession, target_dir: str) -> dict[str, dict]:
@@ -46,36 +54,52 @@ def served_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame |
 
 
 class Publication:
-    """One run's tables on their way into service."""
+    """The tables of successive runs on their way into service, each table written for all runs together."""
 
-    def __init__(self, spark: SparkSession, target_dir: str, run_id: str):
-        self.spark, self.target_dir, self.run_id = spark, target_dir, run_id
-        self.version = uuid.uuid4().hex
+    def __init__(self, spark: SparkSession, target_dir: str, run_ids: list[str]):
+        self.spark, self.target_dir, self.run_ids = spark, target_dir, run_ids
+        self.name = uuid.uuid4().hex
         self.served = _in_service(spark, target_dir)
-        self.step = max((r["step"] for r in self.served.values()), default=-1) + 1
+        self.first = max((r["step"] for r in self.served.values()), default=-1) + 1
         self.rows: list[tuple] = []
 
-    def write(self, name: str, status: str, table: DataFrame) -> DataFrame:
-        """Write a new version of a table; returns it read back."""
-        path = f"{self.target_dir}/tables/{name}/{self.version}"
-        table.write.parquet(path)
-        back = self.spark.read.schema(table.schema).parquet(path)
-        count = back.count()
-        self.rows.append((self.step, self.run_id, name, status, True, count, self.run_id, count, self.version))
+    def write(self, name: str, statuses: list[str], table: DataFrame, columns: list[str], allow_partial: bool) -> DataFrame:
+        """Write ``columns`` of a table for each run whose status is ``complete``, or for all; returns them read back.
+
+        ``statuses`` are in the order of the runs, which ``table`` tells apart by ``run_id``. The
+        result names each row's new ``version`` of the table. For other runs the earlier version stays
+        in service, if there is one.
+        """
+        folder, empty = f"{self.target_dir}/tables/{name}", f"version={self.name}-empty"
+        ready = {run: f"{self.name}-{n}" for n, run in enumerate(self.run_ids) if allow_partial or statuses[n] == "complete"}
+        versions = self.spark.createDataFrame(list(ready.items()), "run_id string, version string")
+        rows = table.join(F.broadcast(versions), "run_id").select(*columns, "version")
+        counts = {}
+        if ready:
+            # Rows of a version come together, so that it has few files, however many tasks made them.
+            rows.hint("rebalance", "version").write.mode("append").partitionBy("version").option(*_NO_MARK).parquet(folder)
+        back = _read_or_empty(self.spark, rows.schema, f"{folder}/version={self.name}-*", basePath=folder)
+        if ready:
+            counts = {r["version"]: r["count"] for r in back.groupBy("version").count().collect()}
+        if len(counts) < len(ready):
+            rows.drop("version").limit(0).write.parquet(f"{folder}/{empty}")
+            publish_text(None, f"{self.target_dir}/text/{name}/{empty}")
+        old = self.served.get(name, {})
+        served = tuple(old.get(c) for c in ("served_run_id", "served_rows", "served_version"))
+        for n, (run, status) in enumerate(zip(self.run_ids, statuses, strict=True)):
+            count = counts.get(ready.get(run), 0)
+            if run in ready:
+                served = (run, count, f"version={ready[run]}" if count else empty)
+            self.rows.append((self.first + n, run, name, status, run in ready, count, *served))
         return back
 
     def write_text(self, name: str, table: DataFrame) -> None:
-        """Write the text export that belongs to the new version of a table."""
-        publish_text(table, f"{self.target_dir}/text/{name}/{self.version}")
-
-    def keep(self, name: str, status: str) -> None:
-        """Leave the earlier version of a table in service, if there is one."""
-        old = self.served.get(name, {})
-        kept = (old.get(c) for c in ("served_run_id", "served_rows", "served_version"))
-        self.rows.append((self.step, self.run_id, name, status, False, 0, *kept))
+        """Write the text exports that belong to the new versions of a table, in the order of its rows."""
+        text = stringify(table, keep=("version",)).write.mode("append").partitionBy("version")
+        text.options(**CSV_OPTIONS).option(*_NO_MARK).csv(f"{self.target_dir}/text/{name}")
 
     def finish(self) -> DataFrame:
-        """Put the new versions into service, all by one file; returns the run's manifest rows."""
+        """Put the new versions into service, all by one file; returns the runs' manifest rows."""
         done = self.spark.createDataFrame(self.rows, MANIFEST_SCHEMA)
         done.coalesce(1).write.mode("append").parquet(f"{self.target_dir}/manifest")
-        return read_manifest(self.spark, self.target_dir).where(F.col("step") == self.step)
+        return read_manifest(self.spark, self.target_dir).where(F.col("step") >= self.first)

@@ -81,9 +81,9 @@ def double_text(c: Column) -> Column:
     return F.when(plain.rlike(parts), F.transform(F.array(shortest), expanded)[0]).otherwise(plain)
 
 
-def stringify(df: DataFrame) -> DataFrame:
-    """Every cell rendered as text (see :func:`cell_text`), columns in order."""
-    return df.select(*[cell_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+def stringify(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every cell rendered as text (see :func:`cell_text`), columns in order; those of ``keep`` stay as they are."""
+    return df.select(*[f.name if f.name in keep else cell_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def export_text_table(df: DataFrame, target: str, single_file: bool = False) -> None:

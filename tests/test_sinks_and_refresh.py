@@ -142,6 +142,25 @@ def test_a_refresh_that_stops_halfway_loses_nothing_and_goes_on(spark, scratch,
     assert served["r2", "notes"] == (False, "r1", 1) and served["r2", "deals"] == (True, "r2", 2)
 
 
+def test_many_runs_are_published_by_the_jobs_of_one(spark, scratch):
+    rows = [row for n in range(5) for row in _run(f"r{n}", None if n % 2 else [{"id": n}], deals=n + 1)]
+    pages = spark.createDataFrame(rows, PAGES)
+
+    def jobs_of(runs, target):
+        spark.sparkContext.setJobGroup(target, "publish")
+        refresh.refresh_all_runs(runs, target)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(target))
+
+    one, many = jobs_of(pages.where("run_id = 'r0'"), f"{scratch}/one"), jobs_of(pages, f"{scratch}/many")
+    assert 0 < many < 2 * one
+    served = {(r["run_id"], r["table_name"]): (r["served_run_id"], r["served_rows"]) for r in refresh.refresh_all_runs(pages, f"{scratch}/many").collect()}
+    for n in range(5):
+        assert served[f"r{n}", "deals"] == (f"r{n}", n + 1) and served[f"r{n}", "notes"] == (f"r{n - n % 2}", 1)
+    # Each run has a scorecard of its own, in published order.
+    texts = [_read_csv(f"{scratch}/many/text/scorecard/{v}")[1:] for v in os.listdir(f"{scratch}/many/text/scorecard")]
+    assert sorted((t[0][0][:7], t[1][0][:7], t[1][8]) for t in texts) == [("2024-01", "2024-02", str(n + 1)) for n in range(5)]
+
+
 def test_partial_tables_are_published_on_demand(spark, scratch):
     pages = spark.createDataFrame(_run("r1", None)[3:], PAGES)
     assert not served_table(spark, f"{scratch}/partial", "notes")
