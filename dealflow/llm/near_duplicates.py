@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.hashes import mixed, window_hashes, word_hashes
-from dealflow.llm.texts import read_documents
+from dealflow.llm.texts import perhaps_in, read_documents
 from dealflow.session import fresh_dir, write_and_read
 
 SHINGLE = 5
@@ -56,6 +56,18 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     return mixed(np.array([(shingles * a).min() for a in _ODD], np.uint64)).reshape(TREES, DEPTH)
 
 
+def packed(signature: np.ndarray) -> bytes:
+    """Four bits of each MinHash value, two values to a byte."""
+    low, high = (signature.ravel() & np.uint64(15)).astype(np.uint8).reshape(2, -1)
+    return (low | high << 4).tobytes()
+
+
+def unpacked(signatures: list[bytes]) -> np.ndarray:
+    """A row of values for each packed signature."""
+    held = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+    return np.concatenate([held & 15, held >> 4], axis=1)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     depth = prefix_depth()
     for batch in batches:
@@ -71,7 +83,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prefixes.append(window_hashes(values[:, :depth].ravel(), depth)[::depth].view(np.int64))
             rest = values[:, depth:] >> np.uint64(1)
             rests.append((rest[:, 0] if rest.shape[1] else np.zeros(TREES, np.uint64)).view(np.int64))
-            signatures.append(values.astype(np.uint8).tobytes())
+            signatures.append(packed(values))
         long = pa.list_(pa.int64())
         columns = [pa.array(keys, pa.int64()), pa.array(prefixes, long), pa.array(rests, long), pa.array(signatures, pa.binary())]
         yield pa.record_batch([batch["doc_id"], batch["mark"], *columns], ["doc_id", "mark", "key", "prefixes", "rests", "signature"])
@@ -87,7 +99,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         prefix, key = batch["prefix"].to_numpy(), batch["key"].to_numpy()
-        signature = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(len(key), -1)
+        signature = unpacked(batch["signature"].to_pylist())
         pairs = []
         for back in range(1, NEIGHBOURS + 1):
             at = np.arange(max(new, back), len(key))
@@ -102,7 +114,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare_signatures(table: pa.Table) -> pa.Table:
     """Of texts under one prefix, link each to the smallest that chains of rough likeness connect it to."""
     key, own = np.unique(table["key"].to_numpy(), return_index=True)
-    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(table), -1)[own]
+    signature = unpacked(table["signature"].to_pylist())[own]
     root = table["root"].to_numpy()[own]
     least = ROUGHLY * signature.shape[1]
     alike = np.array([np.count_nonzero(signature == one, axis=1) >= least for one in signature])
@@ -206,7 +218,7 @@ def _joined(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``mark``, ``key``, ``root`` and ``links`` of every document."""
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.xxhash64(text).alias("mark"), text.alias("text"))
+    whole = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("mark"), text.alias("text"))
     schema = "doc_id long, mark long, key long, prefixes array<long>, rests array<long>, signature binary"
     rows = write_and_read(whole.mapInArrow(_sketch, schema), fresh_dir(spark, "sketches"))
     # One row stands for all copies of a text: the first by id, then by text.
@@ -221,7 +233,8 @@ def _joined(docs: DataFrame) -> DataFrame:
         groups = connected(more.union(groups.select("key", "root")))
     # Only texts with rough partners are read again for their shingles.
     wanted = write_and_read(texts.join(groups, "key").select("key", "mark", "id").distinct(), fresh_dir(spark, "candidates"))
-    found = whole.join(wanted, "mark").where(F.col("id").eqNullSafe(F.col("doc_id"))).select("key", "text")
+    again = perhaps_in(whole, wanted.select("mark", F.col("id").alias("doc_id")), "mark", "doc_id")
+    found = again.join(wanted, "mark").where(F.col("id").eqNullSafe(F.col("doc_id"))).select("key", "text")
     sets = found.mapInArrow(_shingle_rows, "key long, shingles binary").dropDuplicates(["key"])
     links = write_and_read(_exact_links(sets, groups), fresh_dir(spark, "links"))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))

@@ -6,9 +6,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.llm import near_duplicates as module
-from dealflow.llm.near_duplicates import connected, first_of_each_class, near_duplicates, prefix_depth
+from dealflow.llm.near_duplicates import connected, first_of_each_class, near_duplicates, packed, prefix_depth, shingles_of, signature_of, unpacked
+from dealflow.llm.texts import perhaps_in
 from tests.llm.conftest import prose
 
 
@@ -99,3 +101,21 @@ def test_prefixes_are_shortened_where_neighbours_are_not_enough(make_docs, monke
     rows = families()
     found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(make_docs(rows, 5)).collect()}
     assert found == by_brute_force(rows)
+
+
+def test_only_texts_with_partners_are_moved_again(spark):
+    """Before texts are joined, those that surely have no partner are left out; null ids count as ids."""
+    texts = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), (F.col("id") % 7).alias("mark"))
+    wanted = texts.where("doc_id IS NULL OR doc_id % 100 = 0")
+    kept = perhaps_in(texts, wanted, "mark", "doc_id")
+    assert kept.columns == texts.columns
+    assert kept.join(wanted, ["mark", "doc_id"], "left_semi").count() == 199 and kept.where("doc_id IS NULL").count() == 1
+    assert kept.count() < 210 and perhaps_in(texts, wanted.limit(0), "mark", "doc_id").isEmpty()
+
+
+def test_signatures_take_half_a_byte_a_value():
+    base = prose(8, 400)
+    one, two, other = (packed(signature_of(shingles_of(t))) for t in (base, edited(base, 4, 1), prose(9, 400)))
+    assert len(one) == module.TREES * module.DEPTH // 2
+    values = unpacked([one, two, other])
+    assert (values[0] == values[1]).mean() > 0.8 and (values[0] == values[2]).mean() < 0.25
