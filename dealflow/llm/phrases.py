@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.hashes import mixed, run_hashes
-from dealflow.llm.texts import read_documents
-from dealflow.session import fresh_dir, write_and_read
+from dealflow.llm.texts import perhaps_in, read_documents
+from dealflow.session import fresh_dir, rows_at_a_time, write_and_read
 
 THRESHOLD = 100
 LONGEST = 5
@@ -38,6 +38,8 @@ PLACES = 24
 _NEVER = 255
 #: Texts are worked on in stretches of about so many bytes, cut where a piece ends.
 _STRETCH = 1 << 20
+#: Documents that a task takes up at a time.
+_DOCUMENTS = 500
 #: Counted phrases that a task holds before it passes them on.
 _HELD = 1 << 21
 #: A task remembers the phrases it has named in 2 ** _SLOTS places, and so many more that found theirs taken.
@@ -165,14 +167,15 @@ def _reached_phrases(spark: SparkSession, texts: DataFrame, threshold: int) -> t
         shard = texts.where(F.col("shard") == scan % SHARDS)
         scan += 1
         found = _scan(shard, reached, scan)
-        counts = [*counts[1 - SHARDS :], write_and_read(found, fresh_dir(spark, "phrase-counts"))]
+        with rows_at_a_time(spark, _DOCUMENTS):
+            counts = [*counts[1 - SHARDS :], write_and_read(found, fresh_dir(spark, "phrase-counts"))]
         held = counts[0]
         for other in counts[1:]:
             held = held.unionByName(other)
         # What reaches the threshold within a cycle has its share of it in some shard. Few phrases do.
         likely = held.where(F.col("n") * SHARDS >= threshold).select("key").distinct()
         likely = write_and_read(likely, fresh_dir(spark, "likely-phrases"))
-        total = held.join(likely, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+        total = perhaps_in(held, likely, "key").join(likely, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
         total = write_and_read(total, fresh_dir(spark, "reached-phrases"))
         totals = totals.unionByName(total) if totals else total
         if _mark(reached, total, scan):
@@ -232,7 +235,8 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     dealt = docs.select(lang, text, (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"))
     texts = write_and_read(dealt, fresh_dir(spark, "phrase-shards"), ["shard"])
     reached, totals = _reached_phrases(spark, texts, threshold)
-    named = write_and_read(_named(texts, reached), fresh_dir(spark, "named-phrases"))
+    with rows_at_a_time(spark, _DOCUMENTS):
+        named = write_and_read(_named(texts, reached), fresh_dir(spark, "named-phrases"))
     phrases = named.where("words > 0").groupBy("key").agg(*(F.first(c).alias(c) for c in ("lang", "phrase", "words"))).join(totals, "key")
     sizes = named.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("key").alias("n"))
     return phrases.select("lang", "phrase", "words", "n").unionByName(sizes.select("lang", "phrase", "words", "n"))

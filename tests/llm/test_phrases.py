@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow.llm import phrases as module
 from dealflow.llm.phrases import collocation_report, collocations, frequent_phrases
+from dealflow.session import rows_at_a_time
 
 
 def counted(rows: list[tuple[str | None, str | None]]) -> dict[str, Counter]:
@@ -73,3 +75,20 @@ def test_phrases_that_turn_frequent_late_are_whole(make_docs):
     docs = make_docs([(i, "one two three four five" if i % 4 == 0 else "six") for i in range(48)], 1)
     found = {r["phrase"]: r["n"] for r in frequent_phrases(docs, 12).where("words > 0").collect()}
     assert found["one two three four five"] == 12 and found["two three"] == 12 and found["six"] == 36 and len(found) == 16
+
+
+def test_texts_are_read_in_small_batches(spark, make_docs, monkeypatch):
+    """Long texts would fill a worker's memory in batches of the default size; the setting is put back."""
+    name, used, write = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, module.write_and_read
+
+    def noted(df, path, *more):
+        used[path.split("/")[-2]] = int(spark.conf.get(name))
+        return write(df, path, *more)
+
+    monkeypatch.setattr(module, "write_and_read", noted)
+    before = spark.conf.get(name)
+    frequent_phrases(make_docs([(i, "one two") for i in range(20)]), 10)
+    assert used["phrase-counts"] <= 500 and used["named-phrases"] <= 500 and spark.conf.get(name) == before
+    with rows_at_a_time(spark, 30):
+        sizes = spark.range(0, 100, 1, 1).mapInPandas(lambda frames: (f.head(1).assign(id=len(f)) for f in frames), "id long").collect()
+    assert [r["id"] for r in sizes] == [30, 30, 30, 10]
