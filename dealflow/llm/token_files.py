@@ -147,8 +147,9 @@ def _blocks(docs: DataFrame, encode: Callable[[str], bytes]) -> DataFrame:
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py())
+            texts = batch["text"]
+            encoded = encode.encode_all(texts) if hasattr(encode, "encode_all") else (encode(t.as_py()) for t in texts)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
                 found.append(ids)
                 size += len(ids) // 4
@@ -171,9 +172,10 @@ def _count_ids(blocks: DataFrame) -> dict[int, int]:
 def write_token_files(docs: DataFrame, path: str, encode: Callable[[str], bytes]) -> None:
     """Write the ids that ``encode`` gives for each text as a new file set at ``path``.
 
-    ``encode`` returns little-endian unsigned 32-bit ids. A null text is encoded as an empty
-    one; repeated rows and repeated ids are all kept, ordered by text, null ids first. Other
-    columns of ``docs`` are not read. An empty table gives a file set without blocks.
+    ``encode`` returns little-endian unsigned 32-bit ids. If it has a method ``encode_all``, that
+    gets whole Arrow arrays of texts instead. A null text is encoded as an empty one; repeated
+    rows and repeated ids are all kept, ordered by text, null ids first. Other columns of
+    ``docs`` are not read. An empty table gives a file set without blocks.
     """
     spark = docs.sparkSession
     blocks = _write_blocks(_blocks(docs, encode), fresh_dir(spark, "token-blocks"))

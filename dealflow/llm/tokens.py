@@ -1,4 +1,7 @@
-"""Token ids of many texts, each distinct piece between white space encoded once."""
+"""Token ids of many texts, each distinct piece between white space encoded once.
+
+Texts come one by one or, for less work per piece, as whole Arrow arrays.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,13 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: What separates pieces of text for the tokenizer, as Unicode's White_Space property has it.
@@ -20,6 +26,10 @@ KEPT_PIECES = 700_000
 KEPT_WORDS = 250_000
 #: Longer pieces hardly repeat and are not kept.
 LONG_PIECE = 60
+#: Texts of about so many bytes are encoded together.
+TOGETHER = 1 << 24
+#: Marks where a piece ends among the ids of many; no vocabulary is so large.
+PIECE_END = 0xFFFFFFFF
 
 _gap = re.compile(f"[{WHITE_SPACE}]+")
 _separators = re.compile("[\x1c-\x1f]")
@@ -91,8 +101,65 @@ class PieceEncoder:
         return ids
 
 
+class WordIds(Recent):
+    """The ids of words, worked out where they are not remembered; a line feed ends a piece."""
+
+    def __init__(self, size: int, ids_of: Callable[[str], bytes]):
+        super().__init__(size)
+        self.ids_of = ids_of
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = pack("<I", PIECE_END) if word == "\n" else self.ids_of(word)
+        if len(word) <= LONG_PIECE:
+            self.keep(word, ids)
+        return ids
+
+
+class BatchEncoder(PieceEncoder):
+    """Encodes arrays of texts too: Arrow finds their distinct pieces, and one search finds the words of all these.
+
+    ``words_of`` gives the words of a text and its line feeds, ``words`` the ids of each.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], words_of: Callable[[str], list[str]], words: WordIds):
+        super().__init__(encode_pieces)
+        self.words_of, self.words = words_of, words
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as ``encode`` gives them."""
+        ends, at = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+        while at < len(texts):
+            before = ends[at - 1] if at else 0
+            after = max(at + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+            pieces = pc.ascii_split_whitespace(texts[at:after])
+            found = pieces.values.dictionary_encode()
+            ids = self._ids_of_distinct(found.dictionary).take(found.indices)
+            by_text = pa.ListArray.from_arrays(pieces.offsets, ids)
+            yield from pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+            at = after
+
+    def _ids_of_distinct(self, pieces: pa.Array) -> pa.Array:
+        special = pc.match_substring(pieces, "<|").to_numpy(zero_copy_only=False)  # may hold special tokens
+        plain = pc.string_is_ascii(pieces).to_numpy(zero_copy_only=False)  # words are found faster in these alone
+        groups = [np.flatnonzero(chosen) for chosen in (plain & ~special, ~plain & ~special, special)]
+        *together, alone = (pieces.take(pa.array(g)) for g in groups)
+        ids = [*map(self._ids_together, together), pa.array(self.encode_pieces(alone.to_pylist()), pa.large_binary())]
+        return pa.concat_arrays(ids).take(pa.array(np.argsort(np.concatenate(groups))))
+
+    def _ids_together(self, pieces: pa.Array) -> pa.Array:
+        one_list = pa.ListArray.from_arrays(pa.array([0, len(pieces)], pa.int32()), pieces)
+        lines = pc.binary_join(one_list, pa.scalar("\n", pieces.type))[0].as_py()
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, self.words_of(lines + "\n"))), "<u4")
+        is_end = ids == PIECE_END
+        ends = np.flatnonzero(is_end)
+        offsets = np.concatenate([[0], 4 * (ends - np.arange(len(ends)))]).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_end])])
+
+
 @lru_cache(maxsize=2)
-def library_encoder(path: str) -> PieceEncoder:
+def library_encoder(path: str) -> BatchEncoder:
     """The tokenizers library over a vocabulary file that drops white space, once per Python worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
     from tokenizers import Tokenizer
@@ -101,9 +168,9 @@ def library_encoder(path: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    words_of = word_finder(json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"])
+    pattern = json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"]
+    words_of = word_finder(rf"{pattern}|\n")
     letters, merge = byte_letters(), tokenizer.model.tokenize
-    known = Recent(KEPT_WORDS)
 
     def word_ids(word: str) -> bytes:
         # The merges alone take half the time that the library needs for a text of one word.
@@ -111,24 +178,33 @@ def library_encoder(path: str) -> PieceEncoder:
         ids = [t.id for t in merge(word if plain else word.encode().decode("latin-1").translate(letters))]
         return pack(f"<{len(ids)}I", *ids)
 
+    words = WordIds(KEPT_WORDS, word_ids)
+    # Arrays leave the memory of pieces unused, so there is room for more words.
+    many_words = WordIds(2 * KEPT_WORDS, word_ids)
+
     def piece_ids(piece: str) -> bytes:
         if "<|" in piece:  # may hold a special token
             ids = tokenizer.encode(piece, add_special_tokens=False).ids
             return pack(f"<{len(ids)}I", *ids)
-        found = b""
-        for word in words_of(piece):
-            ids = known[word]
-            if ids is None:
-                ids = word_ids(word)
-                if len(word) <= LONG_PIECE:
-                    known.keep(word, ids)
-            found += ids
-        return found
+        return b"".join(map(words.__getitem__, words_of(piece)))
+
+    return BatchEncoder(lambda pieces: [piece_ids(p) for p in pieces], words_of, many_words)
+
+
+class EndedEncoder:
+    """Encodes texts by a vocabulary file and adds an id at the end of each."""
+
+    def __init__(self, vocabulary: str, end_id: int):
+        self.vocabulary, self.end = vocabulary, end_id.to_bytes(4, "little")
+
+    def __call__(self, text: str) -> bytes:
+        return library_encoder(self.vocabulary).encode(text) + self.end
 
-    return PieceEncoder(lambda pieces: [piece_ids(p) for p in pieces])
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of an array."""
+        return (ids + self.end for ids in library_encoder(self.vocabulary).encode_all(texts))
 
 
-def ended_encoder(vocabulary: str, end_id: int) -> Callable[[str], bytes]:
+def ended_encoder(vocabulary: str, end_id: int) -> EndedEncoder:
     """Encodes a text by a vocabulary file and adds an id at its end."""
-    end = end_id.to_bytes(4, "little")
-    return lambda text: library_encoder(vocabulary).encode(text) + end
+    return EndedEncoder(vocabulary, end_id)

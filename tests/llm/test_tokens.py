@@ -7,9 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from dealflow.llm import tokens
 from dealflow.llm.bpe import encode_documents, encoding_report, word_bpe
 from dealflow.llm.packing import GROUPS, PackingPlan, pack_documents
 from dealflow.llm.texts import default_vocabulary
@@ -41,6 +43,31 @@ def test_encoders_match_library(library):
         assert own.decode(own.encode(text)) == library.decode(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_arrays_match_library(library, monkeypatch, kind):
+    """Whole arrays give the same ids, also when cut into small parts and with little memory of words."""
+    monkeypatch.setattr(tokens, "TOGETHER", 2000)
+    encoder = library_encoder(default_vocabulary())
+    monkeypatch.setattr(encoder.words, "size", 50)
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(LETTERS, k=draw.randint(0, 40))) for _ in range(2000)]
+    texts += ["", " \t ", "<|endoftext|>", "a<|startoftext|>B <|ENDOFTEXT|>", "a" * 5000, prose(1, 500), ""]
+    found = list(encoder.encode_all(pa.array(texts, kind)))
+    assert [ids_of(f) for f in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert list(encoder.encode_all(pa.array([], kind))) == []
+
+
+def test_token_files_search_repeated_pieces_once(monkeypatch):
+    """The words of a piece are looked for once, however many texts hold it."""
+    encoder, searched = library_encoder(default_vocabulary()), []
+    words_of = encoder.words_of
+    monkeypatch.setattr(encoder, "words_of", lambda text: searched.append(text) or words_of(text))
+    text = prose(5, 200)
+    ended = ended_encoder(default_vocabulary(), 2)
+    assert list(ended.encode_all(pa.array([text] * 300))) == [ended(text)] * 300
+    assert sum(map(len, searched)) < 2 * len(text)
+
+
 def test_encoding_odd_documents(make_docs, odd_rows, library):
     found = {r["doc_id"]: r for r in encode_documents(make_docs(odd_rows), default_vocabulary()).collect()}
     for doc_id, text in odd_rows:
